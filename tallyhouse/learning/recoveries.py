@@ -1,8 +1,9 @@
 """Recovered and active cases for the countries that never report them.
 
-Open cases are mostly recent ones. So the share of survivors who are still ill is learnt, from the
-countries that report recoveries, as a linear function of the shares of cases that are less than
-one, two, three and four weeks old.
+Open cases are mostly recent ones, and a few of them are critical. So the share of survivors who
+are still ill is learnt, from the countries that report recoveries, as a linear function of the
+shares of cases that are less than one to four weeks old, and of the share that is critical. The
+fit is robust, because some countries never close a good part of their cases.
 """
 
 from pyspark.ml.regression import LinearRegression
@@ -27,6 +28,12 @@ def _recent_share(days: int) -> Column:
     return clamp(F.try_divide(gained * days, days_on_record), 0.0, 1.0)
 
 
+def _critical_share() -> Column:
+    """Critical cases per hundred cases, averaged over a week because there are so few."""
+    critical = F.avg("critical").over(by_country_days().rangeBetween(-6, Window.currentRow))
+    return F.coalesce(clamp(100 * critical / F.col("cases"), 0.0, 1.0), F.lit(0.0))
+
+
 def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
     """``estimated_recovered`` and ``estimated_active`` for each such snapshot that has cases.
 
@@ -35,7 +42,7 @@ def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
     """
     shares = [_recent_share(days) for days in _AGES_IN_DAYS]
     features = [F.coalesce(*shares[index:], F.lit(0.0)) for index in range(len(shares))]
-    features.append(shares[-1].isNull().cast("double"))
+    features += [shares[-1].isNull().cast("double"), _critical_share()]
     survivors = F.greatest(F.col("cases") - F.coalesce("deaths", F.lit(0)), F.lit(0))
     most_recovered = F.max("recovered").over(Window.partitionBy("country_id"))
     rows = materialize(
@@ -55,7 +62,7 @@ def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
 
     reported = rows.where("most_recovered > 0 AND label IS NOT NULL")
     held_out = F.pmod(F.xxhash64("country_id"), _HOLD_OUT_ONE_IN) == 0
-    estimator = LinearRegression(regParam=1e-4, solver="normal")
+    estimator = LinearRegression(loss="huber", epsilon=1.1, tol=1e-4)
     model = train(estimator, reported.where(~held_out), len(features), [0.0, 1.0], model_path)
 
     open_share = clamp(F.col("prediction"), 0.0, 1.0)

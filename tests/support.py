@@ -53,6 +53,17 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files of a table divided by day. Every write gives its files new names."""
+    return set(Path(folder).glob("*/*.parquet"))
+
+
+def rewritten_days(before: set[Path], folder: str) -> set[date]:
+    """The days whose files differ from those that ``data_files`` listed ``before``."""
+    changed = before ^ data_files(folder)
+    return {date.fromisoformat(path.parent.name.partition("=")[2]) for path in changed}
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of input tables."""
     with duckdb.connect() as connection:
