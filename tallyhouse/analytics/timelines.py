@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import exact, safe_ratio
+from tallyhouse.functions.numbers import safe_ratio
 from tallyhouse.functions.series import closest_rising
-from tallyhouse.models.snapshots import by_country
+from tallyhouse.models.snapshots import SNAPSHOT_KEY, by_country
 from tallyhouse.operators.series import collect_series, explode_series
 from tallyhouse.operators.windows import number_runs
 from tallyhouse.schema import COUNTS
@@ -56,18 +56,19 @@ def filled_cases(snapshots: DataFrame) -> DataFrame:
             "rise": F.coalesce(F.lead("cases").over(by_country()) - F.col("cases"), F.lit(0)),
         }
     )
-    step = F.col("step")
-    on_the_line = exact("cases") + safe_ratio(F.col("rise") * step, "span", places=12)
-    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+    step, span = F.col("step"), F.col("span")
+    on_the_line = safe_ratio(F.col("cases") * span + F.col("rise") * step, span, places=2)
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), span - 1))).select(
         "country_id",
         F.date_add(day, step).alias("calendar_date"),
         (step == 0).alias("observed"),
         F.col("cases").alias("cases_carried"),
-        F.round(on_the_line, 2).alias("cases_interpolated"),
+        on_the_line.alias("cases_interpolated"),
     )
 
 
 def repaired_cases(snapshots: DataFrame) -> DataFrame:
     """Each country's known cases beside the closest series, by least squares, that never falls."""
-    series = collect_series(snapshots.dropna(subset="cases"), "country_id", "snapshot_date", ["cases"])
-    return explode_series(series.withColumn("repaired_cases", closest_rising("cases")), "country_id")
+    series = collect_series(snapshots.dropna(subset="cases"), *SNAPSHOT_KEY, ["cases"])
+    repaired = series.withColumn("repaired_cases", closest_rising("cases"))
+    return explode_series(repaired, "country_id")

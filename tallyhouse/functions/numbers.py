@@ -1,5 +1,7 @@
 """Exact arithmetic on counts. Halves always round away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -39,7 +41,13 @@ def exact(count: Column | str) -> Column:
 
 def safe_ratio(numerator: Column | str, denominator: Column | str, places: int = 4) -> Column:
     """The decimal quotient of two counts; null for a null operand or a zero divisor."""
-    return F.round(F.try_divide(exact(numerator), exact(denominator)), places)
+    dividend, divisor = _column(numerator), F.nullif(_column(denominator), F.lit(0))
+    # Rounding needs only one place more, and integer division is much the cheaper way to get it.
+    shifted = F.try_multiply(dividend.try_cast("bigint"), F.lit(10 ** (places + 1)))
+    truncated = exact(F.call_function("div", shifted, divisor)) * Decimal(1).scaleb(-places - 1)
+    in_full = exact(dividend) / exact(divisor)
+    rounded = F.coalesce(F.round(truncated, places), F.round(in_full, places))
+    return rounded.cast(DecimalType(20 + places, places))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -34,13 +34,19 @@ def judge_loads(runs: DataFrame, tallies: DataFrame) -> DataFrame:
 
 
 def accepted_loads(runs: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The runs whose load is accepted."""
-    return judge_loads(runs, tallies).where(_is_accepted()).select(runs.columns)
+    """The runs whose load is accepted.
+
+    As a semi-join the result keeps the known size of ``runs``, by which Spark decides on a
+    broadcast before it shuffles any rows by their few and uneven load ids.
+    """
+    return runs.join(judge_loads(runs, tallies).where(_is_accepted()), "load_id", "left_semi")
 
 
 def final_loads(runs: DataFrame, tallies: DataFrame) -> DataFrame:
     """The last accepted run of each day. Applying it equals applying all of them in order."""
-    return latest_per_key(accepted_loads(runs, tallies), ["load_date"], LOAD_ORDER)
+    accepted = judge_loads(runs, tallies).where(_is_accepted()).select(runs.columns)
+    # One row per day, so the calendar bounds the broadcast.
+    return F.broadcast(latest_per_key(accepted, ["load_date"], LOAD_ORDER))
 
 
 def final_rows(runs: DataFrame, load_rows: DataFrame) -> DataFrame:
@@ -133,5 +139,4 @@ def _is_accepted() -> Column:
 
 
 def _on_days_of(history: DataFrame, runs: DataFrame) -> DataFrame:
-    days = runs.select(F.col("load_date").alias("snapshot_date"))
-    return history.join(days, "snapshot_date", "left_semi")
+    return history.join(runs, F.col("snapshot_date") == F.col("load_date"), "left_semi")

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT *,
            CASE WHEN fields[1] != landing_date::VARCHAR THEN 1
-                ELSE [n FOR n IN range(3, 18) IF fields[n] != '' AND ${amount(fields[n])} IS NULL][1]
+                ELSE [n FOR n IN range(3, 18)
+                      IF fields[n] != '' AND ${amount(fields[n])} IS NULL][1]
            END AS field_no
     FROM (${landing_fields})
 )

@@ -31,7 +31,8 @@ def trend_segments(snapshots: DataFrame) -> DataFrame:
     day = F.col("snapshot_date")
     moved = F.coalesce(F.expr("new_cases != 0 OR new_tests != 0"), F.col("new_cases") != 0)
     # An update after a pause carries the cases of the whole pause.
-    last_update = F.max(F.when(F.coalesce("moved", F.lit(True)), day)).over(before_now(by_country()))
+    update_day = F.when(F.coalesce("moved", F.lit(True)), day)
+    last_update = F.max(update_day).over(before_now(by_country()))
     per_day = (F.col("new_cases") + 0.5) / F.datediff(day, last_update)
     points = (
         with_new(snapshots.dropna(subset="cases"), "cases", "tests")

@@ -1,6 +1,7 @@
 """Next week's new cases, from one model of week-on-week growth across all countries."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -25,10 +26,6 @@ def _weekly_cases(weeks_ago: int) -> Column:
     return F.when(gain < 0, 0).otherwise(gain)
 
 
-def _growth(weeks_ago: int) -> Column:
-    return F.log1p(_weekly_cases(weeks_ago)) - F.log1p(_weekly_cases(weeks_ago + 1))
-
-
 def _usual(growth: Column) -> Column:
     return clamp(growth, -_USUAL_GROWTH, _USUAL_GROWTH)
 
@@ -42,27 +39,30 @@ def forecast_week(snapshots: DataFrame, origin: date, model_path: str) -> DataFr
     days_to_origin = F.datediff(F.lit(origin), "snapshot_date")
     week_ends = snapshots.where((F.col("snapshot_date") <= origin) & (days_to_origin % 7 == 0))
 
+    # Next week, last week and the three before.
+    gains = F.array(*(_weekly_cases(weeks_ago) for weeks_ago in range(-1, 4)))
+    levels = [F.log1p(F.col("gains")[index]) for index in range(5)]
+    next_growth, *growths = (newer - older for newer, older in pairwise(levels))
+    last_week = F.col("gains")[1]
     # A country without new cases nearly always stays so. All its features are zero, and the model
     # has no intercept, so it is forecast none.
-    signals = [F.lit(1.0), F.log1p(_weekly_cases(0)), _growth(0)]
-    signals += [_usual(_growth(weeks_ago)) for weeks_ago in range(3)]
-    features = F.transform(
-        "signals", lambda x: F.when((F.col("last_week_cases") > 0) & x.isNotNull(), x).otherwise(0)
-    )
+    features = [
+        F.coalesce(F.when(last_week > 0, signal), F.lit(0.0))
+        for signal in (F.lit(1.0), levels[1], growths[0], *map(_usual, growths))
+    ]
     weeks = materialize(
-        week_ends.select(
+        week_ends.withColumn("gains", gains)
+        .where(last_week.isNotNull())
+        .select(
             *SNAPSHOT_KEY,
-            _weekly_cases(0).alias("last_week_cases"),
-            F.array(signals).alias("signals"),
-            _usual(_growth(-1)).alias("label"),
-        )
-        .dropna(subset="last_week_cases")
-        .withColumn("features", features)
-        .drop("signals"),
+            last_week.alias("last_week_cases"),
+            F.array(features).alias("features"),
+            _usual(next_growth).alias("label"),
+        ),
         "weeks",
     )
     estimator = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
-    model = train(estimator, weeks.dropna(subset="label"), len(signals), [-0.1, 0.1], model_path)
+    model = train(estimator, weeks.dropna(subset="label"), len(features), [-0.1, 0.1], model_path)
 
     predicted = F.expm1(F.log1p("last_week_cases") + F.col("prediction"))
     return model.transform(with_vector(weeks.where(days_to_origin == 0))).select(

@@ -7,7 +7,7 @@ fit is robust, because some countries never close a good part of their cases.
 """
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import clamp
@@ -18,20 +18,48 @@ from tallyhouse.sources.scratch import materialize
 _AGES_IN_DAYS = (7, 14, 21, 28)
 # One reporting country in this many is kept out of training, to measure the error on.
 _HOLD_OUT_ONE_IN = 5
+_FEATURES = len(_AGES_IN_DAYS) + 2
+
+
+def _last_days(days: int) -> WindowSpec:
+    return by_country_days().rangeBetween(-days, Window.currentRow)
 
 
 def _recent_share(days: int) -> Column:
     """The share of cases gained in the last ``days``, scaled up if fewer of them are on record."""
-    frame = by_country_days().rangeBetween(-days, Window.currentRow)
-    days_on_record = F.datediff("snapshot_date", F.first("snapshot_date").over(frame))
-    gained = 1 - F.first("cases").over(frame) / F.col("cases")
-    return clamp(F.try_divide(gained * days, days_on_record), 0.0, 1.0)
+    days_on_record = F.datediff("snapshot_date", F.first("snapshot_date").over(_last_days(days)))
+    gained = 1 - F.first("cases").over(_last_days(days)) / F.col("cases")
+    return F.try_divide(gained * days, days_on_record)
 
 
-def _critical_share() -> Column:
-    """Critical cases per hundred cases, averaged over a week because there are so few."""
-    critical = F.avg("critical").over(by_country_days().rangeBetween(-6, Window.currentRow))
-    return F.coalesce(clamp(100 * critical / F.col("cases"), 0.0, 1.0), F.lit(0.0))
+def _examples(snapshots: DataFrame) -> DataFrame:
+    """Every snapshot that has cases, with its ``features`` and, if reported, its ``label``."""
+    shares = {f"share_{days}": _recent_share(days) for days in _AGES_IN_DAYS}
+    # Averaged over a week, because there are so few critical cases.
+    critical_per_100 = 100 * F.avg("critical").over(_last_days(6)) / F.col("cases")
+    most_recovered = F.max("recovered").over(Window.partitionBy("country_id"))
+    signals = (
+        snapshots.withColumn("most_recovered", most_recovered)
+        .where("cases > 0")
+        .withColumns({**shares, "critical_per_100": critical_per_100})
+    )
+    # A share that is unknown borrows the next wider one. The last feature marks having none.
+    names, zero = list(shares), F.lit(0.0)
+    features = F.array(
+        *(F.coalesce(*names[index:], zero) for index in range(len(names))),
+        F.coalesce("critical_per_100", zero),
+        F.isnull(names[-1]).cast("double"),
+    )
+    survivors = F.greatest(F.col("cases") - F.coalesce("deaths", F.lit(0)), F.lit(0))
+    return signals.select(
+        *SNAPSHOT_KEY,
+        "cases",
+        "deaths",
+        "most_recovered",
+        survivors.alias("survivors"),
+        F.transform(features, lambda share: clamp(share, 0.0, 1.0)).alias("features"),
+        clamp(1 - F.try_divide("recovered", survivors), 0.0, 1.0).alias("label"),
+    )
 
 
 def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
@@ -40,30 +68,11 @@ def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
     The two add up to the cases that did not end in death. ``margin`` is the error, in people, that
     nine in ten estimates stay within for reporting countries the model has not seen.
     """
-    shares = [_recent_share(days) for days in _AGES_IN_DAYS]
-    features = [F.coalesce(*shares[index:], F.lit(0.0)) for index in range(len(shares))]
-    features += [shares[-1].isNull().cast("double"), _critical_share()]
-    survivors = F.greatest(F.col("cases") - F.coalesce("deaths", F.lit(0)), F.lit(0))
-    most_recovered = F.max("recovered").over(Window.partitionBy("country_id"))
-    rows = materialize(
-        snapshots.withColumn("most_recovered", most_recovered)
-        .where("cases > 0")
-        .select(
-            *SNAPSHOT_KEY,
-            "cases",
-            "deaths",
-            "most_recovered",
-            survivors.alias("survivors"),
-            F.array(features).alias("features"),
-            clamp(1 - F.try_divide("recovered", survivors), 0.0, 1.0).alias("label"),
-        ),
-        "open-shares",
-    )
-
+    rows = materialize(_examples(snapshots), "open-shares")
     reported = rows.where("most_recovered > 0 AND label IS NOT NULL")
     held_out = F.pmod(F.xxhash64("country_id"), _HOLD_OUT_ONE_IN) == 0
     estimator = LinearRegression(loss="huber", epsilon=1.1, tol=1e-4)
-    model = train(estimator, reported.where(~held_out), len(features), [0.0, 1.0], model_path)
+    model = train(estimator, reported.where(~held_out), _FEATURES, [0.0, 1.0], model_path)
 
     open_share = clamp(F.col("prediction"), 0.0, 1.0)
     errors = model.transform(with_vector(reported.where(held_out)))

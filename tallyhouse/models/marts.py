@@ -7,13 +7,14 @@ from tallyhouse.functions.numbers import exact, safe_ratio
 from tallyhouse.models.star import FACT_COUNTS, series_order
 from tallyhouse.operators.lookback import over_series
 from tallyhouse.operators.ranking import rank_descending
-from tallyhouse.operators.windows import changes, moving_average
+from tallyhouse.operators.windows import changes, with_moving_averages
 from tallyhouse.sources.scratch import materialize
 
 TREND_SNAPSHOTS = 7
 
 _HEADLINE_RATES = ("cases_per_one_million", "deaths_per_one_million", "tests_per_one_million")
 _TOTALS = ("cases", "deaths", "recovered", "active", "tests")
+_SUMMED_CHANGES = ("new_cases", "new_deaths")
 
 
 def newest_rows(fact: DataFrame, countries: DataFrame) -> DataFrame:
@@ -51,11 +52,9 @@ def country_daily_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """
 
     def trend(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        averages = {
-            f"{name}_7d_avg": moving_average(name, series, TREND_SNAPSHOTS)
-            for name in ("new_cases", "new_deaths")
-        }
-        return rows.withColumns(changes(("cases", "deaths", "tests"), series)).withColumns(averages)
+        changed = rows.withColumns(changes(("cases", "deaths", "tests"), series))
+        averages = {"new_cases_7d_avg": "new_cases", "new_deaths_7d_avg": "new_deaths"}
+        return with_moving_averages(changed, averages, series, TREND_SNAPSHOTS)
 
     levels = fact.select("date_id", "country_id", *FACT_COUNTS).dropna(subset="date_id")
     # The oldest change in an average needs the count of one row more.
@@ -91,9 +90,14 @@ def global_daily_kpis(fact: DataFrame) -> DataFrame:
     The changes are sums of each country's change. Differences of the totals would jump whenever
     a country joins or skips a day.
     """
-    totals = fact.groupBy(F.col("date_id").alias("snapshot_date")).agg(
-        F.count_distinct("country_id").alias("countries_reporting"),
-        *(F.sum(exact(name)).alias(f"total_{name}") for name in _TOTALS),
-        *(F.sum(exact(name)).alias(name) for name in ("new_cases", "new_deaths")),
+    sums = {f"total_{name}": name for name in _TOTALS} | {name: name for name in _SUMMED_CHANGES}
+    # Merging repeated rows first makes the distinct count a plain one, and leaves the slower
+    # decimal sums to an aggregate with only one group per day.
+    per_country = fact.groupBy("date_id", "country_id").agg(
+        *(F.sum(count).alias(name) for name, count in sums.items())
+    )
+    totals = per_country.groupBy(F.col("date_id").alias("snapshot_date")).agg(
+        F.count("country_id").alias("countries_reporting"),
+        *(F.sum(exact(name)).alias(name) for name in sums),
     )
     return totals.withColumns(pooled_ratios())

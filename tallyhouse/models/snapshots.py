@@ -5,6 +5,7 @@ calendar bounds each country's series, so a window per country is safe however o
 was stored.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -18,13 +19,12 @@ from tallyhouse.sources.tables import read_history
 SNAPSHOT_KEY = ("country_id", "snapshot_date")
 
 
-def keyed_rows(history: DataFrame) -> DataFrame:
-    """The raw rows that have both a country and a date, with whole counts and unchanged rates."""
+def keyed_rows(history: DataFrame, figures: Sequence[str] = COUNTS + RATES) -> DataFrame:
+    """The ``figures`` of raw rows that have both a country and a date, with counts made whole."""
     return history.where("country IS NOT NULL AND snapshot_date IS NOT NULL").select(
         F.col("country").alias("country_id"),
         "snapshot_date",
-        *(whole(name).alias(name) for name in COUNTS),
-        *RATES,
+        *(whole(name).alias(name) if name in COUNTS else name for name in figures),
     )
 
 

@@ -49,6 +49,9 @@ def over_series(
 
     numbered = number_rows(rows.where(is_hot), [F.col(key), *order], "_position")
     blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
+    # A fixed number of tasks, because copies compress so well that adaptive execution would
+    # take their blocks for small ones and merge them again.
+    blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), "_block")
     computed = compute(blocks, Window.partitionBy(key, "_block").orderBy("_position"))
     return compute(rows.where(~is_hot), whole_series).unionByName(
         computed.where(F.col("_block") == own_block).drop("_position", "_block")

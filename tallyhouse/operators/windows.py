@@ -1,6 +1,6 @@
 """Building blocks for ordered series. Frames count rows, not days, so gaps carry no weight."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,10 +23,18 @@ def changes(counts: Iterable[str], series: WindowSpec) -> dict[str, Column]:
     return {f"new_{name}": F.col(name) - F.lag(name).over(series) for name in counts}
 
 
-def moving_average(name: str, series: WindowSpec, length: int) -> Column:
-    """The mean of a count's non-null values in the last ``length`` rows, to two exact places."""
+def with_moving_averages(
+    rows: DataFrame, averages: Mapping[str, str], series: WindowSpec, length: int
+) -> DataFrame:
+    """Add each ``{average name: count}``: its non-null mean over ``length`` rows, to two places."""
     frame = series.rowsBetween(1 - length, Window.currentRow)
-    return safe_ratio(F.sum(name).over(frame), F.count(name).over(frame), places=2)
+    # Spark evaluates a window once for every mention, so the sums are named before they are used.
+    parts = {
+        name: F.struct(F.sum(count).over(frame).alias("sum"), F.count(count).over(frame).alias("n"))
+        for name, count in averages.items()
+    }
+    means = {name: safe_ratio(f"{name}.sum", f"{name}.n", places=2) for name in averages}
+    return rows.withColumns(parts).withColumns(means)
 
 
 def number_runs(rows: DataFrame, name: str, values: Sequence[str], series: WindowSpec) -> DataFrame:

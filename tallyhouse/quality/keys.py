@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import normal_name
-from tallyhouse.models.marts import newest_rows
-from tallyhouse.quality.checks import null_rows, repeated_combinations
+from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.quality.checks import null_rows
 from tallyhouse.schema import RAW_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
@@ -30,9 +30,16 @@ def repeated_keys(history: DataFrame) -> DataFrame:
     )
 
 
-def repeated_latest_countries(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    """The countries that the latest mart would list more than once."""
-    return repeated_combinations(newest_rows(fact, countries), ["country_id", "snapshot_date"])
+def repeated_latest_countries(history: DataFrame) -> DataFrame:
+    """The countries that the latest mart would list more than once, with that day's rows.
+
+    As in the mart, a country with an undated row has no latest day.
+    """
+    per_day = history.groupBy(F.col("country").alias("country_id"), "snapshot_date").agg(
+        F.count("*").alias("row_count")
+    )
+    newest = latest_per_key(per_day, ["country_id"], [F.isnull("snapshot_date"), "snapshot_date"])
+    return newest.dropna().where("row_count > 1")
 
 
 def country_extents(history: DataFrame) -> DataFrame:

@@ -63,7 +63,11 @@ def rule_report(history: DataFrame) -> DataFrame:
         ),
     }
     tallies = [
-        F.expr(f"struct('{name}' AS rule_name, count({name}) AS tested, count_if(!{name}) AS failed)")
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count(name).alias("tested"),
+            F.count_if(~F.col(name)).alias("failed"),
+        )
         for name in rules
     ]
     daily = history.withColumns(rules).groupBy("snapshot_date").agg(F.array(tallies).alias("rules"))

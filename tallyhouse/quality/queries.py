@@ -25,8 +25,7 @@ def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_latest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that would appear in the latest mart more than once."""
-    staged = stage_snapshots(read_history(spark, data_dir))
-    return keys.repeated_latest_countries(star.fact_levels(staged), star.country_dimension(staged))
+    return keys.repeated_latest_countries(read_history(spark, data_dir))
 
 
 def repeated_snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ class DayTable:
         )
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows`` over stored rows with the same non-null ``key``, rewriting only their days.
+        """Insert ``rows`` over stored rows with the same non-null ``key``.
 
-        ``rows`` is read three times, so store it first if it is costly.
+        Only their days are rewritten. ``rows`` is read three times, so store it first if it is costly.
         """
         kept = self.read(days_of(rows, self.day_column)).join(rows, list(key), "left_anti")
         self.replace_days(kept.unionByName(rows))

@@ -27,7 +27,7 @@ def expand(sql: str) -> str:
     """Replace each ``${...}`` in ``sql`` by the text it stands for."""
 
     def include(match: re.Match) -> str:
-        arguments = (match[2] or "").split(",")
-        return re.sub(r"\$(\d)", lambda slot: f"({arguments[int(slot[1]) - 1]})", statement(match[1]))
+        text, arguments = statement(match[1]), (match[2] or "").split(",")
+        return re.sub(r"\$(\d)", lambda slot: f"({arguments[int(slot[1]) - 1]})", text)
 
     return re.sub(r"\$\{(\w+)(?:\(([^}]*)\))?\}", include, sql)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import plain_numbers
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.sources.tables import read_history, read_loads, read_responses, read_table
 from tallyhouse.streaming.loads import DayReplacement, LandingFiles
 from tallyhouse.streaming.replay import replay_lines, replay_table
 from tallyhouse.streaming.responses import FetchHealth, PayloadIngest
@@ -16,18 +15,21 @@ def _root(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream")
 
 
-def _replay(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return plain_numbers(replay_table(job, read_table(job.spark, data_dir, table, spread=True)))
+def _replay_history(job: CountryLatest | CountryTrend | DailyTotals, data_dir: str) -> DataFrame:
+    rows = read_history(job.spark, data_dir).select("snapshot_date", "country", *job.FIGURES)
+    return plain_numbers(replay_table(job, rows))
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest good answer per day and name, kept current as answers arrive."""
-    return _replay(PayloadIngest(spark, _root(spark)), data_dir, "api_responses")
+    job = PayloadIngest(spark, _root(spark))
+    return plain_numbers(replay_table(job, read_responses(spark, data_dir)))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's error and timeout rates over sliding windows."""
-    return _replay(FetchHealth(spark, _root(spark)), data_dir, "api_responses")
+    responses = read_table(spark, data_dir, "api_responses").drop("body")
+    return plain_numbers(replay_table(FetchHealth(spark, _root(spark)), responses))
 
 
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +40,20 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_day_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from reloads whose rows arrive out of order."""
-    runs = read_table(spark, data_dir, "load_runs")
-    return _replay(DayReplacement(spark, _root(spark), runs), data_dir, "load_rows")
+    runs, load_rows = read_loads(spark, data_dir)
+    return plain_numbers(replay_table(DayReplacement(spark, _root(spark), runs), load_rows))
 
 
 def stream_country_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's newest totals and fatality ratio, kept current as snapshots arrive."""
-    return _replay(CountryLatest(spark, _root(spark)), data_dir, "raw_snapshots")
+    return _replay_history(CountryLatest(spark, _root(spark)), data_dir)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily world totals, kept current as snapshots arrive."""
-    return _replay(DailyTotals(spark, _root(spark)), data_dir, "raw_snapshots")
+    return _replay_history(DailyTotals(spark, _root(spark)), data_dir)
 
 
 def stream_country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes and moving averages, kept right even when earlier snapshots arrive late."""
-    return _replay(CountryTrend(spark, _root(spark)), data_dir, "raw_snapshots")
+    return _replay_history(CountryTrend(spark, _root(spark)), data_dir)

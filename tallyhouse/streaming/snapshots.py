@@ -15,7 +15,7 @@ from tallyhouse.models.snapshots import (
     newest_snapshots,
     with_new,
 )
-from tallyhouse.operators.windows import moving_average
+from tallyhouse.operators.windows import with_moving_averages
 from tallyhouse.schema import RAW_SNAPSHOTS
 from tallyhouse.sources.day_table import DayTable, days_of
 from tallyhouse.sources.scratch import materialized
@@ -27,13 +27,15 @@ from tallyhouse.streaming.job import BatchLog, KeyedTable, StreamJob
 class CountryLatest(StreamJob):
     """Keeps each country's newest totals and fatality ratio, with one row of state per country."""
 
+    FIGURES = ("population", "cases", "deaths", "tests")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = self.prepare(empty_table(spark, RAW_SNAPSHOTS)).schema
         self.latest = KeyedTable(Warehouse(spark, root), "live_countries", ["country_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        newest = newest_snapshots(keyed_rows(stream), "population", *TOTALLED)
+        newest = newest_snapshots(keyed_rows(stream, self.FIGURES), *self.FIGURES)
         return newest.withColumn("case_fatality_rate", safe_ratio("deaths", "cases"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,6 +52,8 @@ class DailyTotals(StreamJob):
     in state, and only the days that a batch touches are summed again.
     """
 
+    FIGURES = TOTALLED
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         shape = self.prepare(empty_table(spark, RAW_SNAPSHOTS))
@@ -59,7 +63,7 @@ class DailyTotals(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keyed_rows(stream).select(*SNAPSHOT_KEY, *TOTALLED)
+        return keyed_rows(stream, self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(self.figures.append(merge_maxima(batch), batch_id))
@@ -72,8 +76,9 @@ class DailyTotals(StreamJob):
 
 def _trend(figures: DataFrame) -> DataFrame:
     snapshots = merge_maxima(figures).select("snapshot_date", "country_id", "cases", "deaths")
-    average = moving_average("new_cases", by_country(), TREND_SNAPSHOTS)
-    return with_new(snapshots, "cases", "deaths").withColumn("new_cases_7d_avg", average)
+    changed = with_new(snapshots, "cases", "deaths")
+    averages = {"new_cases_7d_avg": "new_cases"}
+    return with_moving_averages(changed, averages, by_country(), TREND_SNAPSHOTS)
 
 
 class CountryTrend(StreamJob):
@@ -83,6 +88,8 @@ class CountryTrend(StreamJob):
     rows that differ from the stored ones are upserted.
     """
 
+    FIGURES = ("cases", "deaths")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         shape = self.prepare(empty_table(spark, RAW_SNAPSHOTS))
@@ -90,7 +97,7 @@ class CountryTrend(StreamJob):
         self.trend = DayTable(spark, f"{root}/trend", _trend(shape).schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keyed_rows(stream).select(*SNAPSHOT_KEY, "cases", "deaths")
+        return keyed_rows(stream, self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         repeated = self.figures.has(batch_id)
@@ -102,8 +109,9 @@ class CountryTrend(StreamJob):
         countries = scope.select("country_id").distinct()
         can_differ = F.col("snapshot_date") >= scope.agg(F.min("snapshot_date")).first()[0]
 
-        current = _trend(figures.join(countries, "country_id", "left_semi")).to(self.trend.schema)
-        differing = current.where(can_differ).subtract(stored.where(can_differ))
+        current = _trend(figures.join(countries, "country_id", "left_semi")).where(can_differ)
+        unchanged = [current[name].eqNullSafe(stored[name]) for name in stored.columns]
+        differing = current.join(stored.where(can_differ), unchanged, "left_anti")
         with materialized(differing, "trend-upserts") as upserts:
             self.trend.upsert(upserts, SNAPSHOT_KEY)
 

@@ -34,15 +34,6 @@ def answers(number, cases, attempt=1):
     return [response(name, number, attempt, body(name, cases=cases)) for name in "AB"]
 
 
-def loads_of(spark, *batches):
-    """One load for each list of rows, offered in the order given."""
-    runs = [
-        load_run(n, (rows[0]["snapshot_date"] - FIRST_DAY).days, n) for n, rows in enumerate(batches)
-    ]
-    rows = [{"load_id": n, **row} for n, batch in enumerate(batches) for row in batch]
-    return input_table(spark, "load_runs", runs), input_table(spark, "load_rows", rows)
-
-
 def test_a_failed_day_lands_nothing_keeps_its_rows_and_is_reported(spark, site, watchlist):
     site.history.replace_days(history_of(spark, snapshot(0, "Old", cases=7)))
     spoilt = [answers(0, 10)[0], response("B", 0, 1, body("B", without="tests"))]
@@ -163,8 +154,10 @@ def test_a_merge_rewrites_only_the_replaced_day_and_the_next_snapshots(spark, si
     incremental.build_counter_fact(site, history_of(spark, *stored))
     fact = incremental.counter_fact(site)
     before = data_files(fact.path)
+    runs = input_table(spark, "load_runs", [load_run(1, 2, hour=1)])
+    offered = input_table(spark, "load_rows", [snapshot(2, "Daily", cases=25, load_id=1)])
 
-    incremental.merge_loads_into_fact(site, *loads_of(spark, [snapshot(2, "Daily", cases=25)]))
+    incremental.merge_loads_into_fact(site, runs, offered)
 
     assert rewritten_days(before, fact.path) == {day(2), day(3), day(6)}
     assert rows_of(fact.read([day(2), day(3), day(6)]), "date_id", "country_id", "new_cases") == [

@@ -49,7 +49,8 @@ def test_the_day_index_equals_the_same_iteration_on_a_dense_matrix(spark, data_d
     dates, *figures = zip(*rows_of(queries.like_for_like_day_index(spark, data_dir)), strict=True)
 
     assert list(dates) == list(changes.index.date)
-    np.testing.assert_allclose(figures, [is_cell.sum(axis=1), changes.sum(axis=1), days], rtol=1e-10)
+    expected = [is_cell.sum(axis=1), changes.sum(axis=1), days]
+    np.testing.assert_allclose(figures, expected, rtol=1e-10)
 
 
 def test_the_deaths_regression_equals_numpy(spark, data_dir):
@@ -64,7 +65,8 @@ def test_the_deaths_regression_equals_numpy(spark, data_dir):
     terms = rows_of(queries.deaths_from_cases_regression(spark, data_dir))
 
     names = [f"cases_week_{week}" for week in range(4)] + ["intercept"]
-    assert terms == [(n, pytest.approx(c), len(matrix)) for n, c in zip(names, expected, strict=True)]
+    assert [(term, examples) for term, _, examples in terms] == [(n, len(matrix)) for n in names]
+    assert [coefficient for _, coefficient, _ in terms] == pytest.approx(expected)
 
 
 def test_similar_countries_are_all_within_the_tolerance(spark, data_dir):
@@ -104,7 +106,8 @@ def test_clusters_beat_quintiles_and_do_not_depend_on_the_layout(snapshots, site
     nearest = np.linalg.norm(points.values[:, None] - means, axis=2).argmin(axis=1)
     assert np.mean(nearest == table.cluster_id) > 0.95
     assert site.warehouse.table("cluster_centres").count() == len(means) == 5
-    assert rows_of(peers.profile_clusters(snapshots.repartition(3), site.warehouse)) == rows_of(clusters)
+    again = peers.profile_clusters(snapshots.repartition(3), site.warehouse)
+    assert rows_of(again) == rows_of(clusters)
 
 
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(snapshots, tmp_path):

@@ -10,7 +10,7 @@ from tallyhouse.sources.tables import small_table
 def test_ratios_equal_exact_decimal_division(spark):
     random = Random(0)
     pairs = [(57, 800), (-57, 800), (1_234_496, 10**7), (2**63 - 1, 1), (1, -20_000)]
-    pairs += [(random.randint(-(10**6), 10**6), random.choice([800, 20_000, 7])) for _ in range(500)]
+    pairs += [(random.randint(-(10**6), 10**6), divisor) for divisor in [800, 20_000, 7] * 200]
     # One less than an exact half, over a divisor large enough to expose rounding twice.
     pairs += [(1425 * 10**9 - 1, 2 * 10**13)]
     ratios = small_table(spark, pairs, "a bigint, b bigint").select("*", safe_ratio("a", "b"))
@@ -43,9 +43,10 @@ def test_only_plain_and_scientific_numbers_that_fit_are_amounts(spark):
 
     parsed = dict(texts.select("text", parse_amount(F.col("text"))).collect())
 
-    assert parsed == {text: Decimal(value) for text, value in numeric.items()} | dict.fromkeys(other)
+    amounts = {text: Decimal(value) for text, value in numeric.items()}
+    assert parsed == amounts | dict.fromkeys(other)
 
 
 def test_plain_numbers_leave_no_decimal_column(spark):
     row = spark.sql("SELECT 1::decimal(29,0) AS total, 0.25::decimal(24,4) AS rate, 'x' AS name")
-    assert plain_numbers(row).dtypes == [("total", "bigint"), ("rate", "double"), ("name", "string")]
+    assert [kind for _, kind in plain_numbers(row).dtypes] == ["bigint", "double", "string"]

@@ -27,7 +27,8 @@ def run(function, batch, *constants):
 @given(batches(COUNTS))
 def test_steps_since_half(batch):
     def search(counts, at):
-        return next((step for step in range(1, at + 1) if 2 * counts[at - step] <= counts[at]), None)
+        halves = (step for step in range(1, at + 1) if 2 * counts[at - step] <= counts[at])
+        return next(halves, None)
 
     expected = [[search(counts, at) for at in range(len(counts))] for counts in batch]
     assert run(series.steps_since_half, batch) == expected
@@ -37,8 +38,8 @@ def test_steps_since_half(batch):
 @given(batches(COUNTS | st.none()))
 def test_steps_until_reached(batch):
     def search(target, later):
-        known = [(step, count) for step, count in enumerate(later, 1) if None not in (count, target)]
-        return next((step for step, count in known if count >= target), None)
+        reached = [None not in (count, target) and count >= target for count in later]
+        return reached.index(True) + 1 if any(reached) else None
 
     expected = [[search(c, counts[at + 1 :]) for at, c in enumerate(counts)] for counts in batch]
     assert run(series.steps_until_reached, batch) == expected

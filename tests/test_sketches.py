@@ -1,4 +1,4 @@
-"""The estimates against exact answers, on enough made-up countries to make the sketches drop data."""
+"""The estimates against exact answers, on enough made-up countries to fill the sketches."""
 
 import numpy as np
 import pytest
