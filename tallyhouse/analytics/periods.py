@@ -58,7 +58,7 @@ def weekday_profile(snapshots: DataFrame) -> DataFrame:
     """Per country and weekday, how often cases stood still and how much they moved."""
     return (
         with_new(snapshots, "cases")
-        .dropna(subset="new_cases")
+        .where("new_cases IS NOT NULL")
         .groupBy("country_id", iso_weekday("snapshot_date").alias("day_of_week"))
         .agg(
             F.count("*").alias("changes"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.scratch import materialize
 
 
@@ -31,7 +32,7 @@ def series_chains(rows: DataFrame) -> DataFrame:
         F.coalesce("root.country_id", "country_id").alias("series_id"),
     )
     sizes = members.groupBy("series_id").agg(F.count("*").alias("series_size"))
-    return members.join(sizes, "series_id").select(*members.columns, "series_size")
+    return join_summary(members, sizes, "series_id").select(*members.columns, "series_size")
 
 
 def _handovers(countries: DataFrame) -> DataFrame:
@@ -50,4 +51,4 @@ def _handovers(countries: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("anchor"), (F.min("ends") != F.max("ends")).alias("has_both"))
         .where("has_both")
     )
-    return contacts.join(junctions, ["day", "population"]).select("node", "anchor")
+    return join_summary(contacts, junctions, ["day", "population"]).select("node", "anchor")

@@ -20,7 +20,7 @@ def daily_country_sketches(history: DataFrame) -> DataFrame:
     # The names are hashed because the sketch would skip an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("country"), _HLL_LOG_REGISTERS)
     return (
-        history.dropna(subset=["snapshot_date", "country"])
+        history.where("snapshot_date IS NOT NULL AND country IS NOT NULL")
         .groupBy("snapshot_date")
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
@@ -58,7 +58,7 @@ def mortality_quantiles(snapshots: DataFrame) -> DataFrame:
 def heavy_countries(history: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The countries estimated to hold at least ``min_share`` of the named rows, in one pass."""
     most_possible = min(int(1 / min_share) + 1, _TRACKED_NAMES)
-    summary = history.dropna(subset="country").agg(
+    summary = history.where("country IS NOT NULL").agg(
         F.expr(f"approx_top_k(country, {most_possible}, {_TRACKED_NAMES})").alias("frequent"),
         F.count("*").alias("total_rows"),
     )

@@ -15,7 +15,7 @@ def population_versions(snapshots: DataFrame) -> DataFrame:
     """A slowly changing dimension: each population with the dates it held, the end excluded."""
     previous = F.lag("population").over(by_country())
     starts = (
-        snapshots.dropna(subset="population")
+        snapshots.where("population IS NOT NULL")
         .withColumn("is_new", ~F.col("population").eqNullSafe(previous))
         .where("is_new")
     )
@@ -50,7 +50,7 @@ def filled_cases(snapshots: DataFrame) -> DataFrame:
     A missing day gets both the figure carried forward and one on the straight line to the next.
     """
     day = F.col("snapshot_date")
-    spans = snapshots.dropna(subset="cases").withColumns(
+    spans = snapshots.where("cases IS NOT NULL").withColumns(
         {
             "span": F.coalesce(F.datediff(F.lead(day).over(by_country()), day), F.lit(1)),
             "rise": F.coalesce(F.lead("cases").over(by_country()) - F.col("cases"), F.lit(0)),
@@ -69,6 +69,6 @@ def filled_cases(snapshots: DataFrame) -> DataFrame:
 
 def repaired_cases(snapshots: DataFrame) -> DataFrame:
     """Each country's known cases beside the closest series, by least squares, that never falls."""
-    series = collect_series(snapshots.dropna(subset="cases"), *SNAPSHOT_KEY, ["cases"])
+    series = collect_series(snapshots.where("cases IS NOT NULL"), *SNAPSHOT_KEY, ["cases"])
     repaired = series.withColumn("repaired_cases", closest_rising("cases"))
     return explode_series(repaired, "country_id")

@@ -68,7 +68,7 @@ def carried_forward_totals(snapshots: DataFrame) -> DataFrame:
 
 def change_bridge(snapshots: DataFrame) -> DataFrame:
     """Split each day's move in total cases into real change, entries and departures."""
-    known = snapshots.dropna(subset="cases")
+    known = snapshots.where("cases IS NOT NULL")
     days = day_order("snapshot_date")
     day_pairs = (
         known.select("snapshot_date")
@@ -97,7 +97,7 @@ def change_bridge(snapshots: DataFrame) -> DataFrame:
         )
         .withColumn("previous_total", F.lag("total_cases").over(days))
     )
-    return daily.dropna(subset="previous_date").selectExpr(
+    return daily.where("previous_date IS NOT NULL").selectExpr(
         "snapshot_date",
         "previous_date",
         "total_cases",

@@ -47,7 +47,7 @@ def trend_direction(snapshots: DataFrame) -> DataFrame:
 def incidence(snapshots: DataFrame, days: int = 14) -> DataFrame:
     """Cases gained per 100,000 people since the last figure known at least ``days`` earlier."""
     old_enough = by_country_days().rangeBetween(Window.unboundedPreceding, -days)
-    gains = snapshots.dropna(subset="cases").withColumns(
+    gains = snapshots.where("cases IS NOT NULL").withColumns(
         {
             "base_date": F.last("snapshot_date").over(old_enough),
             "cases_gained": F.col("cases") - F.last("cases").over(old_enough),

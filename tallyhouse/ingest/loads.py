@@ -45,13 +45,14 @@ def accepted_loads(runs: DataFrame, tallies: DataFrame) -> DataFrame:
 def final_loads(runs: DataFrame, tallies: DataFrame) -> DataFrame:
     """The last accepted run of each day. Applying it equals applying all of them in order."""
     accepted = judge_loads(runs, tallies).where(_is_accepted()).select(runs.columns)
-    # One row per day, so the calendar bounds the broadcast.
-    return F.broadcast(latest_per_key(accepted, ["load_date"], LOAD_ORDER))
+    return latest_per_key(accepted, ["load_date"], LOAD_ORDER)
 
 
 def final_rows(runs: DataFrame, load_rows: DataFrame) -> DataFrame:
     """The rows that remain of the loads once all have been applied."""
-    return load_rows.join(final_loads(runs, tally_loads(load_rows)), "load_id", "left_semi")
+    # One load per day, so the calendar bounds the broadcast.
+    final = F.broadcast(final_loads(runs, tally_loads(load_rows)))
+    return load_rows.join(final, "load_id", "left_semi")
 
 
 def audit_loads(history: DataFrame, runs: DataFrame, load_rows: DataFrame) -> DataFrame:
@@ -76,12 +77,11 @@ def audit_loads(history: DataFrame, runs: DataFrame, load_rows: DataFrame) -> Da
 
 def reload_differences(history: DataFrame, runs: DataFrame, load_rows: DataFrame) -> DataFrame:
     """The countries that the pending loads would add to, remove from or change in a stored day."""
-    final = final_loads(runs, tally_loads(load_rows))
 
     def side(rows: DataFrame, label: str) -> DataFrame:
         maxima = [F.max(whole(name)).alias(f"{label}_{name}") for name in _COMPARED]
         return (
-            rows.dropna(subset="country")
+            rows.where("country IS NOT NULL")
             .groupBy("snapshot_date", F.col("country").alias("country_id"))
             .agg(F.lit(True).alias(label), *maxima)
         )
@@ -89,8 +89,8 @@ def reload_differences(history: DataFrame, runs: DataFrame, load_rows: DataFrame
     def figures(label: str) -> Column:
         return F.array(*(f"{label}_{name}" for name in _COMPARED))
 
-    stored = side(_on_days_of(history, final), "stored")
-    loaded = side(load_rows.join(final, "load_id", "left_semi"), "loaded")
+    stored = side(_on_days_of(history, accepted_loads(runs, tally_loads(load_rows))), "stored")
+    loaded = side(final_rows(runs, load_rows), "loaded")
     difference = (
         F.when(F.isnull("stored"), "added")
         .when(F.isnull("loaded"), "removed")
@@ -102,7 +102,7 @@ def reload_differences(history: DataFrame, runs: DataFrame, load_rows: DataFrame
         difference.alias("difference"),
         *(f"{label}_{name}" for name in _COMPARED for label in ("stored", "loaded")),
     )
-    return compared.dropna(subset="difference")
+    return compared.where("difference IS NOT NULL")
 
 
 def day_vintages(history: DataFrame, runs: DataFrame, load_rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def trend_segments(snapshots: DataFrame) -> DataFrame:
     last_update = F.max(update_day).over(before_now(by_country()))
     per_day = (F.col("new_cases") + 0.5) / F.datediff(day, last_update)
     points = (
-        with_new(snapshots.dropna(subset="cases"), "cases", "tests")
+        with_new(snapshots.where("cases IS NOT NULL"), "cases", "tests")
         .withColumn("moved", moved)
         .select(
             *SNAPSHOT_KEY,

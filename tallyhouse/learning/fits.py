@@ -45,7 +45,7 @@ def case_death_lag(snapshots: DataFrame, max_lag: int = 21, min_pairs: int = 20)
     pairs = (
         with_new(snapshots, "cases", "deaths")
         .withColumn("following", following)
-        .dropna(subset="new_cases")
+        .where("new_cases IS NOT NULL")
         .select("country_id", "snapshot_date", "new_cases", F.inline("following"))
     )
     varies = (F.min("new_cases") != F.max("new_cases")) & (F.min("later") != F.max("later"))

@@ -62,7 +62,8 @@ def forecast_week(snapshots: DataFrame, origin: date, model_path: str) -> DataFr
         "weeks",
     )
     estimator = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
-    model = train(estimator, weeks.dropna(subset="label"), len(features), [-0.1, 0.1], model_path)
+    past = weeks.where("label IS NOT NULL")
+    model = train(estimator, past, len(features), [-0.1, 0.1], model_path)
 
     predicted = F.expm1(F.log1p("last_week_cases") + F.col("prediction"))
     return model.transform(with_vector(weeks.where(days_to_origin == 0))).select(

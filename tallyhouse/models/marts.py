@@ -56,7 +56,7 @@ def country_daily_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
         averages = {"new_cases_7d_avg": "new_cases", "new_deaths_7d_avg": "new_deaths"}
         return with_moving_averages(changed, averages, series, TREND_SNAPSHOTS)
 
-    levels = fact.select("date_id", "country_id", *FACT_COUNTS).dropna(subset="date_id")
+    levels = fact.select("date_id", "country_id", *FACT_COUNTS).where("date_id IS NOT NULL")
     # The oldest change in an average needs the count of one row more.
     trends = over_series(levels, "country_id", series_order(levels), TREND_SNAPSHOTS, trend)
     # The date dimension has one row per day, so the calendar bounds the broadcast.

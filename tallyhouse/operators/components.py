@@ -7,6 +7,7 @@ never grows, and the number of passes is logarithmic in the size of a component.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.sources.scratch import materialize
 
 
@@ -38,7 +39,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and all its lesser neighbours on the least of them."""
     moved = F.col("root") != F.col("least")
     return (
-        links.join(_least_neighbours(links), F.col("node") == F.col("hub"))
+        join_summary(links, _least_neighbours(links), F.col("node") == F.col("hub"))
         .groupBy(
             F.when(moved, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.col("least").alias("root"),
@@ -49,7 +50,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour, if that is less than itself."""
-    return links.join(_least_neighbours(links), F.col("root") == F.col("hub"), "left").select(
+    joined = join_summary(links, _least_neighbours(links), F.col("root") == F.col("hub"), "left")
+    return joined.select(
         "node",
         F.coalesce("least", "root").alias("root"),
         (F.col("moved") | F.isnotnull("least")).alias("moved"),

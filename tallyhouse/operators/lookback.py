@@ -10,17 +10,22 @@ from tallyhouse.session import max_group_rows, shuffle_partitions
 
 # Blocks well below the group limit hash evenly over the tasks.
 _BLOCKS_PER_GROUP = 16
+# Enough to judge a key's size to about a tenth. A wrong guess costs time but changes no result.
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that have too many rows for one task.
+    """The values of ``key`` that, judging by a sample, have too many rows for one task.
 
     At most one per shuffle partition is returned. Any further key holds less than an even share
     of the rows, so splitting it would gain nothing.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(key).count().where(F.col("count") > max_group_rows(spark))
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(shuffle_partitions(spark))]
+    limit = max_group_rows(spark)
+    fraction = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hot = sizes.where(F.col("count") > fraction * limit).orderBy(F.desc("count"))
+    return [row[key] for row in hot.take(shuffle_partitions(spark))]
 
 
 def over_series(
@@ -41,8 +46,8 @@ def over_series(
     if not hot:
         return compute(rows, whole_series)
 
-    named = [value for value in hot if value is not None]
-    is_hot = F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(named))
+    is_named = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = is_named | F.isnull(key) if None in hot else is_named & F.isnotnull(key)
     block_rows = max(max_group_rows(rows.sparkSession) // _BLOCKS_PER_GROUP, lookback, 1)
     own_block = F.expr(f"_position DIV {block_rows}")
     last_borrower = F.expr(f"(_position + {lookback}) DIV {block_rows}")

@@ -1,5 +1,8 @@
 """Keeping stored models current from loads alone, without reading the raw history again."""
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
@@ -44,38 +47,62 @@ def merge_loads_into_fact(site: Site, runs: DataFrame, load_rows: DataFrame) ->
     final = final_loads(runs, tally_loads(load_rows)).collect()
     if not final:
         return
-    replaced_days = [load.load_date for load in final]
-    is_replaced = among_days("snapshot_date", replaced_days)
+    replaced_days = {load.load_date for load in final}
+    offered = load_rows.where(F.col("load_id").isin([load.load_id for load in final]))
+    incoming = merge_snapshots(offered).select(*SNAPSHOT_KEY, *COUNTERS)
 
     table = counter_fact(site)
     stored = table.read().withColumnRenamed("date_id", "snapshot_date")
-    offered = load_rows.where(F.col("load_id").isin([load.load_id for load in final]))
-    incoming = merge_snapshots(offered).select(*SNAPSHOT_KEY, *COUNTERS)
-    touched = incoming.select("country_id").union(stored.where(is_replaced).select("country_id"))
-    series = (
-        stored.where(~is_replaced)
-        .join(touched, "country_id", "left_semi")
-        .select(*incoming.columns, F.array(*star.FACT_CHANGES).alias("stored_changes"))
-        .unionByName(incoming, allowMissingColumns=True)
+    series = _context(stored, table.days(), replaced_days, incoming).unionByName(
+        incoming.withColumn("is_anchored", F.lit(True)), allowMissingColumns=True
     )
-    moved = ~F.array(*star.FACT_CHANGES).eqNullSafe(F.col("stored_changes"))
-    upserts = materialize(
-        with_new(series, *COUNTERS).where(moved).drop("stored_changes"), "fact-upserts"
+    changes = F.array(*star.FACT_CHANGES)
+    moved = with_new(series.withColumn("stored_changes", changes), *COUNTERS).where(
+        F.col("is_anchored")
+        & (among_days("snapshot_date", replaced_days) | (changes != F.col("stored_changes")))
     )
+    upserts = materialize(moved.select(stored.columns), "fact-upserts")
 
-    written_days = days_of(upserts)
-    corrected_days = set(written_days) - set(replaced_days)
-    unmoved = stored.where(among_days("snapshot_date", corrected_days)).join(
+    written_days = set(days_of(upserts))
+    unmoved = stored.where(among_days("snapshot_date", written_days - replaced_days)).join(
         upserts, list(SNAPSHOT_KEY), "left_anti"
     )
     table.replace_days(upserts.unionByName(unmoved).withColumnRenamed("snapshot_date", "date_id"))
-    for day in set(replaced_days) - set(written_days):
+    for day in replaced_days - written_days:
         table.empty_day(day)
 
 
+def _context(
+    stored: DataFrame, stored_days: list[date], replaced_days: set[date], incoming: DataFrame
+) -> DataFrame:
+    """The remaining fact rows that a merge depends on or may have to correct.
+
+    For a country present on all the days that border the replaced ones, those days are enough.
+    Only the other affected countries need their whole series. A row ``is_anchored`` if its
+    previous snapshot is sure to be at hand, so that its changes can be taken again.
+    """
+    steps = list(pairwise(sorted(replaced_days.union(stored_days))))
+    days_before = {day for day, following in steps if following in replaced_days} - replaced_days
+    days_after = {day for previous, day in steps if previous in replaced_days} - replaced_days
+    border_days = days_before | days_after
+
+    border = stored.where(among_days("snapshot_date", border_days))
+    regular = border.groupBy("country_id").count().where(F.col("count") == len(border_days))
+    is_replaced = among_days("snapshot_date", replaced_days)
+    affected = incoming.select("country_id").union(stored.where(is_replaced).select("country_id"))
+    # Stored so that Spark sees how few these are, and filters the fact without shuffling it.
+    irregular = materialize(affected.subtract(regular.select("country_id")), "irregular")
+
+    nearby = border.join(regular, "country_id", "left_semi")
+    whole_series = stored.where(~is_replaced).join(irregular, "country_id", "left_semi")
+    return nearby.withColumn("is_anchored", among_days("snapshot_date", days_after)).unionByName(
+        whole_series.withColumn("is_anchored", F.lit(True))
+    )
+
+
 def keyed_country_dimension(history: DataFrame) -> DataFrame:
     """The country dimension of the rows that have both a country and a date."""
-    keyed = history.dropna(subset=["country", "snapshot_date"])
+    keyed = history.where("country IS NOT NULL AND snapshot_date IS NOT NULL")
     return star.country_dimension(stage_snapshots(keyed))
 
 
@@ -89,7 +116,7 @@ def merge_loads_into_countries(
     """
     before = warehouse.table("country_dimension")
     offers = (
-        load_rows.dropna(subset="country")
+        load_rows.where("country IS NOT NULL")
         .join(accepted_loads(runs, tally_loads(load_rows)), "load_id")
         .select(
             F.col("country").alias("country_id"),

@@ -66,7 +66,7 @@ def load_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dated history as daily landing folders and restore it from them."""
     site = Site.temporary(spark)
-    dated = read_history(spark, data_dir).dropna(subset="snapshot_date")
+    dated = read_history(spark, data_dir).where("snapshot_date IS NOT NULL")
     landing.write_landing(dated, site.landing)
     return plain_numbers(landing.read_landing(spark, site.landing))
 

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.models.staging import stage_snapshots
 from tallyhouse.schema import RAW_SNAPSHOTS
 from tallyhouse.sources.day_table import DayTable
 from tallyhouse.sources.scratch import scratch_folder
@@ -15,7 +16,10 @@ TARGETS = ("dev", "prod")
 
 @dataclass(frozen=True)
 class Site:
-    """The folders under one ``root``, on storage that all executors can reach."""
+    """The folders under one ``root``, on storage that all executors can reach.
+
+    The history and the answers are named like the input tables, so queries can run on ``root``.
+    """
 
     spark: SparkSession
     root: str
@@ -35,7 +39,7 @@ class Site:
     @property
     def responses(self) -> str:
         """The source's answers as fetched, by day and attempt."""
-        return f"{self.root}/responses"
+        return f"{self.root}/api_responses.parquet"
 
     @property
     def landing(self) -> str:
@@ -56,3 +60,9 @@ class Site:
     def warehouse(self) -> Warehouse:
         """The published models and reports."""
         return Warehouse(self.spark, f"{self.root}/warehouse")
+
+    def attach(self) -> None:
+        """Make the history, staging and every published table available to this session's SQL."""
+        history = self.warehouse.publish_view("raw_snapshots", self.history.read())
+        self.warehouse.publish_view("staged_snapshots", stage_snapshots(history))
+        self.warehouse.attach()

@@ -36,7 +36,7 @@ def sample_countries(history: DataFrame, fraction: float = 0.1, seed: int = 0) -
     The choice is a hash of the name and ``seed``, so it holds as the history grows.
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), "country"), _SAMPLE_BUCKETS)
-    return history.dropna(subset="country").where(bucket < fraction * _SAMPLE_BUCKETS)
+    return history.where("country IS NOT NULL").where(bucket < fraction * _SAMPLE_BUCKETS)
 
 
 def export_in_order(history: DataFrame, path: str) -> DataFrame:

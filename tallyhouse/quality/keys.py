@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import normal_name
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.quality.checks import null_rows
 from tallyhouse.schema import RAW_COLUMNS
@@ -45,7 +46,7 @@ def repeated_latest_countries(history: DataFrame) -> DataFrame:
 def country_extents(history: DataFrame) -> DataFrame:
     """Each named country's ``row_count``, ``first_date`` and ``last_date``."""
     return (
-        history.dropna(subset="country")
+        history.where("country IS NOT NULL")
         .groupBy("country")
         .agg(
             F.count("*").alias("row_count"),
@@ -63,7 +64,7 @@ def watchlist_mismatches(history: DataFrame, watchlist: DataFrame) -> DataFrame:
     problem = F.when(F.isnull("listed"), "unlisted").when(F.isnull("row_count"), "never_stored")
     return (
         both.select("country", problem.alias("problem"), "row_count", "first_date", "last_date")
-        .dropna(subset="problem")
+        .where("problem IS NOT NULL")
         .fillna(0, "row_count")
     )
 
@@ -83,4 +84,5 @@ def name_variants(history: DataFrame) -> DataFrame:
         .agg(most_used["country"].alias("preferred_country"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    return spellings.join(shared, "normal_name").select(*spellings.columns, "preferred_country")
+    variants = join_summary(spellings, shared, "normal_name")
+    return variants.select(*spellings.columns, "preferred_country")

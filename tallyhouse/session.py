@@ -36,8 +36,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks share the work after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks share the work after a shuffle, before any are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

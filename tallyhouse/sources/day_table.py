@@ -1,5 +1,6 @@
 """A Parquet table divided by day, in which a day is the unit of replacement."""
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +28,12 @@ class DayTable:
         rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
         return rows if days is None else rows.where(among_days(self.day_column, days))
 
+    def days(self) -> list[date]:
+        """The sorted days that have a folder, found without reading any data."""
+        pattern = re.compile(rf"{self.day_column}=(\d{{4}}-\d\d-\d\d)")
+        matches = map(pattern.fullmatch, files.children(self.spark, self.path))
+        return [date.fromisoformat(match[1]) for match in matches if match]
+
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of each day they mention, leaving other days alone.
 
@@ -46,7 +53,7 @@ class DayTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows`` over stored rows with the same non-null ``key``.
 
-        Only their days are rewritten. ``rows`` is read three times, so store it first if it is costly.
+        Only their days are rewritten. ``rows`` is read three times, so it should be stored.
         """
         kept = self.read(days_of(rows, self.day_column)).join(rows, list(key), "left_anti")
         self.replace_days(kept.unionByName(rows))

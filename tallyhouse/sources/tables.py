@@ -14,13 +14,13 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read the input table ``name`` from ``<data_dir>/<name>.parquet``.
+    """Read the input table ``name`` from the file or folder ``<data_dir>/<name>.parquet``.
 
     Pass ``spread`` ahead of costly per-row work such as parsing. A table with too few row groups
     to occupy every core is then dealt out to all of them; a large table is not shuffled.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    path, schema = f"{data_dir}/{name}.parquet", INPUT_TABLES[name]
+    table = spark.read.schema(schema).parquet(path).select(schema.names)
     cores = spark.sparkContext.defaultParallelism
     if (
         spread

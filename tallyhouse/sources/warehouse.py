@@ -20,21 +20,20 @@ class Warehouse:
     holding its schema has been added. Readers take the highest marked version. Older versions
     stay in place for queries that are still reading them.
 
-    Published names are also session views, called ``<view_prefix><name>``, for use from SQL.
+    Published names are also session views, for use from SQL.
     """
 
     spark: SparkSession
     root: str
-    view_prefix: str = ""
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Give ``rows`` a name in this session without storing them."""
-        rows.createOrReplaceTempView(self.view_prefix + name)
+        rows.createOrReplaceTempView(name)
         return self.view(name)
 
     def view(self, name: str) -> DataFrame:
         """What a SQL reader in this session sees under a published name."""
-        return self.spark.table(self.view_prefix + name)
+        return self.spark.table(name)
 
     def publish_table(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Store ``rows``, divided by ``day_column`` if given, then switch readers over to them."""

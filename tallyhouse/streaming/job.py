@@ -54,7 +54,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self.apply)
         )
-        with session_defaults(self.spark, _STATE_ON_DISK):
+        # State is never repartitioned, so Spark's stock number of partitions would stay for good.
+        one_per_core = {
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)
+        }
+        with session_defaults(self.spark, _STATE_ON_DISK | one_per_core):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

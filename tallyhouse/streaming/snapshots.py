@@ -1,5 +1,7 @@
 """Jobs on the stream of raw snapshot rows."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,7 @@ class DailyTotals(StreamJob):
         return self.totals.read()
 
 
-def _trend(figures: DataFrame) -> DataFrame:
-    snapshots = merge_maxima(figures).select("snapshot_date", "country_id", "cases", "deaths")
+def _with_trend(snapshots: DataFrame) -> DataFrame:
     changed = with_new(snapshots, "cases", "deaths")
     averages = {"new_cases_7d_avg": "new_cases"}
     return with_moving_averages(changed, averages, by_country(), TREND_SNAPSHOTS)
@@ -84,36 +85,60 @@ def _trend(figures: DataFrame) -> DataFrame:
 class CountryTrend(StreamJob):
     """Keeps changes and moving averages, correcting later rows when an earlier one comes late.
 
-    The series of the countries in a batch are computed again from a log of all figures, and only
-    rows that differ from the stored ones are upserted.
+    A snapshot bears on its own row and the country's next seven. Just those are computed again,
+    from a log of all figures, and upserted.
     """
 
     FIGURES = ("cases", "deaths")
+    # Nearly every country has enough snapshots this recent to average a row that comes on time.
+    RECENT = timedelta(days=21)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         shape = self.prepare(empty_table(spark, RAW_SNAPSHOTS))
         self.figures = BatchLog(spark, f"{root}/figures", shape.schema)
-        self.trend = DayTable(spark, f"{root}/trend", _trend(shape).schema)
+        self.trend = DayTable(spark, f"{root}/trend", _with_trend(shape).schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keyed_rows(stream, self.FIGURES)
+        return keyed_rows(stream, self.FIGURES).select("snapshot_date", "country_id", *self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        repeated = self.figures.has(batch_id)
+        interrupted = self.figures.has(batch_id)
         arrived = self.figures.append(merge_maxima(batch), batch_id)
-        figures, stored = self.figures.read(), self.trend.read()
-        # An interrupted try may have stopped halfway through swapping a day's files, so on a
-        # repeat every country is compared.
-        scope = figures if repeated else arrived
-        countries = scope.select("country_id").distinct()
-        can_differ = F.col("snapshot_date") >= scope.agg(F.min("snapshot_date")).first()[0]
-
-        current = _trend(figures.join(countries, "country_id", "left_semi")).where(can_differ)
-        unchanged = [current[name].eqNullSafe(stored[name]) for name in stored.columns]
-        differing = current.join(stored.where(can_differ), unchanged, "left_anti")
-        with materialized(differing, "trend-upserts") as upserts:
-            self.trend.upsert(upserts, SNAPSHOT_KEY)
+        days = days_of(arrived)
+        if not days:
+            return
+        if interrupted:
+            # The earlier try may have stopped while swapping a day's files, so the stored rows of
+            # the days it could have reached are not relied on.
+            trend = _with_trend(merge_maxima(self.figures.read()))
+            self.trend.replace_days(trend.where(F.col("snapshot_date") >= days[0]))
+        else:
+            self._upsert(arrived, days[-1] - self.RECENT)
 
     def result(self) -> DataFrame:
         return self.trend.read()
+
+    def _upsert(self, arrived: DataFrame, recent_from: date) -> None:
+        day, figures = F.col("snapshot_date"), self.figures.read()
+        countries = arrived.groupBy("country_id").agg(F.min(day).alias("first_arrived"))
+        recent = figures.where(day >= recent_from).join(countries, "country_id")
+        punctual = (
+            recent.where(day < F.col("first_arrived"))
+            .groupBy("country_id")
+            .agg(F.count_distinct(day).alias("snapshots"))
+            .where(F.col("snapshots") >= TREND_SNAPSHOTS)
+        )
+        # Stored so that Spark sees how few these are, and filters the log without shuffling it.
+        with materialized(countries.join(punctual, "country_id", "left_anti"), "others") as others:
+            older = figures.where(day < recent_from).join(others, "country_id", "left_semi")
+            known = recent.select(figures.columns).unionByName(older)
+            series = merge_maxima(
+                known.withColumn("is_new", F.lit(False)).unionByName(
+                    arrived.withColumn("is_new", F.lit(True))
+                )
+            )
+            in_reach = F.max("is_new").over(by_country().rowsBetween(-TREND_SNAPSHOTS, 0))
+            affected = _with_trend(series).withColumn("is_affected", in_reach).where("is_affected")
+            with materialized(affected.to(self.trend.schema), "trend-upserts") as upserts:
+                self.trend.upsert(upserts, SNAPSHOT_KEY)

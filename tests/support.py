@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -64,6 +66,13 @@ def rewritten_days(before: set[Path], folder: str) -> set[date]:
     return {date.fromisoformat(path.parent.name.partition("=")[2]) for path in changed}
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -10,13 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.least_squares import least_squares
 from tallyhouse.operators.lookback import hot_keys, over_series
 from tallyhouse.operators.neighbours import nearest_neighbours
 from tallyhouse.operators.ordering import nulls_last, number_rows
 from tallyhouse.operators.ranking import rank_descending
+from tallyhouse.session import session_defaults
 from tallyhouse.sources.tables import small_table
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -80,6 +82,21 @@ def test_banded_ranks_equal_a_plain_rank(skewed, within):
     assert rows_of(rank_descending(rows, ranks, within)) == rows_of(rows.withColumns(plain))
 
 
+def test_a_hot_key_is_split_when_rows_meet_their_summary(spark):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_defaults(spark, as_if_huge):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000
+
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_components_equal_those_of_union_find(spark, seed):
     random = Random(seed)

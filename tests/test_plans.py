@@ -1,0 +1,58 @@
+"""The shapes of physical plans that the cost at scale depends on."""
+
+import re
+
+import pytest
+
+from tallyhouse.catalog import named_queries
+from tests.support import day, history_of, plan_of, snapshot
+
+QUERIES = named_queries()
+
+
+def columns_read(plan: str) -> set[str]:
+    return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)", plan))))
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("staged_snapshots", 0),
+        ("country_dimension", 1),
+        ("daily_fact", 1),
+        ("global_daily_kpis", 2),
+        ("monthly_country_summary", 2),
+        ("weekly_country_growth", 2),
+        ("outbreak_waves", 2),
+        ("case_doubling_time", 2),
+        ("case_death_lag", 2),
+    ],
+)
+def test_one_scan_and_no_needless_shuffle(spark, odd_dir, name, shuffles):
+    plan = plan_of(QUERIES[name](spark, odd_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
+
+
+def test_an_analysis_reads_only_its_columns_and_merges_rows_before_shuffling(spark, odd_dir):
+    plan = plan_of(QUERIES["weekly_country_growth"](spark, odd_dir))
+
+    assert columns_read(plan) == {"snapshot_date", "country", "cases"}
+    assert "IsNotNull(country)" in plan
+    assert "partial_max(cases" in plan.rpartition("Exchange")[2]
+
+
+def test_daily_leaders_are_picked_within_tasks_first(spark, odd_dir):
+    plan = plan_of(QUERIES["daily_top_countries"](spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+@pytest.mark.parametrize("name", ["decode_payloads", "payload_schema_drift"])
+def test_bodies_are_parsed_once_and_without_python(spark, odd_dir, name):
+    plan = plan_of(QUERIES[name](spark, odd_dir))
+    assert plan.count("from_json") == 1
+    assert "Python" not in plan
+
+
+def test_reading_a_day_prunes_the_others(spark, site):
+    site.history.replace_days(history_of(spark, snapshot(0, "A"), snapshot(1, "A")))
+    assert re.search(rf"PartitionFilters: \[.*{day(0)}", plan_of(site.history.read([day(0)])))

@@ -1,20 +1,12 @@
 """Every query against its plain SQL statement, and on tables without any rows."""
 
-import inspect
-from importlib import import_module
-
 import pytest
 
+from tallyhouse.catalog import named_queries
 from tallyhouse.statements import has_statement, statement
 from tests.support import assert_matches_sql
 
-PACKAGES = ("models", "ingest", "quality", "plans", "analytics", "learning", "streaming")
-QUERIES = {
-    name: query
-    for module in (import_module(f"tallyhouse.{package}.queries") for package in PACKAGES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 # Reports that have a row per check, model or measure even when there is no data.

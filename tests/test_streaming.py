@@ -5,14 +5,24 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.schema import API_RESPONSES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.statements import statement
 from tallyhouse.streaming.loads import DayReplacement, LandingFiles
 from tallyhouse.streaming.replay import replay_lines, replay_table
 from tallyhouse.streaming.responses import FetchHealth, PayloadIngest
 from tallyhouse.streaming.snapshots import CountryLatest, CountryTrend, DailyTotals
-from tests.odd_tables import load_run
-from tests.support import assert_matches_sql, day, history_of, input_table, rows_of, snapshot
+from tests.odd_tables import DAYS, body, load_run, response
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    day,
+    history_of,
+    input_table,
+    rewritten_days,
+    rows_of,
+    snapshot,
+)
 
 
 def crash_after_second_batch(job, monkeypatch) -> list[int]:
@@ -68,6 +78,34 @@ def test_a_repeated_batch_loses_and_doubles_nothing(
         assert job.quarantine.read().count() == rejected
 
 
+def test_copies_in_different_batches_count_once(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    answers = [response("A", 0, 1, body("A")), response("A", 0, 2, None, None)]
+    ingest = PayloadIngest(spark, str(tmp_path / "ingest"))
+    health = FetchHealth(spark, str(tmp_path / "health"))
+
+    for _ in range(2):
+        input_table(spark, "api_responses", answers).write.mode("append").parquet(str(inbox))
+        for job in (ingest, health):
+            job.catch_up(spark.readStream.schema(API_RESPONSES).parquet(str(inbox)))
+
+    assert rows_of(ingest.result(), "attempt") == [(1,)]
+    assert rows_of(ingest.quarantine.read(), "attempt") == [(2,)]
+    assert rows_of(health.result(), "responses", "failure_rate") == [(1, 0)] * 2 + [(1, 1)] * 2
+
+
+def test_the_trend_is_right_and_rewrites_one_day_when_days_come_in_order(spark, odd_dir, tmp_path):
+    job = CountryTrend(spark, str(tmp_path))
+    rows, newest = job.prepare(read_table(spark, odd_dir, "raw_snapshots")), day(DAYS - 1)
+    job.apply(rows.where(rows.snapshot_date < newest), 0)
+    before = data_files(job.trend.path)
+
+    job.apply(rows.where(rows.snapshot_date == newest), 1)
+
+    assert rewritten_days(before, job.trend.path) == {newest}
+    assert_matches_sql(job.result(), statement("stream_country_trend"), odd_dir)
+
+
 def test_a_late_stray_row_revokes_a_load_and_brings_back_the_one_before(spark, tmp_path):
     runs = input_table(spark, "load_runs", [load_run(1, 0, hour=1), load_run(2, 0, hour=2)])
     job = DayReplacement(spark, str(tmp_path), runs)
