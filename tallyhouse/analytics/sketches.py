@@ -11,6 +11,7 @@ _HLL_LOG_REGISTERS = 14
 _QUANTILE_ACCURACY = 1_000
 # A frequent-items sketch of this size miscounts by less than 0.1% of all rows.
 _TRACKED_NAMES = 4_096
+_MERGE_GROUPS = 1_000
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -58,9 +59,21 @@ def mortality_quantiles(snapshots: DataFrame) -> DataFrame:
 def heavy_countries(history: DataFrame, min_share: float = 0.015) -> DataFrame:
     """The countries estimated to hold at least ``min_share`` of the named rows, in one pass."""
     most_possible = min(int(1 / min_share) + 1, _TRACKED_NAMES)
-    summary = history.where("country IS NOT NULL").agg(
-        F.expr(f"approx_top_k(country, {most_possible}, {_TRACKED_NAMES})").alias("frequent"),
-        F.count("*").alias("total_rows"),
+    # Merging in two steps keeps any one task from receiving the sketches of all the others.
+    partial = (
+        history.where("country IS NOT NULL")
+        .select("country", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(country, {_TRACKED_NAMES})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+    )
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_NAMES})"
+    # Grouped by a constant, since Spark cannot combine sketches in a task that has none.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most_possible})").alias("frequent"),
+        F.sum("rows").alias("total_rows"),
     )
     return summary.select(
         F.inline("frequent").alias("country", "rows_estimate"), "total_rows"

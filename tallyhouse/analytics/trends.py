@@ -53,7 +53,7 @@ def incidence(snapshots: DataFrame, days: int = 14) -> DataFrame:
             "cases_gained": F.col("cases") - F.last("cases").over(old_enough),
         }
     )
-    per_100k = safe_ratio(F.col("cases_gained") * 100_000, "population", places=2)
+    per_100k = F.round(safe_ratio("cases_gained", "population", places=7) * 100_000, 2)
     return gains.select(*SNAPSHOT_KEY, "base_date", "cases_gained", per_100k.alias("incidence"))
 
 

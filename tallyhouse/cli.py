@@ -66,10 +66,11 @@ def _load_files(args: argparse.Namespace) -> int:
     return _show_report(load.load_files(_site(args), args.folder), "status != 'loaded'")
 
 
-def _apply_loads(args: argparse.Namespace) -> None:
+def _apply_loads(args: argparse.Namespace) -> int:
     """Replace days of the history from the load_runs and load_rows tables in a folder."""
     site = _site(args)
-    load.apply_loads(site, *read_loads(site.spark, args.folder))
+    verdicts = load.apply_loads(site, *read_loads(site.spark, args.folder))
+    return _show_report(verdicts, "status != 'accepted'")
 
 
 def _refresh(args: argparse.Namespace) -> int:

@@ -25,12 +25,16 @@ def whole(name: str) -> Column:
     return F.expr(f"CAST(round(`{name}`) AS BIGINT)")
 
 
-def checked_whole(name: str, integer_type: str) -> Column:
-    """Like ``whole``, but a value too large for the type fails the job by name, in any SQL mode."""
-    problem = f"concat('{name} does not fit {integer_type}: ', `{name}`)"
+def checked_cast(name: str, sql_type: str, *, rounded: bool = False) -> Column:
+    """The column ``name`` as another type, ``rounded`` whole first if asked.
+
+    A value that cannot be converted fails the job and is named, whatever the session's SQL mode.
+    """
+    value = f"round(`{name}`)" if rounded else f"`{name}`"
+    problem = f"concat('{name} is malformed or does not fit {sql_type}: ', `{name}`)"
     return F.expr(
-        f"CASE WHEN `{name}` IS NOT NULL THEN"
-        f" coalesce(try_cast(round(`{name}`) AS {integer_type}), raise_error({problem})) END"
+        f"CASE WHEN `{name}` IS NOT NULL"
+        f" THEN coalesce(try_cast({value} AS {sql_type}), raise_error({problem})) END AS `{name}`"
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import plain_numbers
 from tallyhouse.ingest import attempts, loads, payloads
-from tallyhouse.sources.landing import inspect_lines
+from tallyhouse.ingest.lines import inspect_lines
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_history, read_loads, read_responses, read_table
 from tallyhouse.sources.warehouse import Warehouse

@@ -75,8 +75,8 @@ def estimate_recoveries(snapshots: DataFrame, model_path: str) -> DataFrame:
     model = train(estimator, reported.where(~held_out), _FEATURES, [0.0, 1.0], model_path)
 
     open_share = clamp(F.col("prediction"), 0.0, 1.0)
-    errors = model.transform(with_vector(reported.where(held_out)))
-    usual_error = errors.agg(F.percentile_approx(F.abs(open_share - F.col("label")), 0.9)).scalar()
+    error_bound = F.percentile_approx(F.abs(open_share - F.col("label")), 0.9, accuracy=200)
+    usual_error = model.transform(with_vector(reported.where(held_out))).agg(error_bound).scalar()
     active = F.round(open_share * F.col("survivors")).cast("bigint")
     return model.transform(with_vector(rows.where("most_recovered IS NULL"))).select(
         *SNAPSHOT_KEY,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.numbers import checked_whole
+from tallyhouse.functions.numbers import checked_cast
 from tallyhouse.schema import COUNTS, PEOPLE_PER_EVENT, RATES
 
 
@@ -15,7 +15,7 @@ def stage_snapshots(history: DataFrame) -> DataFrame:
     return history.select(
         "snapshot_date",
         "country",
-        *(checked_whole(name, "bigint").alias(name) for name in COUNTS),
+        *(checked_cast(name, "bigint", rounded=True) for name in COUNTS),
         *RATES,
-        *(checked_whole(name, "int").alias(name) for name in PEOPLE_PER_EVENT),
+        *(checked_cast(name, "int", rounded=True) for name in PEOPLE_PER_EVENT),
     )

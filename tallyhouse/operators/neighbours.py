@@ -63,7 +63,9 @@ def _sample_centres(units: DataFrame, block_rows: int) -> np.ndarray:
     """Distinct vectors picked by hash, so that dense regions get more cells."""
     total, width = units.agg(F.count("*"), F.max(F.size("vector"))).first()
     wanted = min(math.ceil(4 * total / block_rows), max(_MAX_CENTRE_VALUES // (width or 1), 1))
-    picked = units.orderBy(F.xxhash64("id")).limit(wanted).collect()
+    # Thinning first keeps every task from offering a full set of its own.
+    thinned = units.where(F.pmod(F.xxhash64("id"), max(total, 1)) < 2 * wanted + 100)
+    picked = thinned.orderBy(F.xxhash64("id")).take(wanted)
     return np.unique([row.vector for row in picked], axis=0)
 
 

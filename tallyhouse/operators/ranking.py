@@ -7,13 +7,13 @@ are estimates, but they only decide the balance, never the result.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.evaluation import evaluate_once
 from tallyhouse.functions.literals import array_literal
 from tallyhouse.session import shuffle_partitions
 
+_SAMPLED_ROWS_PER_BAND = 50
 _MAX_BROADCAST_BANDS = 1_000_000
 
 
@@ -26,18 +26,15 @@ def rank_descending(
     in each group of the non-null columns ``within``. ``rows`` is read several times, so store it
     first if it is costly.
     """
-    parts = max(shuffle_partitions(rows.sparkSession), 2)
-    shares = array_literal((part / parts for part in range(1, parts)), "double")
-    groups, *quantiles = rows.agg(
-        F.approx_count_distinct(F.xxhash64(F.lit(0), *within)),
-        *(F.percentile_approx(value, shares, 10 * parts) for value in ranks.values()),
+    total, groups = rows.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64(F.lit(0), *within))
     ).first()
+    quantiles = _quantiles(rows, total, list(ranks.values()))
 
     ranked = rows
-    for (name, value), estimates in zip(ranks.items(), quantiles, strict=True):
-        cuts = sorted(set(estimates or ()))
-        band = _band(F.col(value), cuts, rows.schema[value].dataType.simpleString())
-        ahead = _rows_ahead(evaluate_once(rows, "_band", band), within)
+    for name, value in ranks.items():
+        cuts = quantiles[value]
+        ahead = _rows_ahead(_with_band(rows, value, cuts), within)
         if groups * 2 * (len(cuts) + 1) <= _MAX_BROADCAST_BANDS:
             ahead = F.broadcast(ahead)
 
@@ -45,7 +42,7 @@ def rank_descending(
         salt = F.when(F.col("_band") % 2 == 1, F.spark_partition_id())
         in_band = Window.partitionBy(*within, "_band", "_salt").orderBy(F.desc(value))
         ranked = (
-            evaluate_once(ranked, "_band", band)
+            _with_band(ranked, value, cuts)
             .withColumn("_salt", salt)
             .withColumn(name, F.rank().over(in_band))
             .join(ahead, [*within, "_band"])
@@ -54,22 +51,29 @@ def rank_descending(
     return ranked
 
 
-def _band(value: Column, cuts: Sequence, value_type: str) -> Column:
-    """A number that grows with ``value``: even between two cuts, odd on a cut and for null.
+def _quantiles(rows: DataFrame, total: int, values: Sequence[str]) -> dict[str, list]:
+    """For each column, the distinct values that cut a bounded sample into one band per task."""
+    bands = max(shuffle_partitions(rows.sparkSession), 2)
+    shares = array_literal((band / bands for band in range(1, bands)), "double")
+    sample = rows.sample(min(_SAMPLED_ROWS_PER_BAND * bands / max(total, 1), 1.0), seed=0)
+    found = sample.agg(*(F.percentile_approx(name, shares, 10 * bands) for name in values)).first()
+    return {name: sorted(set(cuts or ())) for name, cuts in zip(values, found, strict=True)}
+
+
+def _with_band(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
+    """Add ``_band``, which grows with the column: even between two cuts, odd on one and for null.
 
     A value frequent enough to crowd a task is a quantile, and so gets an odd band of its own.
     """
-    edges = array_literal(cuts, value_type)
-    strides = array_literal((1 << bit for bit in reversed(range(len(cuts).bit_length()))), "int")
-    binary_search = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(
-            F.get(edges, below + stride - 1) < value, below + stride
-        ).otherwise(below),
-        lambda below: 2 * below + F.get(edges, below).eqNullSafe(value).cast("int"),
-    )
-    return F.when(value.isNull(), 2 * len(cuts) + 1).otherwise(binary_search)
+    value, below = F.col(name), F.col("_band")
+    edges = array_literal(cuts, rows.schema[name].dataType.simpleString())
+    # A binary search for the number of cuts below the value, unrolled so that Spark compiles it.
+    rows = rows.withColumn("_band", F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = F.when(F.get(edges, below + (2**bit - 1)) < value, 2**bit).otherwise(0)
+        rows = rows.withColumn("_band", below + stride)
+    band = 2 * below + F.get(edges, below).eqNullSafe(value).cast("int")
+    return rows.withColumn("_band", F.when(value.isNull(), 2 * len(cuts) + 1).otherwise(band))
 
 
 def _rows_ahead(banded: DataFrame, within: Sequence[str]) -> DataFrame:

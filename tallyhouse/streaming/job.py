@@ -18,7 +18,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
 
-# Late rows always count, so no watermark can expire state. RocksDB keeps it off the heap.
+# State grows with the number of countries, so it is kept off the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import among_days
+from tallyhouse.ingest.lines import inspect_lines, judge_files
 from tallyhouse.ingest.loads import final_loads, tally_loads
 from tallyhouse.schema import LOAD_ROWS, RAW_SNAPSHOTS
 from tallyhouse.session import in_parallel
@@ -36,8 +37,8 @@ class LandingFiles(StreamJob):
         self.ledger = table("ledger", "data_lines bigint, invalid_lines bigint, status string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(landing.inspect_lines(landing.mark_headers(batch)), "lines") as lines:
-            verdicts = self.ledger.append(landing.judge_files(lines, _FILE_KEY), batch_id)
+        with materialized(inspect_lines(landing.mark_headers(batch)), "lines") as lines:
+            verdicts = self.ledger.append(judge_files(lines, _FILE_KEY), batch_id)
 
             def lines_of(status: str) -> DataFrame:
                 chosen = verdicts.where(F.col("status") == status)

@@ -1,5 +1,7 @@
 """Jobs on the stream of the source's answers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import BatchLog, KeyedTable, StreamJob
 
+_WINDOW = timedelta(minutes=10)
+_SLIDE = timedelta(minutes=5)
+
 
 def _newest_good(inspected: DataFrame) -> DataFrame:
     key = ["snapshot_date", "requested_country"]
@@ -52,35 +57,51 @@ class PayloadIngest(StreamJob):
         return self.answers.read()
 
 
+def _in_windows(outcomes: DataFrame) -> DataFrame:
+    sliding = F.window("fetched_at", f"{_WINDOW.seconds} seconds", f"{_SLIDE.seconds} seconds")
+    return outcomes.withColumn("window_start", sliding["start"])
+
+
+def _health(windowed: DataFrame) -> DataFrame:
+    counts = windowed.groupBy("window_start").agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.col("http_status") >= 400).alias("http_errors"),
+        F.count_if(F.isnull("http_status")).alias("timeouts"),
+    )
+    failures = F.col("http_errors") + F.col("timeouts")
+    return counts.withColumn("failure_rate", safe_ratio(failures, "responses"))
+
+
 class FetchHealth(StreamJob):
-    """Keeps the source's error and timeout rates over ten-minute windows, five minutes apart."""
+    """Keeps the source's error and timeout rates over ten-minute windows, five minutes apart.
+
+    A copy may come at any time, so no watermark could expire the state that recognises it. The
+    outcomes go to a log instead, from which the windows that a batch touches are counted again.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        schema = self.prepare(empty_table(spark, API_RESPONSES)).schema
+        shape = self.prepare(empty_table(spark, API_RESPONSES))
+        self.outcomes = BatchLog(spark, f"{root}/outcomes", shape.schema)
+        schema = _health(_in_windows(shape)).schema
         self.windows = KeyedTable(Warehouse(spark, root), "fetch_health", ["window_start"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        answers = stream.select(*RESPONSE_KEY, "fetched_at", "http_status")
-        counts = (
-            answers.dropDuplicates(list(RESPONSE_KEY))
-            .groupBy(F.window("fetched_at", "10 minutes", "5 minutes"))
-            .agg(
-                F.count("*").alias("responses"),
-                F.count_if(F.col("http_status") >= 400).alias("http_errors"),
-                F.count_if(F.isnull("http_status")).alias("timeouts"),
-            )
-        )
-        return counts.select(
-            F.col("window.start").alias("window_start"),
-            "responses",
-            "http_errors",
-            "timeouts",
-            safe_ratio(F.col("http_errors") + F.col("timeouts"), "responses").alias("failure_rate"),
-        )
+        return stream.select(*RESPONSE_KEY, "fetched_at", "http_status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch)
+        arrived = self.outcomes.append(batch, batch_id)
+        second = F.unix_seconds("fetched_at")
+        first, last = arrived.agg(F.min(second), F.max(second)).first()
+        if first is None:
+            return
+        in_reach = F.col("fetched_at").between(
+            F.timestamp_seconds(F.lit(first - _WINDOW.seconds)),
+            F.timestamp_seconds(F.lit(last + _WINDOW.seconds)),
+        )
+        nearby = _in_windows(self.outcomes.read().where(in_reach).distinct())
+        touched = _in_windows(arrived).select("window_start").distinct()
+        self.windows.upsert(_health(nearby).join(touched, "window_start", "left_semi"))
 
     def result(self) -> DataFrame:
         return self.windows.read()
