@@ -6,15 +6,16 @@ are estimates, but they only decide the balance, never the result.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_literal
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_BAND = 50
-_MAX_BROADCAST_BANDS = 1_000_000
 
 
 def rank_descending(
@@ -26,36 +27,25 @@ def rank_descending(
     in each group of the non-null columns ``within``. ``rows`` is read several times, so store it
     first if it is costly.
     """
-    total, groups = rows.agg(
-        F.count("*"), F.approx_count_distinct(F.xxhash64(F.lit(0), *within))
-    ).first()
-    quantiles = _quantiles(rows, total, list(ranks.values()))
+    cuts = _quantiles(rows, list(ranks.values()))
+    # The rows of an odd band are all tied, so they need not meet in one task.
+    salt = F.expr("if(_band % 2 = 1, spark_partition_id(), 0)")
 
     ranked = rows
     for name, value in ranks.items():
-        cuts = quantiles[value]
-        ahead = _rows_ahead(_with_band(rows, value, cuts), within)
-        if groups * 2 * (len(cuts) + 1) <= _MAX_BROADCAST_BANDS:
-            ahead = F.broadcast(ahead)
-
-        # The rows of an odd band are all tied, so they need not meet in one task.
-        salt = F.when(F.col("_band") % 2 == 1, F.spark_partition_id())
         in_band = Window.partitionBy(*within, "_band", "_salt").orderBy(F.desc(value))
-        ranked = (
-            _with_band(ranked, value, cuts)
-            .withColumn("_salt", salt)
-            .withColumn(name, F.rank().over(in_band))
-            .join(ahead, [*within, "_band"])
-            .select(*ranked.columns, (F.col("_ahead") + F.col(name)).alias(name))
-        )
+        banded = _with_band(ranked, value, cuts[value]).withColumn("_salt", salt)
+        sizes = _with_band(rows, value, cuts[value]).groupBy(*within, "_band").count()
+        placed = _with_rows_ahead(banded.withColumn(name, F.rank().over(in_band)), sizes, within)
+        ranked = placed.select(*ranked.columns, (F.col("_ahead") + F.col(name)).alias(name))
     return ranked
 
 
-def _quantiles(rows: DataFrame, total: int, values: Sequence[str]) -> dict[str, list]:
+def _quantiles(rows: DataFrame, values: Sequence[str]) -> dict[str, list]:
     """For each column, the distinct values that cut a bounded sample into one band per task."""
     bands = max(shuffle_partitions(rows.sparkSession), 2)
     shares = array_literal((band / bands for band in range(1, bands)), "double")
-    sample = rows.sample(min(_SAMPLED_ROWS_PER_BAND * bands / max(total, 1), 1.0), seed=0)
+    sample = rows.sample(min(_SAMPLED_ROWS_PER_BAND * bands / max(rows.count(), 1), 1.0), seed=0)
     found = sample.agg(*(F.percentile_approx(name, shares, 10 * bands) for name in values)).first()
     return {name: sorted(set(cuts or ())) for name, cuts in zip(values, found, strict=True)}
 
@@ -65,19 +55,29 @@ def _with_band(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
 
     A value frequent enough to crowd a task is a quantile, and so gets an odd band of its own.
     """
-    value, below = F.col(name), F.col("_band")
-    edges = array_literal(cuts, rows.schema[name].dataType.simpleString())
+    value_type = rows.schema[name].dataType.simpleString()
+    rows = rows.withColumns({"_cuts": array_literal(cuts, value_type), "_below": F.lit(0)})
     # A binary search for the number of cuts below the value, unrolled so that Spark compiles it.
-    rows = rows.withColumn("_band", F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = F.when(F.get(edges, below + (2**bit - 1)) < value, 2**bit).otherwise(0)
-        rows = rows.withColumn("_band", below + stride)
-    band = 2 * below + F.get(edges, below).eqNullSafe(value).cast("int")
-    return rows.withColumn("_band", F.when(value.isNull(), 2 * len(cuts) + 1).otherwise(band))
-
+    for stride in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        step = f"if(get(_cuts, _below + {stride - 1}) < `{name}`, {stride}, 0)"
+        rows = rows.withColumn("_below", F.expr(f"_below + {step}"))
+    on_a_cut = f"int(get(_cuts, _below) <=> `{name}`)"
+    band = F.expr(f"if(`{name}` IS NULL, {2 * len(cuts) + 1}, 2 * _below + {on_a_cut})")
+    return rows.withColumn("_band", band).drop("_cuts", "_below")
+
+
+def _with_rows_ahead(banded: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Add ``_ahead``: how many rows of the group lie in higher bands."""
+    if not within:
+        # There are at most two bands per shuffle partition.
+        counts = dict(sizes.collect())
+        per_band = [counts.get(band, 0) for band in range(max(counts, default=0) + 1)]
+        total = sum(per_band)
+        offsets = array_literal((total - reached for reached in accumulate(per_band)), "bigint")
+        return banded.withColumn("_ahead", offsets[F.col("_band")])
 
-def _rows_ahead(banded: DataFrame, within: Sequence[str]) -> DataFrame:
-    """For each band, the rows in higher ones. The window sees one row per band."""
     from_the_top = Window.partitionBy(*within).orderBy(F.desc("_band"))
     ahead = F.sum("count").over(from_the_top) - F.col("count")
-    return banded.groupBy(*within, "_band").count().select(*within, "_band", ahead.alias("_ahead"))
+    # Stored so that Spark knows its size and can spare the rows another shuffle.
+    offsets = materialize(sizes.select(*within, "_band", ahead.alias("_ahead")), "band-offsets")
+    return banded.join(offsets, [*within, "_band"])

@@ -1,22 +1,11 @@
-"""What the streaming jobs share: a checkpointed query, and sinks that can repeat a batch.
-
-Spark hands a batch over again if a query stopped before recording it as done. Every sink here
-ends in the same state either way, so a restart neither loses nor doubles rows.
-"""
+"""What the streaming jobs share: a checkpointed query that can be stopped and resumed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.session import session_defaults
-from tallyhouse.sources import files
-from tallyhouse.sources.tables import empty_table
-from tallyhouse.sources.warehouse import Warehouse
 
 # State grows with the number of countries, so it is kept off the heap.
 _STATE_ON_DISK = {
@@ -40,7 +29,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch of the prepared stream."""
+        """Update the stored tables with one batch of the prepared stream. Must be repeatable."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -64,55 +53,3 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only Parquet table with one folder per batch; a repeated batch replaces its own."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def has(self, batch_id: int) -> bool:
-        """Whether an earlier try at this batch got as far as writing here."""
-        return files.exists(self.spark, self._folder(batch_id))
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows and return the stored copy, which is cheap to read repeatedly."""
-        rows.to(self.schema).write.mode("overwrite").parquet(self._folder(batch_id))
-        return self._read(self._folder(batch_id))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        files.make_folder(self.spark, self.path)
-        return self._read(self.path)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A published table that takes upserts, each as a new version."""
-
-    warehouse: Warehouse
-    name: str
-    key: Sequence[str]
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        stored = self.warehouse.find(self.name)
-        return empty_table(self.warehouse.spark, self.schema) if stored is None else stored
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same key. They are evaluated once."""
-        both = self.read().selectExpr("*", "false AS _new").unionByName(
-            rows.selectExpr("*", "true AS _new")
-        )
-        merged = latest_per_key(both, self.key, ["_new"]).drop("_new")
-        self.warehouse.publish_table(self.name, merged)

@@ -13,7 +13,8 @@ from tallyhouse.sources import landing
 from tallyhouse.sources.day_table import DayTable, days_of
 from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.tables import empty_table
-from tallyhouse.streaming.job import BatchLog, StreamJob
+from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.sinks import BatchLog
 
 _FILE_KEY = ["file_id", "landing_date"]
 

@@ -14,7 +14,8 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources.day_table import DayTable, days_of
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.job import BatchLog, KeyedTable, StreamJob
+from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.sinks import BatchLog, KeyedTable
 
 _WINDOW = timedelta(minutes=10)
 _SLIDE = timedelta(minutes=5)
