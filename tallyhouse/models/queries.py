@@ -7,7 +7,7 @@ from tallyhouse.models.on_demand import build_model, preview
 from tallyhouse.operators.ordering import nulls_last, number_rows
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_history
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, publish_view
 
 
 def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +17,13 @@ def _model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.publish_table(name, _model(spark, data_dir, name))
-    return warehouse.view(name)
+    return warehouse.table(name)
 
 
 def staged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed history, published as the view ``staged_snapshots`` and read through it."""
-    _model(spark, data_dir, "staged_snapshots").createOrReplaceTempView("staged_snapshots")
-    return plain_numbers(spark.table("staged_snapshots"))
+    """The typed history, which is also published as the view ``staged_snapshots``."""
+    staged = _model(spark, data_dir, "staged_snapshots")
+    return plain_numbers(publish_view("staged_snapshots", staged))
 
 
 def country_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.models.staging import stage_snapshots
 from tallyhouse.schema import RAW_SNAPSHOTS
 from tallyhouse.sources.day_table import DayTable
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, publish_view
 
 TARGETS = ("dev", "prod")
 
@@ -63,6 +63,6 @@ class Site:
 
     def attach(self) -> None:
         """Make the history, staging and every published table available to this session's SQL."""
-        history = self.warehouse.publish_view("raw_snapshots", self.history.read())
-        self.warehouse.publish_view("staged_snapshots", stage_snapshots(history))
+        history = publish_view("raw_snapshots", self.history.read())
+        publish_view("staged_snapshots", stage_snapshots(history))
         self.warehouse.attach()

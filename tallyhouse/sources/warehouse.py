@@ -12,6 +12,12 @@ from tallyhouse.sources import files
 _MARKER = "_PUBLISHED"
 
 
+def publish_view(name: str, rows: DataFrame) -> DataFrame:
+    """Give ``rows`` a name for this session's SQL without storing them, and return them."""
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Named tables under one root folder, each with a single writer.
@@ -20,28 +26,19 @@ class Warehouse:
     holding its schema has been added. Readers take the highest marked version. Older versions
     stay in place for queries that are still reading them.
 
-    Published names are also session views, for use from SQL.
+    Each name is also a session view for SQL, showing whichever warehouse published it last.
     """
 
     spark: SparkSession
     root: str
 
-    def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` a name in this session without storing them."""
-        rows.createOrReplaceTempView(name)
-        return self.view(name)
-
-    def view(self, name: str) -> DataFrame:
-        """What a SQL reader in this session sees under a published name."""
-        return self.spark.table(name)
-
     def publish_table(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Store ``rows``, divided by ``day_column`` if given, then switch readers over to them."""
         folder = self._folder(name, max(self._versions(name), default=0) + 1)
         arranged = rows.hint("rebalance", day_column) if day_column else rows
         arranged.write.parquet(folder, partitionBy=day_column)
         files.write_marker(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
-        return self.publish_view(name, self._read(folder, rows.schema))
+        return publish_view(name, self._read(folder, rows.schema))
 
     def find(self, name: str) -> DataFrame | None:
         """The newest complete version of a table, or None if it was never published."""
@@ -64,7 +61,7 @@ class Warehouse:
         for name in files.children(self.spark, self.root):
             rows = self.find(name)
             if rows is not None:
-                self.publish_view(name, rows)
+                publish_view(name, rows)
 
     def _versions(self, name: str) -> list[int]:
         entries = files.children(self.spark, f"{self.root}/{name}")

@@ -1,8 +1,16 @@
-"""Every query against its plain SQL statement, and on tables without any rows."""
+"""Every query against its plain SQL statement, and on tables without any rows.
+
+On tables this small a query mostly waits for the planner, so several run side by side. That also
+shows that queries in one session do not disturb each other.
+"""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import named_queries
+from tallyhouse.session import MAX_GROUP_ROWS
 from tallyhouse.statements import has_statement, statement
 from tests.support import assert_matches_sql
 
@@ -13,18 +21,49 @@ STATED = [name for name in QUERIES if has_statement(name)]
 FIXED_SIZES = {"quality_report": 9, "refresh_warehouse": 8, "measure_profile": 15}
 
 
-@pytest.mark.usefixtures("tiny_groups")
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``run`` for the query of every selected test that uses the requesting fixture."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def comparison(spark, data_dir: str) -> Callable[[str], None]:
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    return compare
+
+
+@pytest.fixture(scope="module")
+def compared_on_odd_rows(request, spark, odd_dir):
+    splitting_hot_keys = spark.newSession()
+    splitting_hot_keys.conf.set(MAX_GROUP_ROWS, "80")
+    yield from side_by_side(request, comparison(splitting_hot_keys, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def compared_on_samples(request, spark, data_root):
+    yield from side_by_side(request, comparison(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_dir):
+    yield from side_by_side(request, lambda name: QUERIES[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), statement(name), odd_dir)
+def test_matches_its_statement_on_odd_rows(compared_on_odd_rows, name):
+    compared_on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_statement_on_the_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.001"
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_matches_its_statement_on_the_sample_tables(compared_on_samples, name):
+    compared_on_samples[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_SIZES.get(name, 0)
+def test_runs_on_empty_tables(rows_from_nothing, name):
+    assert len(rows_from_nothing[name].result()) == FIXED_SIZES.get(name, 0)
