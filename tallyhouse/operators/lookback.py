@@ -6,26 +6,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.session import max_group_rows, shuffle_partitions
+from tallyhouse.session import min_hot_key_rows, shuffle_partitions
 
-# Blocks well below the group limit hash evenly over the tasks.
-_BLOCKS_PER_GROUP = 16
+# Many small blocks hash evenly over the tasks.
+_MIN_BLOCKS_PER_KEY = 16
 # Enough to judge a key's size to about a tenth. A wrong guess costs time but changes no result.
-_SAMPLED_ROWS_AT_LIMIT = 100
+_SAMPLED_ROWS_PER_KEY = 100
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that, judging by a sample, have too many rows for one task.
+    """The values of ``key`` that, judging by a sample, hold more than one task's share of rows.
 
-    At most one per shuffle partition is returned. Any further key holds less than an even share
-    of the rows, so splitting it would gain nothing.
+    So there are fewer of them than shuffle partitions.
     """
     spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    fraction = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
+    fraction = min(_SAMPLED_ROWS_PER_KEY / min_hot_key_rows(spark), 1.0)
     sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = sizes.where(F.col("count") > fraction * limit).orderBy(F.desc("count"))
-    return [row[key] for row in hot.take(shuffle_partitions(spark))]
+    even_share = sizes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
+    threshold = F.greatest(even_share, F.lit(fraction * min_hot_key_rows(spark)))
+    return [row[key] for row in sizes.where(F.col("count") > threshold).collect()]
 
 
 def over_series(
@@ -48,7 +47,7 @@ def over_series(
 
     is_named = F.col(key).isin([value for value in hot if value is not None])
     is_hot = is_named | F.isnull(key) if None in hot else is_named & F.isnotnull(key)
-    block_rows = max(max_group_rows(rows.sparkSession) // _BLOCKS_PER_GROUP, lookback, 1)
+    block_rows = max(min_hot_key_rows(rows.sparkSession) // _MIN_BLOCKS_PER_KEY, lookback, 1)
     own_block = F.expr(f"_position DIV {block_rows}")
     last_borrower = F.expr(f"(_position + {lookback}) DIV {block_rows}")
 

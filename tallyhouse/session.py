@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_GROUP_ROWS = "spark.tallyhouse.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 250_000
+MIN_HOT_KEY_ROWS = "spark.tallyhouse.minHotKeyRows"
+_DEFAULT_MIN_HOT_KEY_ROWS = 50_000
 
 _SETTINGS = {
     "spark.sql.ansi.enabled": "true",
@@ -30,9 +30,9 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task may be given before the key is split across tasks."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """How many rows a key needs before splitting it across tasks is worth the extra passes."""
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, str(_DEFAULT_MIN_HOT_KEY_ROWS)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import among_days
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import empty_table
 
@@ -23,10 +22,19 @@ class DayTable:
     day_column: str = "snapshot_date"
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, of ``days`` only if given. An absent table is created empty."""
+        """The stored rows. An absent table is created empty.
+
+        Given ``days``, the files of other days are not even listed.
+        """
         files.make_folder(self.spark, self.path)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
-        return rows if days is None else rows.where(among_days(self.day_column, days))
+        if days is None:
+            folders = [self.path]
+        else:
+            folders = [self._folder(day) for day in self.days() if day in days]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def days(self) -> list[date]:
         """The sorted days that have a folder, found without reading any data."""
@@ -61,7 +69,10 @@ class DayTable:
     def empty_day(self, day: date) -> None:
         """Replace a day by no rows, which ``replace_days`` has no way to express."""
         nothing = empty_table(self.spark, self.schema).drop(self.day_column)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self.day_column}={day}")
+        nothing.write.mode("overwrite").parquet(self._folder(day))
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{self.day_column}={day}"
 
 
 def days_of(rows: DataFrame, day_column: str = "snapshot_date") -> list[date]:

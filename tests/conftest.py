@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.site import Site
-from tallyhouse.session import MAX_GROUP_ROWS, build_session, session_defaults
+from tallyhouse.session import MIN_HOT_KEY_ROWS, build_session, session_defaults
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -44,8 +44,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_groups(spark: SparkSession) -> Iterator[None]:
-    """Make any key with more than a few dozen rows count as hot."""
-    with session_defaults(spark, {MAX_GROUP_ROWS: "80"}):
+    """Let a key count as hot from a few dozen rows."""
+    with session_defaults(spark, {MIN_HOT_KEY_ROWS: "80"}):
         yield
 
 

@@ -47,7 +47,7 @@ def test_splitting_hot_series_changes_no_result(skewed, lookback):
 
 
 @pytest.mark.usefixtures("tiny_groups")
-def test_no_window_holds_more_than_the_group_limit_even_for_exact_copies(skewed):
+def test_no_window_holds_a_whole_hot_key_even_of_exact_copies(skewed):
     def group_size(rows, series):
         whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumn("size", F.count("*").over(whole))

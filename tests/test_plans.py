@@ -55,4 +55,5 @@ def test_bodies_are_parsed_once_and_without_python(spark, odd_dir, name):
 
 def test_reading_a_day_prunes_the_others(spark, site):
     site.history.replace_days(history_of(spark, snapshot(0, "A"), snapshot(1, "A")))
-    assert re.search(rf"PartitionFilters: \[.*{day(0)}", plan_of(site.history.read([day(0)])))
+    (only_file,) = site.history.read([day(0), day(5)]).inputFiles()
+    assert f"snapshot_date={day(0)}" in only_file

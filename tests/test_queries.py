@@ -10,7 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tallyhouse.catalog import named_queries
-from tallyhouse.session import MAX_GROUP_ROWS
+from tallyhouse.session import MIN_HOT_KEY_ROWS
 from tallyhouse.statements import has_statement, statement
 from tests.support import assert_matches_sql
 
@@ -40,7 +40,7 @@ def comparison(spark, data_dir: str) -> Callable[[str], None]:
 @pytest.fixture(scope="module")
 def compared_on_odd_rows(request, spark, odd_dir):
     splitting_hot_keys = spark.newSession()
-    splitting_hot_keys.conf.set(MAX_GROUP_ROWS, "80")
+    splitting_hot_keys.conf.set(MIN_HOT_KEY_ROWS, "80")
     yield from side_by_side(request, comparison(splitting_hot_keys, odd_dir))
 
 
