@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import plain_numbers
-from tallyhouse.ingest import attempts, loads, payloads
-from tallyhouse.ingest.lines import inspect_lines
+from tallyhouse.ingest import attempts, backfill, lines, loads, payloads
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import read_history, read_loads, read_responses, read_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -14,6 +13,11 @@ def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.inspect_responses(read_responses(spark, data_dir))
 
 
+def _inspected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    recorded = read_table(spark, data_dir, "landing_lines", spread=True)
+    return lines.inspect_lines(recorded.selectExpr("*", "line_no = 1 AS is_header"))
+
+
 def _quarantine(name: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     return Warehouse(spark, scratch_folder(spark, "quarantine")).publish_table(name, rows)
@@ -36,6 +40,12 @@ def extract_attempt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.attempt_report(_inspected(spark, data_dir), watchlist)
 
 
+def extract_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed names whose answers make extracts fail, and how often."""
+    watchlist = read_table(spark, data_dir, "watchlist")
+    return attempts.extract_blockers(_inspected(spark, data_dir), watchlist)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the source sent on each day."""
     return payloads.schema_drift(read_responses(spark, data_dir))
@@ -48,8 +58,7 @@ def redirected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing line that a load would reject. The texts go to ``quarantined_lines``."""
-    lines = read_table(spark, data_dir, "landing_lines", spread=True).where("line_no != 1")
-    invalid = inspect_lines(lines).where("fault IS NOT NULL")
+    invalid = _inspected_lines(spark, data_dir).where("NOT is_header AND fault IS NOT NULL")
     report = invalid.select("file_id", "line_no", "landing_date", "fault", "field_no", "line_text")
     return _quarantine("quarantined_lines", report).drop("line_text")
 
@@ -67,3 +76,15 @@ def reload_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_total_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a day's total cases were revised from one load to the next."""
     return loads.day_vintages(read_history(spark, data_dir), *read_loads(spark, data_dir))
+
+
+def backfill_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days missing from the history, and the waiting source that could best fill each."""
+    extracts = extract_attempt_report(spark, data_dir).where("taken")
+    files = lines.judge_files(_inspected_lines(spark, data_dir), ["landing_date"])
+    offers = {
+        "extract": extracts.select("snapshot_date", "good"),
+        "landing": files.where("status = 'loaded'").select("landing_date", "data_lines"),
+        "load": loads.final_rows(*read_loads(spark, data_dir)).groupBy("snapshot_date").count(),
+    }
+    return backfill.backfill_options(read_history(spark, data_dir), offers)

@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             progress, F.count_if("moved").alias("moves")
         )
         links = materialize(stepped.drop("moved"), "links")
+        # Without any link, Spark may optimise the observation away and never report it.
         if links.isEmpty() or not progress.get["moves"]:
             return links
 

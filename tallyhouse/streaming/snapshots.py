@@ -83,6 +83,26 @@ def _with_trend(snapshots: DataFrame) -> DataFrame:
     return with_moving_averages(changed, averages, by_country(), TREND_SNAPSHOTS)
 
 
+def _with_enough_past(recent: DataFrame) -> DataFrame:
+    """The countries whose ``recent`` figures reach far enough back from their ``first_arrived``."""
+    return (
+        recent.where("snapshot_date < first_arrived")
+        .groupBy("country_id")
+        .agg(F.count_distinct("snapshot_date").alias("snapshots"))
+        .where(F.col("snapshots") >= TREND_SNAPSHOTS)
+    )
+
+
+def _affected_rows(figures: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of the trend of ``figures`` that depend on any of ``arrived``."""
+    flagged = figures.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
+    in_reach = F.max("is_new").over(by_country().rowsBetween(-TREND_SNAPSHOTS, 0))
+    trend = _with_trend(merge_maxima(flagged)).withColumn("is_affected", in_reach)
+    return trend.where("is_affected").drop("is_new", "is_affected")
+
+
 class CountryTrend(StreamJob):
     """Keeps changes and moving averages, correcting later rows when an earlier one comes late.
 
@@ -121,25 +141,13 @@ class CountryTrend(StreamJob):
         return self.trend.read()
 
     def _upsert(self, arrived: DataFrame, recent_from: date) -> None:
-        day, figures = F.col("snapshot_date"), self.figures.read()
-        countries = arrived.groupBy("country_id").agg(F.min(day).alias("first_arrived"))
-        recent = figures.where(day >= recent_from).join(countries, "country_id")
-        punctual = (
-            recent.where(day < F.col("first_arrived"))
-            .groupBy("country_id")
-            .agg(F.count_distinct(day).alias("snapshots"))
-            .where(F.col("snapshots") >= TREND_SNAPSHOTS)
-        )
+        figures, is_recent = self.figures.read(), F.col("snapshot_date") >= recent_from
+        countries = arrived.groupBy("country_id").agg(F.min("snapshot_date").alias("first_arrived"))
+        recent = figures.where(is_recent).join(countries, "country_id")
+        lacking = countries.join(_with_enough_past(recent), "country_id", "left_anti")
         # Stored so that Spark sees how few these are, and filters the log without shuffling it.
-        with materialized(countries.join(punctual, "country_id", "left_anti"), "others") as others:
-            older = figures.where(day < recent_from).join(others, "country_id", "left_semi")
-            known = recent.select(figures.columns).unionByName(older)
-            series = merge_maxima(
-                known.withColumn("is_new", F.lit(False)).unionByName(
-                    arrived.withColumn("is_new", F.lit(True))
-                )
-            )
-            in_reach = F.max("is_new").over(by_country().rowsBetween(-TREND_SNAPSHOTS, 0))
-            affected = _with_trend(series).withColumn("is_affected", in_reach).where("is_affected")
-            with materialized(affected.to(self.trend.schema), "trend-upserts") as upserts:
+        with materialized(lacking, "lacking-past") as stored:
+            older = figures.where(~is_recent).join(stored, "country_id", "left_semi")
+            affected = _affected_rows(recent.select(older.columns).unionByName(older), arrived)
+            with materialized(affected, "trend-upserts") as upserts:
                 self.trend.upsert(upserts, SNAPSHOT_KEY)
