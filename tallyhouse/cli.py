@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries
 from tallyhouse.functions.dates import today
@@ -32,12 +32,21 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _site(args: argparse.Namespace) -> Site:
-    return Site.for_target(build_session(), args.root, args.target)
+    return Site.for_target(_session(args), args.root, args.target)
 
 
 def _watchlist(args: argparse.Namespace) -> DataFrame:
-    names = build_session().read.schema("country string").text(args.watchlist)
+    names = _session(args).read.schema("country string").text(args.watchlist)
     return names.where("country != ''").distinct()
 
 
@@ -96,7 +105,7 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables, or on a site."""
-    result = named_queries()[args.name](build_session(), args.folder)
+    result = named_queries()[args.name](_session(args), args.folder)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -117,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> Callable:

@@ -16,8 +16,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming batch or a daily run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
