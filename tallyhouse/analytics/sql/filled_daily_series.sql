@@ -8,8 +8,8 @@ WITH known AS (FROM (${snapshots}) WHERE cases IS NOT NULL), days AS (
 SELECT d.*, calendar_date = b.snapshot_date AS observed, b.cases AS cases_carried,
        coalesce(
            ${ratio(
-               b.cases * (a.snapshot_date - calendar_date)
-                   + a.cases * (calendar_date - b.snapshot_date),
+               b.cases::HUGEINT * (a.snapshot_date - calendar_date)
+                   + a.cases::HUGEINT * (calendar_date - b.snapshot_date),
                a.snapshot_date - b.snapshot_date, 2)},
            b.cases) AS cases_interpolated
 FROM days d

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import safe_ratio
+from tallyhouse.functions.numbers import exact
 from tallyhouse.functions.series import closest_rising
 from tallyhouse.models.snapshots import SNAPSHOT_KEY, by_country
 from tallyhouse.operators.series import collect_series, explode_series
@@ -57,7 +57,8 @@ def filled_cases(snapshots: DataFrame) -> DataFrame:
         }
     )
     step, span = F.col("step"), F.col("span")
-    on_the_line = safe_ratio(F.col("cases") * span + F.col("rise") * step, span, places=2)
+    climbed = F.when(step > 0, exact("rise") * step / span).otherwise(0)
+    on_the_line = F.round(exact("cases") + climbed, 2)
     return spans.withColumn("step", F.explode(F.sequence(F.lit(0), span - 1))).select(
         "country_id",
         F.date_add(day, step).alias("calendar_date"),

@@ -36,8 +36,8 @@ def forecast_week(snapshots: DataFrame, origin: date, model_path: str) -> DataFr
     Every country whose ``last_week_cases`` are known gets a forecast. The model learns from all
     earlier weeks and is saved to the new folder ``model_path``.
     """
-    days_to_origin = F.datediff(F.lit(origin), "snapshot_date")
-    week_ends = snapshots.where((F.col("snapshot_date") <= origin) & (days_to_origin % 7 == 0))
+    day = F.col("snapshot_date")
+    week_ends = snapshots.where((day <= origin) & (F.weekday(day) == origin.weekday()))
 
     # Next week, last week and the three before.
     gains = F.array(*(_weekly_cases(weeks_ago) for weeks_ago in range(-1, 4)))
@@ -66,7 +66,7 @@ def forecast_week(snapshots: DataFrame, origin: date, model_path: str) -> DataFr
     model = train(estimator, past, len(features), [-0.1, 0.1], model_path)
 
     predicted = F.expm1(F.log1p("last_week_cases") + F.col("prediction"))
-    return model.transform(with_vector(weeks.where(days_to_origin == 0))).select(
+    return model.transform(with_vector(weeks.where(day == origin))).select(
         "country_id", "last_week_cases", F.greatest(predicted, F.lit(0.0)).alias("predicted_cases")
     )
 

@@ -85,5 +85,6 @@ def _fit_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float
     features = laid_out.sortWithinPartitions("country_id").select(
         F.array(*_PROFILE).alias("features")
     )
-    model = KMeans(k=clusters, seed=seed, tol=1e-3).fit(with_vector(features))
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, tol=1e-3, solver="row").fit(with_vector(features))
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -16,7 +16,9 @@ def compact(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     Rows that differ in anything all stay; their countries count as ``conflicting_countries``.
     The result is a new table, so the old history stays readable throughout.
     """
-    compacted = warehouse.publish_table("compacted_history", history.distinct(), "snapshot_date")
+    # As one struct, the wide decimals are compared as bytes instead of being decoded one by one.
+    distinct = history.select(F.struct("*").alias("row")).distinct().select("row.*")
+    compacted = warehouse.publish_table("compacted_history", distinct, "snapshot_date")
     before = history.groupBy("snapshot_date").agg(F.count("*").alias("rows_before"))
     after = (
         compacted.groupBy(F.col("snapshot_date").alias("day"), "country")

@@ -7,7 +7,7 @@ from tallyhouse.functions.names import normal_name
 from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.quality.checks import null_rows
-from tallyhouse.schema import RAW_COLUMNS
+from tallyhouse.schema import MEASURES, RAW_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def null_key_rows(history: DataFrame) -> DataFrame:
 def repeated_keys(history: DataFrame) -> DataFrame:
     """The day and country pairs stored more than once. One of ``versions`` means mere copies."""
     return (
-        history.groupBy(*RAW_COLUMNS)
+        history.groupBy("snapshot_date", "country", F.struct(*MEASURES))
         .count()
         .groupBy("snapshot_date", "country")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))

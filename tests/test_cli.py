@@ -36,6 +36,14 @@ def test_the_exit_status_says_whether_the_marts_were_held_back(tmp_path):
     assert main(["refresh", *root, "--quarantine"]) == 0
 
 
+def test_rejected_loads_are_shown_while_the_others_are_applied(odd_dir, tmp_path, capsys):
+    assert main(["apply-loads", "--root", str(tmp_path), odd_dir]) == 1
+
+    report = capsys.readouterr().out
+    assert (report.count("wrong_day"), report.count("empty")) == (2, 1)
+    assert (tmp_path / "dev" / "raw_snapshots.parquet" / f"snapshot_date={day(30)}").is_dir()
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "\ndaily_fact: Every stored row" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.timelines import repaired_cases
 from tallyhouse.learning import change_points, forecast, peers, queries, recoveries, updates
 from tallyhouse.models.snapshots import merge_snapshots, newest_date, read_snapshots
+from tallyhouse.schema import RATES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.statements import statement
 from tests.support import day, history_of, rows_of, run_sql, snapshot
@@ -110,6 +111,15 @@ def test_clusters_beat_quintiles_and_do_not_depend_on_the_layout(snapshots, site
     assert rows_of(again) == rows_of(clusters)
 
 
+def test_fewer_distinct_profiles_than_clusters_each_get_their_own(spark, site):
+    rates = {"A": 0, "B": 0, "C": 50, "Negative": -1, "Unknown": None}
+    rows = (snapshot(0, name, **dict.fromkeys(RATES, rate)) for name, rate in rates.items())
+
+    clusters = peers.profile_clusters(merge_snapshots(history_of(spark, *rows)), site.warehouse)
+
+    assert rows_of(clusters, "country_id", "cluster_id") == [("A", 0), ("B", 0), ("C", 1)]
+
+
 def test_the_forecast_beats_repeating_last_week_without_seeing_the_future(snapshots, tmp_path):
     origin = newest_date(snapshots) - forecast.WEEK
 
