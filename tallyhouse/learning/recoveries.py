@@ -18,6 +18,7 @@ from tallyhouse.sources.scratch import materialize
 _AGES_IN_DAYS = (7, 14, 21, 28)
 # One reporting country in this many is kept out of training, to measure the error on.
 _HOLD_OUT_ONE_IN = 5
+# One share per age, the critical share, and a mark for having no past.
 _FEATURES = len(_AGES_IN_DAYS) + 2
 
 

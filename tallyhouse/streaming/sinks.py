@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources import files
+from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -61,8 +60,8 @@ class KeyedTable:
         return empty_table(self.warehouse.spark, self.schema) if stored is None else stored
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same key. They are evaluated once."""
-        stored = self.read().withColumn("_new", F.lit(False))
-        both = stored.unionByName(rows.withColumn("_new", F.lit(True)))
-        merged = latest_per_key(both, self.key, ["_new"]).drop("_new")
-        self.warehouse.publish_table(self.name, merged)
+        """Insert ``rows``, replacing stored rows with the same non-null key."""
+        # Stored first, so that they are computed once and a few spare the table a shuffle.
+        with materialized(rows, "upserts") as new:
+            kept = self.read().join(new, list(self.key), "left_anti")
+            self.warehouse.publish_table(self.name, kept.unionByName(new).select(self.schema.names))
