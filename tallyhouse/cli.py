@@ -50,6 +50,10 @@ def _watchlist(args: argparse.Namespace) -> DataFrame:
     return names.where("country != ''").distinct()
 
 
+def _responses(args: argparse.Namespace) -> DataFrame:
+    return api.recorded_answers(_session(args), args.responses or _site(args).responses)
+
+
 def _show_report(report: DataFrame, trouble: str) -> int:
     report.show(1_000, truncate=False)
     return int(not report.where(trouble).isEmpty())
@@ -63,13 +67,18 @@ def _fetch(args: argparse.Namespace) -> None:
 
 def _daily_run(args: argparse.Namespace) -> int:
     """Land and load the recorded answers, then rebuild, check and publish the warehouse."""
-    site, days = _site(args), args.day or [today()]
-    responses = api.recorded_answers(site.spark, args.responses or site.responses)
-    run = daily.DailyRun(site, responses, _watchlist(args), days, args.run_id or daily.new_run_id())
+    days, run_id = args.day or [today()], args.run_id or daily.new_run_id()
+    run = daily.DailyRun(_site(args), _responses(args), _watchlist(args), days, run_id)
     run.run()
     return int(set(run.landed_days()) != set(days))
 
 
+def _ingest(args: argparse.Namespace) -> int:
+    """Land and load one day's recorded answers, without rebuilding the warehouse."""
+    report = load.ingest_day(_site(args), _responses(args), _watchlist(args), args.day)
+    return _show_report(report, "status != 'loaded'")
+
+
 def _load_files(args: argparse.Namespace) -> int:
     """Load CSV files from landing_date=<day> folders, each day all or nothing."""
     return _show_report(load.load_files(_site(args), args.folder), "status != 'loaded'")
@@ -119,10 +128,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    at_site, listing, showing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    at_site, listing, reading, showing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     at_site.add_argument("--root", required=True, help="folder that holds the dev and prod sites")
     at_site.add_argument("--target", type=str.lower, choices=TARGETS, default="dev")
     listing.add_argument("--watchlist", required=True, help="text file with one country per line")
+    reading.add_argument("--responses", help="recorded answers; default: those that fetch stored")
     showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
@@ -138,11 +148,13 @@ def _parser() -> argparse.ArgumentParser:
     argument("--url", required=True, help="address to which each country's name is appended")
     argument("--max-parallel", type=int, default=8, help="how many requests may run at once")
 
-    argument = command("daily-run", _daily_run, at_site, listing)
+    argument = command("daily-run", _daily_run, at_site, listing, reading)
     argument("--day", type=date.fromisoformat, action="append", help="default: today in UTC")
-    argument("--responses", help="recorded answers; default: those that fetch stored")
     argument("--run-id", help="give the id of a stopped run to resume it")
 
+    argument = command("ingest", _ingest, at_site, listing, reading)
+    argument("--day", type=date.fromisoformat, default=today(), help="default: today in UTC")
+
     command("load-files", _load_files, at_site)("folder")
     command("apply-loads", _apply_loads, at_site)("folder")
 

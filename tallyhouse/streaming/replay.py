@@ -1,22 +1,38 @@
 """Feeding a stored table through a streaming job, to backfill it or to rehearse a deployment.
 
-The rows are dealt into a few deliveries regardless of their dates, so most arrive out of order.
-Each delivery is moved into the job's inbox in turn. The job catches up and stops, and so resumes
-from its checkpoint every time, as it would when started on a schedule.
+The rows are dealt into a few deliveries, each of which is moved into the job's inbox in turn. The
+job catches up and stops, and so resumes from its checkpoint every time, as it would when started
+on a schedule.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files, landing
+from tallyhouse.sources.day_table import days_of
 from tallyhouse.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def replay_table(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Stream ``rows`` through a new ``job`` as Parquet files, and return its result."""
-    dealt = rows.withColumn("delivery", _delivery(rows.columns, deliveries))
+def replay_table(
+    job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES, stragglers: float = 0.1
+) -> DataFrame:
+    """Stream all ``rows`` through a new ``job`` as Parquet files, and return its result.
+
+    They arrive in order of ``snapshot_date``, but for a share of ``stragglers`` that may come in
+    any later delivery.
+    """
+    days = days_of(rows)
+    days_per_delivery = max(math.ceil(len(days) / deliveries), 1)
+    on_time = F.lit(0)
+    for first_day in days[days_per_delivery::days_per_delivery]:
+        on_time += (F.col("snapshot_date") >= first_day).cast("int")
+    straggles = F.pmod(F.hash(*rows.columns), 1_000) < 1_000 * stragglers
+    delayed = F.when(straggles, _delivery(rows.columns, deliveries))
+    dealt = rows.withColumn("delivery", F.greatest(F.lit(0), on_time, delayed))
     dealt.write.partitionBy("delivery").parquet(_waiting(job))
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     return _deliver(job, reader.parquet(_inbox(job)))

@@ -17,6 +17,7 @@ def test_a_daily_run_can_be_queried_afterwards(spark, tmp_path, capsys):
     inputs = ["--watchlist", str(watchlist), "--responses", str(tmp_path / "answers")]
 
     assert main(["daily-run", *root, *inputs, "--day", str(day(1)), "--day", str(day(2))]) == 0
+    assert main(["ingest", *root, *inputs, "--day", str(day(3))]) == 1
 
     main(["sql", *root, "SELECT sum(new_cases) AS n FROM global_daily_kpis"])
     assert "|80 |" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """The streaming jobs under crashes and late rows."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -64,7 +65,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(
     known = [read_table(spark, odd_dir, "load_runs")] if job_type is DayReplacement else []
     job = job_type(spark, str(tmp_path), *known)
     applied = crash_after_second_batch(job, monkeypatch)
-    replay = replay_lines if job_type is LandingFiles else replay_table
+    replay = replay_lines if job_type is LandingFiles else partial(replay_table, stragglers=1)
 
     result = replay(job, read_table(spark, odd_dir, table))
 
