@@ -4,11 +4,13 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 never grows, and the number of passes is logarithmic in the size of a component.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_summary
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,16 +22,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = materialize(links, "links")
-    while True:
-        progress = Observation()
-        stepped = _large_star(_small_star(links)).observe(
-            progress, F.count_if("moved").alias("moves")
-        )
-        links = materialize(stepped.drop("moved"), "links")
-        # Without any link, Spark may optimise the observation away and never report it.
-        if links.isEmpty() or not progress.get["moves"]:
-            return links
+    with ExitStack() as last_pass:
+        links = last_pass.enter_context(materialized(links, "links"))
+        # Without any link, Spark may optimise an observation away and never report it.
+        unsettled = not links.isEmpty()
+        while unsettled:
+            progress = Observation()
+            stepped = _large_star(_small_star(links)).observe(
+                progress, F.count_if("moved").alias("moves")
+            )
+            with last_pass.pop_all():
+                links = last_pass.enter_context(materialized(stepped.drop("moved"), "links"))
+            unsettled = progress.get["moves"] > 0
+        return materialize(links, "components")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

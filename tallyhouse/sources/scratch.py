@@ -1,13 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
-Whatever is stored here survives the loss of any executor and lasts as long as the application.
+Whatever is stored here survives the loss of any executor. It lasts until the end of the innermost
+``scratch_scope``, or else as long as the application.
 """
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ from tallyhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,32 +31,47 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage; ``label`` says what it is for."""
+def _new_folder(spark: SparkSession, label: str, owner: ExitStack | None) -> str:
     path = f"{_shared_folder(spark).rstrip('/')}/tallyhouse-{label}-{uuid.uuid4().hex}"
     system, location = files.resolve(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    if owner is not None:
+        owner.callback(system.cancelDeleteOnExit, location)
+        owner.callback(system.delete, location, True)
     return path
 
 
+def _store(rows: DataFrame, label: str, owner: ExitStack | None) -> DataFrame:
+    path = f"{_new_folder(rows.sparkSession, label, owner)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage; ``label`` says what it is for."""
+    return _new_folder(spark, label, _scope.get())
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, cut off from its lineage."""
-    return _store(rows, scratch_folder(rows.sparkSession, label))
+    return _store(rows, label, _scope.get())
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the copy lasts only for the block, as long-running jobs need."""
-    folder = scratch_folder(rows.sparkSession, label)
-    try:
-        yield _store(rows, folder)
-    finally:
-        system, location = files.resolve(rows.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    """Like ``materialize``, but the copy lasts only for the block."""
+    with ExitStack() as owner:
+        yield _store(rows, label, owner)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, when the block or decorated function ends, all scratch space that it took.
+
+    The block is given a variant of ``materialize`` for the result that must outlast it.
+    """
+    outer = _scope.get()
+    with ExitStack() as owner:
+        owner.callback(_scope.reset, _scope.set(owner))
+        yield lambda rows, label: _store(rows, label, outer)
