@@ -10,8 +10,8 @@ import numpy as np
 
 _STEPS = 400
 _LEARNING_RATE = 0.3
-# The share of labels taken to be wrong, so that no single bag can outweigh all others.
-_LABEL_NOISE = 1e-4
+# The chance that a bag is positive for no visible reason, so that such a bag is not memorised.
+_LEAK = 0.003
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,7 @@ def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
     """The gradient of the negative log-likelihood by the weights and, last, by the bias."""
     hazards = hazard(bias + np.bincount(bags.instances, weights[bags.features], len(bags.owners)))
     totals = np.bincount(bags.owners, hazards, len(bags.labels)) + bags.plain * hazard(bias)
-    clean = np.exp(-totals)
-    by_total = clean / np.where(bags.labels, -probability(totals) - _LABEL_NOISE, clean)
+    by_total = np.where(bags.labels, -np.exp(-totals) / (probability(totals) + _LEAK), 1.0)
     by_logit = by_total[bags.owners] * probability(hazards)
     by_bias = by_logit.sum() + by_total @ bags.plain * probability(hazard(bias))
     return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), by_bias)

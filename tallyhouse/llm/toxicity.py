@@ -5,6 +5,7 @@ sentence scorer is trained through the noisy-or of its scores. Its features are
 beginnings, which lets an insult be recognised with an ending never seen in training.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,8 +25,10 @@ from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _MAX_FEATURES = 20_000
-# The log-likelihood ratio from which a feature's leaning to toxic documents is taken seriously.
-_MIN_EVIDENCE = 5.0
+# A feature is a candidate if this share of its documents is toxic and its log-likelihood ratio
+# reaches this multiple of the sample's log size. More documents offer more chance coincidences.
+_MIN_TOXIC_SHARE = 0.3
+_MIN_EVIDENCE = 0.75
 # Keeps a text of a million sentences without any feature below a score of 0.5.
 _MAX_BIAS = -15.0
 
@@ -48,7 +51,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 128 << 20,
-    penalty: float = 0.5,
+    penalty: float = 0.4,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` gives a ``label`` by ``doc_id``.
 
@@ -161,9 +164,9 @@ def _candidate_features(sample: DataFrame, toxic_share: float) -> DataFrame:
         clean > 0, clean * F.log((1 - rate) / (1 - toxic_share))
     ).otherwise(0)
     return (
-        totals.where(rate >= max(0.5, toxic_share))
+        totals.where(rate >= max(_MIN_TOXIC_SHARE, toxic_share))
         .select("feature", evidence.alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .where(F.col("evidence") >= _MIN_EVIDENCE * math.log1p(sample.count()))
         .orderBy(F.desc("evidence"), "feature")
         .limit(_MAX_FEATURES)
     )
