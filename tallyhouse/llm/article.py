@@ -5,7 +5,7 @@ They are told from the article by their markup and by where they stand.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from itertools import accumulate
 
 from tallyhouse.llm.html_blocks import Block, Element, Outline, lineage
@@ -13,6 +13,7 @@ from tallyhouse.llm.html_blocks import Block, Element, Outline, lineage
 # Elements that structure a text from within rather than contain it.
 _TEXT_TAGS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _MAX_LINK_SHARE = 0.7
+_REPEATED_WEIGHT = 1 / 16
 # A body of text this much lighter than the heaviest is still the article if it comes first.
 _MIN_BODY_SHARE = 0.2
 
@@ -27,7 +28,8 @@ def outside_furniture(page: Outline) -> list[int]:
     marked: set[int] = set()
     for element in page.elements:
         if element.furniture:
-            wraps_article = 2 * (reached[element.stop] - reached[element.first]) > reached[-1] and any(
+            holds_most = 2 * (reached[element.stop] - reached[element.first]) > reached[-1]
+            wraps_article = holds_most and any(
                 element.holds(landmark) and (tag, element.tag) != ("h1", "header")
                 for tag, landmark in firsts.items()
             )
@@ -36,15 +38,19 @@ def outside_furniture(page: Outline) -> list[int]:
     return [number for number in range(len(page.blocks)) if number not in marked]
 
 
-def article_blocks(page: Outline, candidates: Sequence[int]) -> list[int]:
+def article_blocks(
+    page: Outline, candidates: Sequence[int], repeated: Container[int] = ()
+) -> list[int]:
     """Those of the ``candidates`` that make up the article, in page order.
 
     That is the ``article`` element with the headline or else the most text. A page without one
-    gives its headline and its first weighty body of paragraphs, less any lists of links.
+    gives its headline and its first weighty body of paragraphs, less any lists of links. Blocks
+    that are ``repeated`` on other pages hardly count in that choice, but stay if they lie inside.
     """
-    weights = [0] * len(page.blocks)
+    weights = [0.0] * len(page.blocks)
     for number in candidates:
-        weights[number] = max(len(page.blocks[number].text) - page.blocks[number].linked, 0)
+        unlinked = max(len(page.blocks[number].text) - page.blocks[number].linked, 0)
+        weights[number] = unlinked * (_REPEATED_WEIGHT if number in repeated else 1)
     reached = list(accumulate(weights, initial=0))
     headlines = [number for number in candidates if page.blocks[number].element.tag == "h1"]
 
@@ -58,13 +64,13 @@ def article_blocks(page: Outline, candidates: Sequence[int]) -> list[int]:
         headed = {e for number in headlines for e in lineage(page.blocks[number].element)}
         chosen = max(articles, key=lambda e: (e in headed, weight(e)))
         # An article inside the article is how HTML marks a reader's comment.
-        replies = [e for e in articles if chosen.holds(e) and e not in headed and e.first > chosen.first]
+        replies = [e for e in articles if e.first > chosen.first and e not in headed]
         replied = {number for e in replies for number in range(e.first, e.stop)}
         return [number for number in within(chosen, candidates) if number not in replied]
 
     if main := next((e for e in page.elements if e.tag == "main" and weight(e)), None):
         candidates = within(main, candidates)
-    prose = [n for n in candidates if weights[n] > (1 - _MAX_LINK_SHARE) * len(page.blocks[n].text)]
+    prose = [number for number in candidates if not _is_link(page.blocks[number])]
     body = _main_body(page, [n for n in prose if page.blocks[n].element.tag != "h1"], weights)
     if body is None:
         return prose
@@ -72,7 +78,11 @@ def article_blocks(page: Outline, candidates: Sequence[int]) -> list[int]:
     return above + within(body, prose)
 
 
-def _main_body(page: Outline, prose: Sequence[int], weights: Sequence[int]) -> Element | None:
+def _is_link(block: Block) -> bool:
+    return block.linked > _MAX_LINK_SHARE * len(block.text)
+
+
+def _main_body(page: Outline, prose: Sequence[int], weights: Sequence[float]) -> Element | None:
     """The innermost element around the first weighty set of paragraphs with like containers."""
     bodies = defaultdict(list)
     for number in prose:
