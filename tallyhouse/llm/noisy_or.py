@@ -12,6 +12,8 @@ _STEPS = 400
 _LEARNING_RATE = 0.3
 # The chance that a bag is positive for no visible reason, so that such a bag is not memorised.
 _LEAK = 0.003
+# Beyond this a negative bag's loss grows only logarithmically, since its label may be wrong.
+_DOUBTED_HAZARD = 5.0
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,11 @@ def fit_noisy_or(
 
 
 def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The gradient of the negative log-likelihood by the weights and, last, by the bias."""
+    """The gradient of the loss by the weights and, last, by the bias."""
     hazards = hazard(bias + np.bincount(bags.instances, weights[bags.features], len(bags.owners)))
     totals = np.bincount(bags.owners, hazards, len(bags.labels)) + bags.plain * hazard(bias)
-    by_total = np.where(bags.labels, -np.exp(-totals) / (probability(totals) + _LEAK), 1.0)
+    if_positive = -np.exp(-totals) / (probability(totals) + _LEAK)
+    by_total = np.where(bags.labels, if_positive, 1 / (1 + totals / _DOUBTED_HAZARD))
     by_logit = by_total[bags.owners] * probability(hazards)
     by_bias = by_logit.sum() + by_total @ bags.plain * probability(hazard(bias))
     return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), by_bias)

@@ -20,7 +20,7 @@ from tallyhouse.llm.batches import as_lists, flat_lists, identified_texts, slice
 from tallyhouse.llm.corpus import binary_labels
 from tallyhouse.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from tallyhouse.llm.sentences import split_sentences
-from tallyhouse.llm.words import Words, plain_words, sorted_distinct
+from tallyhouse.llm.words import Words, plain_words
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -126,14 +126,13 @@ def _features_of(vocabulary: pa.Array) -> Words:
 
 
 def _occurrences(sentences: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of one of the ``features``, as the numbers of its sentence and feature."""
+    """Which of the ``features`` each sentence has, as sorted pairs of their numbers."""
     words = plain_words(sentences)
     per_word = _features_of(words.vocabulary)
     numbers = pc.index_in(per_word.vocabulary, features).fill_null(-1).to_numpy()[per_word.codes]
     known = np.flatnonzero(numbers >= 0)
     lists = as_lists(numbers[known], np.searchsorted(known, per_word.bounds))
-    found = Words(*words.expand(lists), features)
-    return found.owners, found.codes
+    return Words(*words.expand(lists), features).distinct()
 
 
 def _score(texts: pa.Array, features: pa.Array, weights: np.ndarray, bias: float) -> pa.Array:
@@ -178,9 +177,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         words = plain_words(texts)
         per_word = _features_of(words.vocabulary)
         found = Words(*words.expand(as_lists(per_word.codes, per_word.bounds)), per_word.vocabulary)
-        codes, owners = np.divmod(
-            sorted_distinct(found.codes * np.int64(len(texts)) + found.owners), len(texts)
-        )
+        owners, codes = found.distinct()
         count = partial(np.bincount, minlength=len(found.vocabulary))
         toxic = count(codes[labels[owners]])
         yield pa.record_batch(

@@ -50,6 +50,11 @@ class Words:
         values, word_bounds = flat_lists(per_entry.take(self.codes))
         return values, word_bounds[self.bounds]
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair of a text's number and a code that it has, once and in sorted order."""
+        pairs = sorted_distinct(self.owners << 32 | self.codes)
+        return pairs >> 32, pairs.astype(np.int32)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every process."""
         entries = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
