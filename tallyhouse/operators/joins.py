@@ -1,6 +1,18 @@
-"""Joining rows to a summary of their own group."""
+"""Joins that stay balanced when a key is hot, or spare their large side a shuffle."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A row of a few numbers takes some 50 bytes once broadcast.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a table of a few numbers per row for broadcast if a count shows that it is small.
+
+    A larger table comes back unmarked, and joining it shuffles both sides.
+    """
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
 
 
 def join_summary(

@@ -9,6 +9,8 @@ from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MIN_HOT_KEY_ROWS = "spark.tallyhouse.minHotKeyRows"
+STATE_PARTITIONS = "spark.tallyhouse.statePartitions"
+KEY_BUCKETS = "spark.tallyhouse.keyBuckets"
 _DEFAULT_MIN_HOT_KEY_ROWS = 50_000
 
 _SETTINGS = {
@@ -44,6 +46,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many tasks a new stream spreads its state. It keeps that number for good."""
+    return int(spark.conf.get(STATE_PARTITIONS, None) or shuffle_partitions(spark))
+
+
+def key_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new keyed table is divided. It keeps that number for good."""
+    return int(spark.conf.get(KEY_BUCKETS, None) or state_partitions(spark))
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Override one of Spark's own settings for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for the length of a block those ``settings`` that the session has not set itself."""
@@ -63,6 +86,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     All actions have ended by the time the first failure, if any, is raised.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

@@ -48,16 +48,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file that readers see either whole or not at all."""
-    draft = f"{path}.draft"
-    system, location = resolve(spark, draft)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file. If the writer dies, only part of it may be there."""
+    system, location = resolve(spark, path)
     stream = system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move(spark, draft, path)
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that readers see either whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    move(spark, f"{path}.draft", path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -2,11 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import INPUT_TABLES, MEASURES
+from tallyhouse.sources import files
+from tallyhouse.sources.scratch import scratch_folder, scratch_scope
 
 FIRST_DAY = date(2024, 12, 28)
 
@@ -66,10 +69,32 @@ def rewritten_days(before: set[Path], folder: str) -> set[date]:
     return {date.fromisoformat(path.parent.name.partition("=")[2]) for path in changed}
 
 
-def plan_of(frame: DataFrame) -> str:
+def scratch_entries(spark: SparkSession) -> set[str]:
+    """The names of everything in the session's scratch space."""
+    with scratch_scope():
+        root = scratch_folder(spark, "probe").rpartition("/")[0]
+    return set(files.children(spark, root))
+
+
+@contextmanager
+def recording_reads(table_type: type) -> Iterator[set[str]]:
+    """Note the partition values of all files that ``read`` of such tables lists in a block."""
+    values, read = set(), table_type.read
+
+    def spy(table, *arguments):
+        frame = read(table, *arguments)
+        for path in frame.inputFiles():
+            values.add(path.partition(table.path)[2].split("/")[1].partition("=")[2])
+        return frame
+
+    with patch.object(table_type, "read", spy):
+        yield values
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; after an action, as adaptive execution left it."""
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
+        frame.explain(mode)
     return text.getvalue()
 
 
