@@ -25,7 +25,7 @@ def sliced_texts(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> I
 
 
 def identified_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Like ``sliced_texts``, for batches of two non-null columns: a tag, such as an id, and text."""
+    """Like ``sliced_texts``, for batches of two non-null columns: an id or label, and text."""
     for batch in batches:
         tags, texts = batch.columns
         for rows in text_slices(texts):

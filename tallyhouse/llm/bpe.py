@@ -60,17 +60,19 @@ class Codec:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        rules = Tokenizer.from_str(json.dumps(settings | {"model": model | {"vocab": {}, "merges": []}}))
+        without_merges = settings | {"model": model | {"vocab": {}, "merges": []}}
+        rules = Tokenizer.from_str(json.dumps(without_merges))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._cut = rules.pre_tokenizer.pre_tokenize_str
         self._drops_spaces = not self._cut(" \t\n\v\f\r")
 
         self._joins_bytes = settings["decoder"] is not None
         to_bytes = {ord(character): byte for byte, character in enumerate(characters)}
-        spellings = {
-            id_: token.translate(to_bytes).encode("latin-1") if self._joins_bytes else token.encode()
-            for token, id_ in ids.items()
-        } | {id_: token.encode() for token, id_ in self._added.items()}
+        if self._joins_bytes:
+            spellings = {ids[token]: token.translate(to_bytes).encode("latin-1") for token in ids}
+        else:
+            spellings = {ids[token]: token.encode() for token in ids}
+        spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -1,10 +1,8 @@
-"""The corpus tables, their held-out fold, and joins that leave the texts where they are."""
+"""The corpus tables, their labels and the fold that is held out from training."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A row of a few numbers takes some 50 bytes once broadcast.
-MAX_BROADCAST_ROWS = 500_000
 _FOLDS = 5
 
 
@@ -27,11 +25,3 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     """One boolean ``label`` per ``doc_id``: true if any of its rows says 1. Nulls are left out."""
     given = labels.select("doc_id", (F.col("label").cast("int") > 0).alias("label")).dropna()
     return given.groupBy("doc_id").agg(F.max("label").alias("label"))
-
-
-def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Mark a table of a few numbers per row for broadcast if a count shows that it is small.
-
-    A larger table comes back unmarked, and joining it shuffles both sides.
-    """
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import MATCH, align
 from tallyhouse.llm.batches import as_lists, bounds_of, each_list, identified_texts, ranges
-from tallyhouse.llm.corpus import broadcast_if_few
 from tallyhouse.llm.words import ngram_hashes, plain_words
-from tallyhouse.operators.joins import join_summary
+from tallyhouse.operators.joins import broadcast_if_few, join_summary
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # The sieve has 2 ** _SIEVE_BITS bits, however large the benchmark.
@@ -128,7 +127,8 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFram
 def _sieve_of(grams: DataFrame) -> np.ndarray:
     """A bitmap that lets every ``gram`` pass, and few others. Joins remove those afterwards."""
     cell = F.shiftrightunsigned("gram", 64 - _SIEVE_BITS + 6).alias("cell")
-    cells = grams.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits")).toArrow()
+    bits = F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bits")
+    cells = grams.groupBy(cell).agg(bits).toArrow()
     sieve = np.zeros(1 << _SIEVE_BITS - 6, np.int64)
     sieve[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return sieve.view(np.uint64)

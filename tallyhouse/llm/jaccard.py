@@ -115,7 +115,7 @@ def similar_pairs(documents: DataFrame, rule: Similarity = Similarity()) -> Data
 
 
 def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all columns, one row of the least ``doc_id`` in each class, and rows without id."""
+    """Keep, with all columns, one row of each class's least ``doc_id``, and rows without id."""
     classes = near_duplicate_classes(documents, rule)
     firsts = classes.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
     rows = documents.select(F.col("doc_id").alias("key"), F.struct("*").alias("row"))
@@ -222,7 +222,8 @@ def _group_pairs(matrix: DataFrame) -> DataFrame:
     partners, so a large class that is already connected is never paired with itself.
     """
     sizes = matrix.groupBy("token", "root").count()
-    commonest = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("most"))
+    most = F.max_by("root", F.struct("count", "root"))
+    commonest = sizes.groupBy("token").agg(most.alias("most"))
     outside = join_summary(matrix, commonest, "token").where("root != most")
     matching = F.expr(
         "a.token = b.token AND a.root != b.root AND a.group != b.group"

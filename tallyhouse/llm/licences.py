@@ -8,8 +8,8 @@ or a "not" before a notice, gives another digest. Texts are never shuffled.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import broadcast_if_few
 from tallyhouse.llm.licence_texts import RESERVED, known_texts
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import small_table
 

@@ -239,7 +239,9 @@ def _visits(placed: DataFrame, radius: int, last_cell: int) -> DataFrame:
     )
 
 
-def _search_cells(width: int, k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_cells(
+    width: int, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Hold each cell's points, which come first, and stream its probes past them."""
     for cell in keyed_runs(batches, "cell"):
         points = None
@@ -279,6 +281,6 @@ def _top_products(
 
 
 def _best(found: DataFrame, key: str, k: int) -> DataFrame:
-    """Rank and keep the ``k`` best for each ``key``. Spark cuts every partition before shuffling."""
+    """Rank and keep the ``k`` best per ``key``. Spark cuts every partition before shuffling."""
     rank = F.dense_rank().over(Window.partitionBy(key).orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -8,7 +8,6 @@ import math
 import operator
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import as_lists, flat_lists, sliced_texts
-from tallyhouse.llm.corpus import binary_labels, broadcast_if_few
+from tallyhouse.llm.corpus import binary_labels
 from tallyhouse.llm.text_statistics import STATISTICS, text_statistics
+from tallyhouse.operators.joins import broadcast_if_few
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # A statistic that barely varies in training must not make every other text look far away.
@@ -179,4 +179,5 @@ def _left_out_bins(
 
     scored = examples.select(left_out("statistics", "label").alias("score"), "label")
     binned = scored.groupBy(F.floor(F.col("score") * _CALIBRATION_BINS))
-    return sorted(row[1:] for row in binned.agg(F.avg("score"), F.avg("label"), F.count("*")).collect())
+    bins = binned.agg(F.avg("score"), F.avg("label"), F.count("*")).collect()
+    return sorted(row[1:] for row in bins)

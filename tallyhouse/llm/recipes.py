@@ -27,5 +27,5 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def word_tokenizer(folder: str | None = None) -> Path:
-    """The BPE vocabulary with word ends in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    """The BPE vocabulary with word ends in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -65,7 +65,8 @@ def shingle_sets(
 
     counted = blocks.applyInArrow(count_shingles, _COUNTS)
     shared = counted.groupBy("counter").applyInArrow(_tell_recurring, _COUNTS)
-    return blocks.cogroup(shared.groupBy("block")).applyInArrow(reduce_sets, from_arrow_schema(_SETS))
+    answered = blocks.cogroup(shared.groupBy("block"))
+    return answered.applyInArrow(reduce_sets, from_arrow_schema(_SETS))
 
 
 def _sets_of(block: pa.Table, words: int) -> list[np.ndarray]:

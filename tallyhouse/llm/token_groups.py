@@ -47,7 +47,7 @@ class TokenGroup:
         bounds = present.sum(axis=1, dtype=np.int64)
         # At best, the partner is the smallest member and holds nothing outside the overlap.
         partner_sizes = np.maximum(bounds, target.sizes.min())
-        queries = np.flatnonzero(are_similar(bounds, self.sizes, partner_sizes, percent))
+        queries = np.flatnonzero(_similar(bounds, self.sizes, partner_sizes, percent))
         if not len(queries):
             return queries, queries, queries
 
@@ -57,11 +57,12 @@ class TokenGroup:
             columns = np.s_[:, start : start + _COLUMNS_AT_ONCE]
             product = left[columns].astype(np.float32) @ right[columns].astype(np.float32).T
             overlaps += product.astype(np.int64)
-        rows, others = are_similar(overlaps, self.sizes[queries, None], target.sizes, percent).nonzero()
+        linked = _similar(overlaps, self.sizes[queries, None], target.sizes, percent)
+        rows, others = linked.nonzero()
         return queries[rows], others, overlaps[rows, others]
 
 
-def are_similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+def _similar(overlap: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of sizes ``one`` and ``other`` have a Jaccard similarity of ``percent``."""
     return 100 * overlap >= percent * (one + other - overlap)
 

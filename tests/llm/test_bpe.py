@@ -86,7 +86,8 @@ def test_a_byte_level_round_trip_restores_every_text(spark):
     restored = decode_ids(encode_texts(documents, path), path)
 
     assert restored.columns == documents.columns
-    assert restored.where("decoded = coalesce(text, '') AND n_tokens = size(ids)").count() == len(rows)
+    intact = restored.where("decoded = coalesce(text, '') AND n_tokens = size(ids)")
+    assert intact.count() == len(rows)
     assert encode_texts(documents_of(spark, []), path).isEmpty()
 
 
@@ -102,7 +103,9 @@ def test_packed_ids_are_little_endian(spark):
 def test_null_and_unknown_ids_are_skipped(spark):
     encoded = small_table(spark, [(None,), ([3306, None, -1, 10**6, 3306],)], "ids array<int>")
 
-    assert rows_of(decode_ids(encoded, word_tokenizer()), "decoded") == [("",), ("hello</w> hello</w>",)]
+    decoded = decode_ids(encoded, word_tokenizer())
+
+    assert rows_of(decoded, "decoded") == [("",), ("hello</w> hello</w>",)]
 
 
 def test_an_unsupported_model_is_refused():

@@ -15,8 +15,10 @@ def trained_on(row) -> list[str]:
 
 
 def test_every_participant_is_the_assistant_once(spark):
-    said = [("system", "Be brief."), ("Ana", "Hi 👋"), ("Bo", "Hello"), ("Cy", "Hey"), ("Ana", "Bye")]
-    rotated = rotate_perspectives(turns_of(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1]))
+    speakers = ["system", "Ana", "Bo", "Cy", "Ana"]
+    texts = ["Be brief.", "Hi 👋", "Hello", "Hey", "Bye"]
+    rows = [(1, turn, speakers[turn], texts[turn]) for turn in reversed(range(5))]
+    rotated = rotate_perspectives(turns_of(spark, rows))
 
     views = {row.perspective: row for row in rotated.collect()}
 

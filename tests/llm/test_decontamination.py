@@ -47,7 +47,7 @@ def test_exact_and_edited_copies_are_found_and_look_alikes_are_not(spark):
         item[::-1],
         [],
     ]
-    documents = table_of(spark, (words(source, 500) + insert + words(source, 9) for insert in inserts))
+    documents = table_of(spark, (words(source, 500) + each + words(source, 9) for each in inserts))
 
     found = find_contamination(documents, table_of(spark, [item, words(source, 20)], "item_id"))
 

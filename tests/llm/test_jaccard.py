@@ -19,7 +19,8 @@ SMALL_PIECES = {"group_size": 3, "block_bytes": 30_000}
 
 def shingles(text: str | None, n: int) -> set[tuple]:
     split = (text or "").encode().lower().split()
-    return {tuple(split[start : start + n]) for start in range(max(len(split) - n + 1, bool(split)))}
+    starts = range(max(len(split) - n + 1, bool(split)))
+    return {tuple(split[start : start + n]) for start in starts}
 
 
 def all_links(sets: list[set], percent: int) -> list[tuple[int, int, float]]:

@@ -16,9 +16,10 @@ def text_of(wanted: str) -> str:
 def test_form_does_not_matter_but_every_word_does(spark):
     mit, bsd, apache = map(text_of, ("MIT", "BSD-3-Clause", "Apache-2.0"))
     long_text = prose(random.Random(1), 5_000)
+    rewrapped = textwrap.fill(mit.upper().replace("SUBLICENSE", "SUB-LICENCE"), 12)
     cases = [
         (f"MIT Licence\n\nCopyright (c) 2021 A. Person\n{mit}", True, ["MIT"], "permissive"),
-        (textwrap.fill(mit.upper().replace("SUBLICENSE", "SUB-LICENCE"), 12), True, ["MIT"], "permissive"),
+        (rewrapped, True, ["MIT"], "permissive"),
         (
             f"© 1999 Example Ltd. All rights reserved.\r\n{bsd}".replace("holder nor", "owner nor")
             .replace("1.", "*")

@@ -30,14 +30,16 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 def test_recall_against_brute_force(spark, shape):
     source = np.random.default_rng(1)
     if shape == "clustered":
-        matrix = np.tile(source.normal(size=(501, 16)), (30, 1)) + source.normal(0, 0.1, (15_030, 16))
+        matrix = np.tile(source.normal(size=(501, 16)), (30, 1))
+        matrix += source.normal(0, 0.1, matrix.shape)
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     else:
         matrix = source.normal(size=(4_000, 16)) * source.lognormal(0, 0.5, (4_000, 1))
     matrix = matrix.astype(np.float32).astype(float)
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    settings = CurveSettings(tuning_queries=64)
 
-    found = nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 10, CurveSettings(tuning_queries=64))
+    found = nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 10, settings)
 
     ranked = np.array(rows_of(found)).reshape(-1, 10, 6)
     queries, ids = ranked[:, 0, 0].astype(int), ranked[:, :, 2].astype(int)

@@ -34,9 +34,10 @@ def corpus_dir(spark, tmp_path_factory) -> str:
         (None, prose(source, 10)),
     ]
     labels = [(number, int(number % 6 != 1), int(number % 6 == 0)) for number in range(LABELLED)]
+    labels.append((5, None, None))
     tables = {
         "documents": with_clashes(documents_of(spark, rows), "score ids component_id item_id"),
-        "labels": small_table(spark, [*labels, (5, None, None)], "doc_id bigint, quality int, toxic int"),
+        "labels": small_table(spark, labels, "doc_id bigint, quality int, toxic int"),
         "benchmark": documents_of(spark, [(1, item)], "item_id"),
     }
     for name, table in tables.items():

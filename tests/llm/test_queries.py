@@ -83,8 +83,9 @@ def test_licence_lines_are_found(spark, samples):
     notice = "Released under the MIT License."
     texts = column(samples, "documents", "text")
 
-    found = {r.doc_id for r in queries.document_licences(spark, samples).collect() if "MIT" in r.licences}
+    scanned = queries.document_licences(spark, samples).collect()
 
+    found = {row.doc_id for row in scanned if "MIT" in row.licences}
     assert found >= {doc_id for doc_id, text in texts.items() if notice in text.splitlines()}
     assert found and all("MIT" in texts[doc_id] for doc_id in found)
 
@@ -127,8 +128,9 @@ def test_shards_match_their_statement(spark, samples):
 
 
 def test_every_spoken_turn_is_trained_on_once(spark, samples):
-    turns = pq.read_table(f"{samples}/conversations.parquet").to_pylist()
-    spoken = [(t["conv_id"], t["role"], f"{t['text']}<|im_end|>") for t in turns if t["role"] != "system"]
+    no_system = [("role", "!=", "system")]
+    turns = pq.read_table(f"{samples}/conversations.parquet", filters=no_system).to_pylist()
+    spoken = [(t["conv_id"], t["role"], f"{t['text']}<|im_end|>") for t in turns]
 
     views = queries.chat_perspectives(spark, samples).collect()
 

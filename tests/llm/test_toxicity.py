@@ -41,7 +41,8 @@ def test_offending_sentences_of_unseen_texts_are_found_from_document_labels(spar
     for row in score_toxicity(documents, model).collect():
         insult = texts[row.doc_id][1]
         assert (row.score >= 0.5) == bool(insult)
-        assert [row.text[span.start : span.end] for span in row.offending] == [insult] * bool(insult)
+        located = [row.text[span.start : span.end] for span in row.offending]
+        assert located == [insult] * bool(insult)
 
 
 def test_sentence_scores_combine_by_noisy_or(spark):
