@@ -4,8 +4,8 @@ Reader comments, teasers and adverts differ from page to page, so no search for
 They are told from the article by their markup and by where they stand.
 """
 
-from collections import defaultdict
-from collections.abc import Container, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Container, Mapping, Sequence
 from itertools import accumulate
 
 from tallyhouse.llm.html_blocks import Block, Element, Outline, lineage
@@ -14,8 +14,9 @@ from tallyhouse.llm.html_blocks import Block, Element, Outline, lineage
 _TEXT_TAGS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _MAX_LINK_SHARE = 0.7
 _REPEATED_WEIGHT = 1 / 16
-# A body of text this much lighter than the heaviest is still the article if it comes first.
-_MIN_BODY_SHARE = 0.2
+# A body of text with this share of the heaviest's weight is still the article if it comes first.
+_SHARE_BELOW_HEADLINE = 0.2
+_SHARE_WITHOUT_HEADLINE = 0.5
 
 
 def outside_furniture(page: Outline) -> list[int]:
@@ -26,76 +27,93 @@ def outside_furniture(page: Outline) -> list[int]:
     reached = list(accumulate((len(block.text) for block in page.blocks), initial=0))
     firsts = {e.tag: e for e in reversed(page.elements) if e.tag in ("article", "main", "h1")}
     marked: set[int] = set()
-    for element in page.elements:
-        if element.furniture:
-            holds_most = 2 * (reached[element.stop] - reached[element.first]) > reached[-1]
-            wraps_article = holds_most and any(
-                element.holds(landmark) and (tag, element.tag) != ("h1", "header")
-                for tag, landmark in firsts.items()
-            )
-            if not wraps_article:
-                marked.update(range(element.first, element.stop))
+    for element in (element for element in page.elements if element.furniture):
+        held = {tag for tag, first in firsts.items() if element.holds(first)}
+        signs_of_article = (
+            "article" in held or "main" in held,
+            "h1" in held and element.tag != "header",
+            2 * (reached[element.stop] - reached[element.first]) > reached[-1],
+        )
+        if sum(signs_of_article) < 2:
+            marked.update(range(element.first, element.stop))
     return [number for number in range(len(page.blocks)) if number not in marked]
 
 
-def article_blocks(
-    page: Outline, candidates: Sequence[int], repeated: Container[int] = ()
-) -> list[int]:
-    """Those of the ``candidates`` that make up the article, in page order.
+class Candidates:
+    """The blocks of a page that may belong to its article, given by their ``numbers``.
 
-    That is the ``article`` element with the headline or else the most text. A page without one
-    gives its headline and its first weighty body of paragraphs, less any lists of links. Blocks
-    that are ``repeated`` on other pages hardly count in that choice, but stay if they lie inside.
+    Those ``repeated`` on other pages hardly count in finding the article, but stay if inside it.
+    ``bodies`` weighs, in page order, the sets of paragraphs whose containers share a slot.
     """
-    weights = [0.0] * len(page.blocks)
-    for number in candidates:
-        unlinked = max(len(page.blocks[number].text) - page.blocks[number].linked, 0)
-        weights[number] = unlinked * (_REPEATED_WEIGHT if number in repeated else 1)
-    reached = list(accumulate(weights, initial=0))
-    headlines = [number for number in candidates if page.blocks[number].element.tag == "h1"]
-
-    def weight(element: Element) -> int:
-        return reached[element.stop] - reached[element.first]
-
-    def within(element: Element, numbers: Sequence[int]) -> list[int]:
-        return [number for number in numbers if element.first <= number < element.stop]
-
-    if articles := [e for e in page.elements if e.tag == "article" and weight(e)]:
-        headed = {e for number in headlines for e in lineage(page.blocks[number].element)}
-        chosen = max(articles, key=lambda e: (e in headed, weight(e)))
-        # An article inside the article is how HTML marks a reader's comment.
-        replies = [e for e in articles if e.first > chosen.first and e not in headed]
-        replied = {number for e in replies for number in range(e.first, e.stop)}
-        return [number for number in within(chosen, candidates) if number not in replied]
 
-    if main := next((e for e in page.elements if e.tag == "main" and weight(e)), None):
-        candidates = within(main, candidates)
-    prose = [number for number in candidates if not _is_link(page.blocks[number])]
-    body = _main_body(page, [n for n in prose if page.blocks[n].element.tag != "h1"], weights)
-    if body is None:
-        return prose
-    above = [] if within(body, headlines) else [n for n in headlines if n < body.first][-1:]
-    return above + within(body, prose)
+    def __init__(self, page: Outline, numbers: Sequence[int], repeated: Container[int] = ()):
+        self._page, self._numbers = page, numbers
+        self._weights = [0.0] * len(page.blocks)
+        self._headlines: list[int] = []
+        self._containers: dict[int, list[Element]] = defaultdict(list)
+        self._below_headline: set[int] = set()
+        self.bodies: Counter[int] = Counter()
+        for number in numbers:
+            block = page.blocks[number]
+            unlinked = max(len(block.text) - block.linked, 0)
+            self._weights[number] = unlinked * (_REPEATED_WEIGHT if number in repeated else 1)
+            if block.element.tag == "h1":
+                self._headlines.append(number)
+            elif not _is_link(block):
+                container = _container(block)
+                self._containers[container.slot].append(container)
+                if self._headlines and container.slot not in self._below_headline:
+                    # A body takes its place in the order from its first block below the headline.
+                    self._below_headline.add(container.slot)
+                    self.bodies[container.slot] = self.bodies.pop(container.slot, 0)
+                self.bodies[container.slot] += self._weights[number]
+
+    def article(self, site_bodies: Mapping[int, float]) -> list[str]:
+        """The texts of the article's blocks, given the ``bodies`` summed over the site's pages.
+
+        The article is the ``article`` element with the headline or else the most text. A page
+        without one gives its headline and the first weighty body below it, less any links.
+        """
+        numbers = self._declared_article() or self._inferred_article(site_bodies)
+        return [self._page.blocks[number].text for number in numbers]
+
+    def _within(self, element: Element) -> list[int]:
+        return [number for number in self._numbers if element.first <= number < element.stop]
+
+    def _declared_article(self) -> list[int]:
+        reached = list(accumulate(self._weights, initial=0))
+        articles = (element for element in self._page.elements if element.tag == "article")
+        weights = {e: weight for e in articles if (weight := reached[e.stop] - reached[e.first])}
+        if not weights:
+            return []
+        headed = {e for n in self._headlines for e in lineage(self._page.blocks[n].element)}
+        chosen = max(weights, key=lambda article: (article in headed, weights[article]))
+        # An article inside the article is how HTML marks a reader's comment.
+        replies = [e for e in weights if e.first > chosen.first and e not in headed]
+        replied = {number for reply in replies for number in range(reply.first, reply.stop)}
+        return [number for number in self._within(chosen) if number not in replied]
+
+    def _inferred_article(self, site_bodies: Mapping[int, float]) -> list[int]:
+        in_main = [slot for slot in self.bodies if self._containers[slot][0].in_article]
+        slots = in_main or list(self.bodies)
+        below = [slot for slot in slots if slot in self._below_headline]
+        if not slots:
+            return self._headlines
+        share = _SHARE_BELOW_HEADLINE if below else _SHARE_WITHOUT_HEADLINE
+        least = share * max(site_bodies[slot] for slot in below or slots)
+        containers = self._containers[next(s for s in below or slots if site_bodies[s] >= least)]
+        body = next(element for element in lineage(containers[0]) if element.holds(containers[-1]))
+
+        inside = self._within(body)
+        headlines = set(self._headlines).intersection(inside)
+        above = [] if headlines else [n for n in self._headlines if n < body.first][-1:]
+        return above + [n for n in inside if n in headlines or not _is_link(self._page.blocks[n])]
 
 
 def _is_link(block: Block) -> bool:
     return block.linked > _MAX_LINK_SHARE * len(block.text)
 
 
-def _main_body(page: Outline, prose: Sequence[int], weights: Sequence[float]) -> Element | None:
-    """The innermost element around the first weighty set of paragraphs with like containers."""
-    bodies = defaultdict(list)
-    for number in prose:
-        bodies[_container(page.blocks[number]).slot].append(number)
-    totals = {slot: sum(weights[number] for number in body) for slot, body in bodies.items()}
-    least = _MIN_BODY_SHARE * max(totals.values(), default=0)
-    for slot, body in bodies.items():
-        if totals[slot] >= least:
-            first, last = (_container(page.blocks[number]) for number in (body[0], body[-1]))
-            return next(element for element in lineage(first) if element.holds(last))
-    return None
-
-
 def _container(block: Block) -> Element:
     """The innermost element that sets the block beside others."""
     return next(

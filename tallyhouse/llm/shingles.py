@@ -105,9 +105,13 @@ def _tell_recurring(counts: pa.Table) -> pa.Table:
     recurring = np.flatnonzero(totals > 1)
     bounds = np.searchsorted(recurring, bounds)
     documents = np.minimum(totals[recurring], np.iinfo(np.int32).max).astype(np.int32)
-    answers = {"prints": as_lists(prints[recurring], bounds), "documents": as_lists(documents, bounds)}
-    addressed = pa.table({"block": counts["block"], "counter": counts["counter"], **answers})
-    return addressed.filter(np.diff(bounds) > 0)
+    answers = {
+        "block": counts["block"],
+        "counter": counts["counter"],
+        "prints": as_lists(prints[recurring], bounds),
+        "documents": as_lists(documents, bounds),
+    }
+    return pa.table(answers).filter(np.diff(bounds) > 0)
 
 
 def _reduce_sets(
