@@ -14,7 +14,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of each of the nine checks on the history's star schema."""
     staged = stage_snapshots(read_history(spark, data_dir))
     return checks.star_schema_report(
-        star.daily_fact(staged), star.country_dimension(staged), star.date_dimension(staged)
+        star.fact_levels(staged), star.country_dimension(staged), star.date_dimension(staged)
     )
 
 

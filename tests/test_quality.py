@@ -4,12 +4,15 @@ from tests.support import day, history_of, rows_of, snapshot
 
 
 def failures(spark, fact, countries, dates) -> dict[str, int]:
-    report = checks.star_schema_report(
+    tables = (
         small_table(spark, fact, "date_id date, country_id string"),
         small_table(spark, zip(countries), "country_id string"),
         small_table(spark, zip(dates), "date_id date"),
-    ).collect()
+    )
+    report = checks.star_schema_report(*tables).collect()
+    offenders = checks.star_schema_offenders(*tables)
     assert len(report) == 9
+    assert all(row.passed == offenders[row.check_name].isEmpty() for row in report)
     return {row.check_name: row.failures for row in report if not row.passed}
 
 
