@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import among_days
 from tallyhouse.functions.numbers import exact, safe_ratio
 from tallyhouse.models.star import FACT_COUNTS, series_order
+from tallyhouse.operators.joins import MAX_BROADCAST_ROWS
 from tallyhouse.operators.lookback import over_series
 from tallyhouse.operators.ranking import rank_descending
 from tallyhouse.operators.windows import changes, with_moving_averages
@@ -18,9 +20,20 @@ _SUMMED_CHANGES = ("new_cases", "new_deaths")
 
 
 def newest_rows(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    """The fact rows dated on their own country's last day, with that country's population."""
+    """The fact rows dated on their own country's last day, with that country's population.
+
+    Nearly all lie on the newest day. Older days are first thinned to the countries that stopped
+    on them, so the join shuffles about one day of the fact, however large the dimension is.
+    """
     last_days = countries.withColumnRenamed("last_snapshot_date", "date_id")
-    return fact.join(last_days, ["country_id", "date_id"]).withColumnRenamed(
+    sizes = dict(last_days.groupBy("date_id").count().dropna().collect())
+    candidates = fact.where(among_days("date_id", sizes))
+    if len(sizes) > 1 and sum(sizes.values()) - sizes[max(sizes)] <= MAX_BROADCAST_ROWS:
+        is_current, key = F.col("date_id") == max(sizes), F.xxhash64("country_id", "date_id")
+        stops = F.broadcast(last_days.where(~is_current).select(key.alias("stop")))
+        stopped = candidates.where(~is_current).join(stops, key == F.col("stop"), "left_semi")
+        candidates = fact.where(is_current).union(stopped)
+    return candidates.join(last_days, ["country_id", "date_id"]).withColumnRenamed(
         "date_id", "snapshot_date"
     )
 
@@ -91,13 +104,12 @@ def global_daily_kpis(fact: DataFrame) -> DataFrame:
     a country joins or skips a day.
     """
     sums = {f"total_{name}": name for name in _TOTALS} | {name: name for name in _SUMMED_CHANGES}
-    # Merging repeated rows first makes the distinct count a plain one, and leaves the slower
-    # decimal sums to an aggregate with only one group per day.
+    # Merging repeated rows first makes the distinct count a plain one.
     per_country = fact.groupBy("date_id", "country_id").agg(
-        *(F.sum(count).alias(name) for name, count in sums.items())
+        *(F.sum(exact(count)).alias(name) for name, count in sums.items())
     )
     totals = per_country.groupBy(F.col("date_id").alias("snapshot_date")).agg(
         F.count("country_id").alias("countries_reporting"),
-        *(F.sum(exact(name)).alias(name) for name in sums),
+        *(F.sum(name).cast("decimal(29,0)").alias(name) for name in sums),
     )
     return totals.withColumns(pooled_ratios())

@@ -5,7 +5,7 @@ quantiles, each band is ranked by itself, and the sizes of the bands ahead are a
 are estimates, but they only decide the balance, never the result.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -31,12 +31,11 @@ def rank_descending(
     # The rows of an odd band are all tied, so they need not meet in one task.
     salt = F.expr("if(_band % 2 = 1, spark_partition_id(), 0)")
 
-    ranked = rows
+    ranked, with_rows_ahead = rows, _rows_ahead(rows, cuts, within)
     for name, value in ranks.items():
         in_band = Window.partitionBy(*within, "_band", "_salt").orderBy(F.desc(value))
         banded = _with_band(ranked, value, cuts[value]).withColumn("_salt", salt)
-        sizes = _with_band(rows, value, cuts[value]).groupBy(*within, "_band").count()
-        placed = _with_rows_ahead(banded.withColumn(name, F.rank().over(in_band)), sizes, within)
+        placed = with_rows_ahead(banded.withColumn(name, F.rank().over(in_band)), value)
         ranked = placed.select(*ranked.columns, (F.col("_ahead") + F.col(name)).alias(name))
     return ranked
 
@@ -66,18 +65,37 @@ def _with_band(rows: DataFrame, name: str, cuts: Sequence) -> DataFrame:
     return rows.withColumn("_band", band).drop("_cuts", "_below")
 
 
-def _with_rows_ahead(banded: DataFrame, sizes: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add ``_ahead``: how many rows of the group lie in higher bands."""
-    if not within:
-        # There are at most two bands per shuffle partition.
-        counts = dict(sizes.collect())
-        per_band = [counts.get(band, 0) for band in range(max(counts, default=0) + 1)]
+def _rows_ahead(
+    rows: DataFrame, cuts: Mapping[str, list], within: Sequence[str]
+) -> Callable[[DataFrame, str], DataFrame]:
+    """Count the bands of all columns in one pass.
+
+    Returns a function that, given rows banded by a column, adds ``_ahead``: how many rows of the
+    group lie in higher bands.
+    """
+    labels = {value: f"_band_{place}" for place, value in enumerate(cuts)}
+    for value, label in labels.items():
+        rows = _with_band(rows, value, cuts[value]).withColumnRenamed("_band", label)
+    bands = rows.unpivot(list(within), list(labels.values()), "_of", "_band")
+    sizes = bands.groupBy(bands.columns).count()
+
+    if within:
+        from_the_top = Window.partitionBy(*within, "_of").orderBy(F.desc("_band"))
+        ahead = F.sum("count").over(from_the_top) - F.col("count")
+        # Stored so that Spark knows its size and can spare the rows another shuffle.
+        offsets = materialize(sizes.select(*bands.columns, ahead.alias("_ahead")), "band-offsets")
+        return lambda banded, value: banded.join(
+            offsets.where(F.col("_of") == labels[value]), [*within, "_band"]
+        )
+
+    # For each column there are at most two bands per shuffle partition.
+    counts = {(label, band): count for label, band, count in sizes.collect()}
+
+    def with_rows_ahead(banded: DataFrame, value: str) -> DataFrame:
+        every_band = range(2 * len(cuts[value]) + 2)
+        per_band = [counts.get((labels[value], band), 0) for band in every_band]
         total = sum(per_band)
-        offsets = array_literal((total - reached for reached in accumulate(per_band)), "bigint")
-        return banded.withColumn("_ahead", offsets[F.col("_band")])
-
-    from_the_top = Window.partitionBy(*within).orderBy(F.desc("_band"))
-    ahead = F.sum("count").over(from_the_top) - F.col("count")
-    # Stored so that Spark knows its size and can spare the rows another shuffle.
-    offsets = materialize(sizes.select(*within, "_band", ahead.alias("_ahead")), "band-offsets")
-    return banded.join(offsets, [*within, "_band"])
+        ahead = array_literal((total - reached for reached in accumulate(per_band)), "bigint")
+        return banded.withColumn("_ahead", ahead[F.col("_band")])
+
+    return with_rows_ahead

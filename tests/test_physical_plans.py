@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.catalog import named_queries
-from tests.support import day, history_of, plan_of, snapshot
+from tallyhouse.models.marts import newest_rows
+from tallyhouse.session import session_defaults
+from tallyhouse.sources.scratch import materialize
+from tests.support import day, history_of, plan_of, scratch_entries, snapshot
 
 QUERIES = named_queries()
 
@@ -57,3 +61,28 @@ def test_reading_a_day_prunes_the_others(spark, site):
     site.history.replace_days(history_of(spark, snapshot(0, "A"), snapshot(1, "A")))
     (only_file,) = site.history.read([day(0), day(5)]).inputFiles()
     assert f"snapshot_date={day(0)}" in only_file
+
+
+def test_the_nine_checks_scan_each_table_once_and_store_nothing(spark, odd_dir, tiny_groups):
+    scratch = scratch_entries(spark)
+
+    plan = plan_of(QUERIES["quality_report"](spark, odd_dir))
+
+    assert plan.count("FileScan") == 3
+    assert columns_read(plan) == {"snapshot_date", "country"}
+    assert scratch_entries(spark) == scratch
+
+
+def test_the_latest_row_join_shuffles_one_row_of_the_fact_per_country(spark):
+    days = spark.range(5_000).selectExpr("id DIV 100 AS day", "id % 100 AS country")
+    fact = days.where("day <= country OR country >= 10").selectExpr(
+        "date_from_unix_date(int(day)) AS date_id", "string(country) AS country_id"
+    )
+    countries = fact.groupBy("country_id").agg(F.max("date_id").alias("last_snapshot_date"))
+
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        newest = newest_rows(fact, materialize(countries, "countries"))
+        assert len(newest.collect()) == 100
+
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(newest, "formatted"))
+    assert shuffled == ["100", "100"]
