@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, within a guaranteed tolerance and without comparing all pairs.
 
-Vectors are divided into cells around sampled centres, and large cells into blocks. Each vector is
+Vectors are divided into two levels of cells, and large cells into blocks. Each vector is
 first compared with its own block. That settles it if nothing could beat its matches by more than
 the tolerance. Otherwise it visits every cell whose border is near enough to hide such a match.
 No task ever holds more than one block of candidates and one of visitors.
@@ -10,16 +10,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cells import Cells
 from tallyhouse.sources.scratch import materialize
 
 # Bounds the broadcast centres to 16 MB, whatever the number of vectors.
 _MAX_CENTRE_VALUES = 2_000_000
-# Bounds each matrix of vectors by centres to 32 MB.
-_MAX_MATRIX_VALUES = 4_000_000
 
 _MATCHES = "neighbour array<string>, similarity array<double>"
 
@@ -37,19 +35,18 @@ def nearest_neighbours(
     units = materialize(
         vectors.withColumn("length", length).select("id", scaled.alias("vector")), "vectors"
     )
-    centres = units.sparkSession.sparkContext.broadcast(_sample_centres(units, block_rows))
+    cells = _sample_cells(units, block_rows)
 
     @F.pandas_udf("int")
     def home_cell(batch: pd.Series) -> pd.Series:
-        pieces = _in_pieces(np.stack(batch), centres.value)
-        return pd.Series(np.concatenate([(x @ centres.value.T).argmax(axis=1) for x in pieces]))
+        return pd.Series(cells.home(np.stack(batch)))
 
     homed = materialize(units.withColumn("cell", home_cell("vector")), "cells")
     first_pass = materialize(
         _with_block(homed, _block_counts(homed, block_rows), "block")
         .groupBy("cell", "block")
         .applyInPandas(
-            lambda block: _search_home(block, centres, count, tolerance),
+            lambda block: _search_home(block, cells, count, tolerance),
             f"id string, vector array<double>, visits array<int>, {_MATCHES}",
         ),
         "first-pass",
@@ -59,14 +56,14 @@ def nearest_neighbours(
     return settled.unionByName(_search_cells(visitors, homed, count, block_rows))
 
 
-def _sample_centres(units: DataFrame, block_rows: int) -> np.ndarray:
-    """Distinct vectors picked by hash, so that dense regions get more cells."""
+def _sample_cells(units: DataFrame, block_rows: int) -> Cells:
+    """Cells around vectors picked by hash, so that there are more where vectors are dense."""
     total, width = units.agg(F.count("*"), F.max(F.size("vector"))).first()
     wanted = min(math.ceil(4 * total / block_rows), max(_MAX_CENTRE_VALUES // (width or 1), 1))
     # Thinning first keeps every task from offering a full set of its own.
     thinned = units.where(F.pmod(F.xxhash64("id"), max(total, 1)) < 2 * wanted + 100)
     picked = thinned.orderBy(F.xxhash64("id")).take(wanted)
-    return np.unique([row.vector for row in picked], axis=0)
+    return Cells.around(np.array([row.vector for row in picked] or [[1.0]]))
 
 
 def _block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -131,25 +128,9 @@ def _best_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, count: int) -
     )
 
 
-def _search_home(
-    block: pd.DataFrame, centres: Broadcast, count: int, tolerance: float
-) -> pd.DataFrame:
+def _search_home(block: pd.DataFrame, cells: Cells, count: int, tolerance: float) -> pd.DataFrame:
     """Match a block with itself, and list the cells that each member must still visit."""
     matches = _best_matches(block, block, count)
     worst = np.array([min(found) if len(found) == count else -1 for found in matches["similarity"]])
-    to_beat = iter(worst + tolerance)
-
-    home = block["cell"].iloc[0]
-    spacing = np.maximum(np.linalg.norm(centres.value - centres.value[home], axis=1), 1e-6)
-    visits = []
-    for piece in _in_pieces(np.stack(block["vector"]), centres.value):
-        # A vector in another cell lies beyond the plane halfway between the two centres, so the
-        # distance to that plane caps its similarity.
-        closeness = piece @ centres.value.T
-        to_border = np.clip((closeness[:, [home]] - closeness) / spacing, 0, 1)
-        visits += [np.flatnonzero(caps > next(to_beat)) for caps in np.sqrt(1 - to_border**2)]
+    visits = cells.to_visit(np.stack(block["vector"]), worst + tolerance)
     return matches.assign(vector=block["vector"], visits=visits)
-
-
-def _in_pieces(matrix: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(matrix, math.ceil(len(matrix) * len(centres) / _MAX_MATRIX_VALUES))
