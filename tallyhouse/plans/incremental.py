@@ -1,7 +1,10 @@
 """Keeping stored models current from loads alone, without reading the raw history again."""
 
+from bisect import bisect
+from collections.abc import Collection
 from datetime import date
-from itertools import pairwise
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,13 @@ from tallyhouse.models import star
 from tallyhouse.models.snapshots import SNAPSHOT_KEY, merge_snapshots, with_new
 from tallyhouse.models.staging import stage_snapshots
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.nearby import SEARCH_KEY, Extents, snapshots_around
 from tallyhouse.plans.site import Site
 from tallyhouse.schema import COUNTERS, struct_of
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.day_table import DayTable, days_of
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.warehouse import Warehouse
 
 _COUNTER_FACT = struct_of(
@@ -32,28 +38,41 @@ def counter_fact(site: Site) -> DayTable:
     return DayTable(site.spark, f"{site.root}/counter_fact", _COUNTER_FACT, "date_id")
 
 
+def _extents(site: Site) -> Extents:
+    return Extents(site.spark, f"{site.root}/counter_fact_extents")
+
+
+def _read_fact(site: Site, days: Collection[date] | None = None) -> DataFrame:
+    return counter_fact(site).read(days).withColumnRenamed("date_id", "snapshot_date")
+
+
 def build_counter_fact(site: Site, history: DataFrame) -> None:
     """Store the fact of a whole history, as the start for ``merge_loads_into_fact``."""
     rows = with_new(merge_snapshots(history), *COUNTERS)
-    counter_fact(site).replace_days(rows.withColumnRenamed("snapshot_date", "date_id"))
+    in_parallel(
+        site.spark,
+        lambda: counter_fact(site).replace_days(rows.withColumnRenamed("snapshot_date", "date_id")),
+        lambda: _extents(site).include(rows),
+    )
 
 
+@scratch_scope()
 def merge_loads_into_fact(site: Site, runs: DataFrame, load_rows: DataFrame) -> None:
     """Insert, update and delete fact rows so that the fact equals a full rebuild after the loads.
 
     Beyond the replaced days, only days on which some country's change has moved are rewritten.
-    Those hold the next snapshot of a country that was added, revised or removed.
+    Those hold the next snapshot of a country that was added, revised or removed. No more days
+    are read than it takes to find those snapshots and the ones before the replaced days.
     """
     final = final_loads(runs, tally_loads(load_rows)).collect()
     if not final:
         return
     replaced_days = {load.load_date for load in final}
     offered = load_rows.where(F.col("load_id").isin([load.load_id for load in final]))
-    incoming = merge_snapshots(offered).select(*SNAPSHOT_KEY, *COUNTERS)
+    incoming = materialize(merge_snapshots(offered).select(*SNAPSHOT_KEY, *COUNTERS), "incoming")
 
     table = counter_fact(site)
-    stored = table.read().withColumnRenamed("date_id", "snapshot_date")
-    series = _context(stored, table.days(), replaced_days, incoming).unionByName(
+    series = _neighbours(site, replaced_days, incoming).unionByName(
         incoming.withColumn("is_anchored", F.lit(True)), allowMissingColumns=True
     )
     changes = F.array(*star.FACT_CHANGES)
@@ -61,10 +80,10 @@ def merge_loads_into_fact(site: Site, runs: DataFrame, load_rows: DataFrame) ->
         F.col("is_anchored")
         & (among_days("snapshot_date", replaced_days) | (changes != F.col("stored_changes")))
     )
-    upserts = materialize(moved.select(stored.columns), "fact-upserts")
+    upserts = materialize(moved.drop("is_anchored", "stored_changes"), "fact-upserts")
 
     written_days = set(days_of(upserts))
-    unmoved = stored.where(among_days("snapshot_date", written_days - replaced_days)).join(
+    unmoved = _read_fact(site, written_days - replaced_days).join(
         upserts, list(SNAPSHOT_KEY), "left_anti"
     )
     table.replace_days(upserts.unionByName(unmoved).withColumnRenamed("snapshot_date", "date_id"))
@@ -72,32 +91,33 @@ def merge_loads_into_fact(site: Site, runs: DataFrame, load_rows: DataFrame) ->
         table.empty_day(day)
 
 
-def _context(
-    stored: DataFrame, stored_days: list[date], replaced_days: set[date], incoming: DataFrame
-) -> DataFrame:
-    """The remaining fact rows that a merge depends on or may have to correct.
+def _neighbours(site: Site, replaced_days: set[date], incoming: DataFrame) -> DataFrame:
+    """The fact rows next to each stretch of replaced days, for the countries in that stretch.
 
-    For a country present on all the days that border the replaced ones, those days are enough.
-    Only the other affected countries need their whole series. A row ``is_anchored`` if its
-    previous snapshot is sure to be at hand, so that its changes can be taken again.
+    A row after a stretch ``is_anchored``: its previous snapshot is sure to be among these rows or
+    the ``incoming`` ones, so its changes can be taken again.
     """
-    steps = list(pairwise(sorted(replaced_days.union(stored_days))))
-    days_before = {day for day, following in steps if following in replaced_days} - replaced_days
-    days_after = {day for previous, day in steps if previous in replaced_days} - replaced_days
-    border_days = days_before | days_after
-
-    border = stored.where(among_days("snapshot_date", border_days))
-    regular = border.groupBy("country_id").count().where(F.col("count") == len(border_days))
-    is_replaced = among_days("snapshot_date", replaced_days)
-    affected = incoming.select("country_id").union(stored.where(is_replaced).select("country_id"))
-    # Stored so that Spark sees how few these are, and filters the fact without shuffling it.
-    irregular = materialize(affected.subtract(regular.select("country_id")), "irregular")
-
-    nearby = border.join(regular, "country_id", "left_semi")
-    whole_series = stored.where(~is_replaced).join(irregular, "country_id", "left_semi")
-    return nearby.withColumn("is_anchored", among_days("snapshot_date", days_after)).unionByName(
-        whole_series.withColumn("is_anchored", F.lit(True))
+    extents = _extents(site)
+    if not extents.table.exists():
+        extents.include(_read_fact(site))
+    extents.include(incoming)
+
+    kept_days = sorted(set(counter_fact(site).days()) - replaced_days)
+    runs = groupby(sorted(replaced_days), key=lambda day: bisect(kept_days, day))
+    stretches = [list(days) for _, days in runs]
+    calendar = small_table(
+        site.spark,
+        ((day, stretch[0], stretch[-1]) for stretch in stretches for day in stretch),
+        "snapshot_date date, start date, end date",
     )
+    outgoing = _read_fact(site, replaced_days)
+    keys = incoming.select(*SNAPSHOT_KEY).union(outgoing.select(*SNAPSHOT_KEY))
+    affected = keys.join(F.broadcast(calendar), "snapshot_date").drop("snapshot_date").distinct()
+
+    around = snapshots_around(affected, 1, extents, kept_days, partial(_read_fact, site))
+    nearest = latest_per_key(around, SEARCH_KEY, [-F.abs(F.date_diff("snapshot_date", "edge"))])
+    columns = *SNAPSHOT_KEY, *COUNTERS, *star.FACT_CHANGES
+    return nearest.groupBy(*columns).agg(F.max("forward").alias("is_anchored"))
 
 
 def keyed_country_dimension(history: DataFrame) -> DataFrame:

@@ -6,9 +6,26 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import CHECKPOINT_DIR, materialize, materialized, scratch_folder
+from tallyhouse.session import in_parallel
+from tallyhouse.sources import files
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialized,
+    scratch_folder,
+    scratch_scope,
+)
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import data_files, day, history_of, rewritten_days, rows_of, snapshot
+from tests.support import (
+    data_files,
+    day,
+    history_of,
+    rewritten_days,
+    rows_of,
+    scratch_entries,
+    snapshot,
+)
 
 
 def failing_on(rows, country):
@@ -93,3 +110,32 @@ def test_a_copy_made_for_a_block_is_gone_afterwards(spark):
         path = Path(copy.inputFiles()[0].removeprefix("file://"))
         assert path.exists()
     assert not path.exists()
+
+
+def test_a_scope_removes_what_its_threads_stored_but_for_the_kept_result(spark):
+    before = scratch_entries(spark)
+
+    with scratch_scope() as keep:
+        (step,) = in_parallel(spark, lambda: materialize(spark.range(3), "step"))
+        result = keep(step, "result")
+
+    (left,) = scratch_entries(spark) - before
+    assert "result" in left and result.count() == 3
+
+
+def test_an_upsert_that_dies_while_committing_changes_nothing(spark, tmp_path, monkeypatch):
+    def rows(cases):
+        return history_of(spark, snapshot(0, "A", cases=cases))
+
+    def write_in_part(spark, path, text, write_text=files.write_text):
+        write_text(spark, path, text[:4])
+
+    table = KeyedTable(spark, str(tmp_path), ["country"], rows(0).schema)
+    table.upsert(rows(1))
+    with monkeypatch.context() as dying:
+        dying.setattr(files, "write_text", write_in_part)
+        table.upsert(rows(2))
+
+    assert rows_of(table.read(), "cases") == [(1,)]
+    table.upsert(rows(3))
+    assert rows_of(table.read(), "cases") == [(3,)]
