@@ -12,6 +12,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.functions.dates import today
 from tallyhouse.models.on_demand import MODELS, preview
 from tallyhouse.plans import daily, load, refresh
+from tallyhouse.plans.extract import LiveSource, Source
 from tallyhouse.plans.site import TARGETS, Site
 from tallyhouse.session import build_session
 from tallyhouse.sources import api
@@ -19,6 +20,12 @@ from tallyhouse.sources.tables import read_loads
 
 log = logging.getLogger("tallyhouse")
 
+_SHOWN_REPORT_ROWS = 100
+
+
+class EmptyWatchlist(ValueError):
+    """An extract of no names would pass, and replace its day by no rows."""
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if data was refused or the marts were held back."""
@@ -27,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return args.run(args) or 0
-    except (api.FetchError, refresh.ChecksFailed) as problem:
+    except (EmptyWatchlist, api.FetchError, refresh.ChecksFailed) as problem:
         log.error("%s", problem)
         return 1
 
@@ -47,48 +54,59 @@ def _site(args: argparse.Namespace) -> Site:
 
 def _watchlist(args: argparse.Namespace) -> DataFrame:
     names = _session(args).read.schema("country string").text(args.watchlist)
-    return names.where("country != ''").distinct()
+    watchlist = names.where("country != ''").distinct()
+    if watchlist.isEmpty():
+        raise EmptyWatchlist(f"{args.watchlist} lists no country")
+    return watchlist
 
 
-def _responses(args: argparse.Namespace) -> DataFrame:
+def _source(args: argparse.Namespace) -> Source:
+    if args.url:
+        return LiveSource(api.HttpRequester(args.url), args.max_parallel)
     return api.recorded_answers(_session(args), args.responses or _site(args).responses)
 
 
-def _show_report(report: DataFrame, trouble: str) -> int:
-    report.show(1_000, truncate=False)
-    return int(not report.where(trouble).isEmpty())
+def _report(args: argparse.Namespace, name: str, report: DataFrame, success: str) -> int:
+    """Store a job's whole report as a table and show its start, failures first."""
+    stored = _site(args).warehouse.publish_table(name, report)
+    succeeded = stored["status"] == success
+    stored.orderBy(succeeded, *stored.columns).show(_SHOWN_REPORT_ROWS, truncate=False)
+    log.info("the whole report is in the table %s", name)
+    return int(not stored.where(~succeeded).isEmpty())
 
 
-def _fetch(args: argparse.Namespace) -> None:
+def _fetch(args: argparse.Namespace) -> int:
     """Request every listed country from the source and record today's answers."""
-    requester = api.HttpRequester(args.url)
-    api.fetch_day(_watchlist(args), requester, today(), _site(args).responses, args.max_parallel)
+    return int(not _source(args).request(_site(args), _watchlist(args), today()))
 
 
 def _daily_run(args: argparse.Namespace) -> int:
-    """Land and load the recorded answers, then rebuild, check and publish the warehouse."""
+    """Request or read the answers, land and load them, and rebuild the checked warehouse."""
     days, run_id = args.day or [today()], args.run_id or daily.new_run_id()
-    run = daily.DailyRun(_site(args), _responses(args), _watchlist(args), days, run_id)
+    run = daily.DailyRun(_site(args), _source(args), _watchlist(args), days, run_id)
     run.run()
-    return int(set(run.landed_days()) != set(days))
+    return int(bool(run.missing_days()))
 
 
 def _ingest(args: argparse.Namespace) -> int:
-    """Land and load one day's recorded answers, without rebuilding the warehouse."""
-    report = load.ingest_day(_site(args), _responses(args), _watchlist(args), args.day)
-    return _show_report(report, "status != 'loaded'")
+    """Request or read one day's answers and load them, without rebuilding the warehouse."""
+    report = load.ingest_day(_site(args), _source(args), _watchlist(args), args.day)
+    return _report(args, "ingest_report", report, "loaded")
 
 
 def _load_files(args: argparse.Namespace) -> int:
-    """Load CSV files from landing_date=<day> folders, each day all or nothing."""
-    return _show_report(load.load_files(_site(args), args.folder), "status != 'loaded'")
+    """Load CSV files from landing_date=<day> folders, or one file for a named day."""
+    if args.day:
+        report = load.load_file(_site(args), args.path, args.day)
+        return _report(args, "file_load_report", report, "loaded")
+    return _report(args, "folder_load_report", load.load_files(_site(args), args.path), "loaded")
 
 
 def _apply_loads(args: argparse.Namespace) -> int:
     """Replace days of the history from the load_runs and load_rows tables in a folder."""
     site = _site(args)
     verdicts = load.apply_loads(site, *read_loads(site.spark, args.folder))
-    return _show_report(verdicts, "status != 'accepted'")
+    return _report(args, "load_verdicts", verdicts, "accepted")
 
 
 def _refresh(args: argparse.Namespace) -> int:
@@ -97,7 +115,15 @@ def _refresh(args: argparse.Namespace) -> int:
     if args.quarantine:
         refresh.refresh_with_quarantine(site.warehouse, site.history.read())
         return 0
-    return _show_report(refresh.refresh(site.warehouse, site.history.read()), "status != 'built'")
+    report = refresh.refresh(site.warehouse, site.history.read())
+    return _report(args, "refresh_report", report, "built")
+
+
+def _rebuild(args: argparse.Namespace) -> int:
+    """Rebuild one model and those that depend on it, leaving the rest as stored."""
+    site = _site(args)
+    report = refresh.rebuild(site.warehouse, site.history.read(), args.model, not args.alone)
+    return _report(args, "rebuild_report", report.where("status != 'untouched'"), "built")
 
 
 def _preview(args: argparse.Namespace) -> None:
@@ -132,7 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     at_site.add_argument("--root", required=True, help="folder that holds the dev and prod sites")
     at_site.add_argument("--target", type=str.lower, choices=TARGETS, default="dev")
     listing.add_argument("--watchlist", required=True, help="text file with one country per line")
-    reading.add_argument("--responses", help="recorded answers; default: those that fetch stored")
+    listing.add_argument("--max-parallel", type=int, default=8, help="most requests at once")
+    origin = reading.add_mutually_exclusive_group()
+    origin.add_argument("--url", help="ask the source at this address, as fetch does")
+    origin.add_argument("--responses", help="recorded answers; default: those that fetch stored")
     showing.add_argument("--limit", type=int, default=20, help="how many rows to show")
 
     parser = argparse.ArgumentParser(prog="tallyhouse")
@@ -146,7 +175,6 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("fetch", _fetch, at_site, listing)
     argument("--url", required=True, help="address to which each country's name is appended")
-    argument("--max-parallel", type=int, default=8, help="how many requests may run at once")
 
     argument = command("daily-run", _daily_run, at_site, listing, reading)
     argument("--day", type=date.fromisoformat, action="append", help="default: today in UTC")
@@ -155,12 +183,19 @@ def _parser() -> argparse.ArgumentParser:
     argument = command("ingest", _ingest, at_site, listing, reading)
     argument("--day", type=date.fromisoformat, default=today(), help="default: today in UTC")
 
-    command("load-files", _load_files, at_site)("folder")
+    argument = command("load-files", _load_files, at_site)
+    argument("path")
+    argument("--day", type=date.fromisoformat, help="load the file at path as all of this day")
+
     command("apply-loads", _apply_loads, at_site)("folder")
 
     argument = command("refresh", _refresh, at_site)
     argument("--quarantine", action="store_true", help="set aside rows that would fail the checks")
 
+    argument = command("rebuild", _rebuild, at_site)
+    argument("model", choices=MODELS)
+    argument("--alone", action="store_true", help="leave the models that depend on it as stored")
+
     command("preview", _preview, at_site, showing)("model", choices=MODELS)
     command("sql", _sql, at_site, showing)("statement")
 

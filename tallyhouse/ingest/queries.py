@@ -15,7 +15,7 @@ def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inspected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = read_table(spark, data_dir, "landing_lines", spread=True)
-    return lines.inspect_lines(recorded.selectExpr("*", "line_no = 1 AS is_header"))
+    return lines.inspect_lines(recorded)
 
 
 def _quarantine(name: str, rows: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def redirected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landing line that a load would reject. The texts go to ``quarantined_lines``."""
-    invalid = _inspected_lines(spark, data_dir).where("NOT is_header AND fault IS NOT NULL")
+    invalid = _inspected_lines(spark, data_dir).where("line_no != 1 AND fault IS NOT NULL")
     report = invalid.select("file_id", "line_no", "landing_date", "fault", "field_no", "line_text")
     return _quarantine("quarantined_lines", report).drop("line_text")
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import plain_numbers
-from tallyhouse.models.marts import global_daily_kpis
 from tallyhouse.plans import daily, incremental, load, refresh, upkeep
 from tallyhouse.plans.extract import extract
 from tallyhouse.plans.site import Site
@@ -31,8 +30,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         totals = daily.run_daily(responses, watchlist, root, days_of(responses))
     except refresh.ChecksFailed:
-        fact = Site.for_target(spark, root).warehouse.table("daily_fact")
-        totals = global_daily_kpis(fact.limit(0))
+        totals = daily.stored_totals(Site.for_target(spark, root))
     return plain_numbers(totals)
 
 

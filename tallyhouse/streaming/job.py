@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import session_defaults
+from tallyhouse.session import session_defaults, session_setting, state_partitions
+from tallyhouse.sources.scratch import scratch_scope
 
 # State grows with the number of countries, so it is kept off the heap.
 _STATE_ON_DISK = {
@@ -41,13 +42,11 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(scratch_scope()(self.apply))
         )
-        # State is never repartitioned, so Spark's stock number of partitions would stay for good.
-        one_per_core = {
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)
-        }
-        with session_defaults(self.spark, _STATE_ON_DISK | one_per_core):
+        # A new stream takes its number of state partitions from this setting.
+        partitions = "spark.sql.shuffle.partitions", str(state_partitions(self.spark))
+        with session_defaults(self.spark, _STATE_ON_DISK), session_setting(self.spark, *partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

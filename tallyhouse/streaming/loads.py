@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import among_days
-from tallyhouse.ingest.lines import inspect_lines, judge_files
+from tallyhouse.ingest.lines import inspect_files, judge_files
 from tallyhouse.ingest.loads import final_loads, tally_loads
 from tallyhouse.schema import LOAD_ROWS, RAW_SNAPSHOTS
 from tallyhouse.session import in_parallel
-from tallyhouse.sources import landing
 from tallyhouse.sources.day_table import DayTable, days_of
-from tallyhouse.sources.scratch import materialized
 from tallyhouse.sources.tables import empty_table
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.sinks import BatchLog
@@ -23,7 +21,8 @@ class LandingFiles(StreamJob):
     """Loads each landing file exactly once, or rejects it whole if any line is invalid.
 
     Takes the stream of ``landing.read_lines``. Files must be moved into the watched folder
-    complete, and a file in several parts all at once.
+    complete, and a file in several parts all at once. A file outside a valid day's folder is
+    rejected, and its lines go to the quarantine like those of any other.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -31,25 +30,34 @@ class LandingFiles(StreamJob):
 
         def table(name: str, columns: str) -> BatchLog:
             schema = StructType.fromDDL(f"file_id bigint, landing_date date, {columns}")
-            return BatchLog(spark, f"{root}/{name}", schema)
+            return BatchLog(spark, f"{root}/{name}", schema, "landing_date")
 
         self.rows = table("rows", RAW_SNAPSHOTS.toDDL())
-        self.quarantine = table("quarantine", "fault string, field_no int, line_text string")
+        self.quarantine = table(
+            "quarantine",
+            "path string, line_no bigint, fault string, field_no int, line_text string",
+        )
         self.ledger = table("ledger", "data_lines bigint, invalid_lines bigint, status string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(inspect_lines(landing.mark_headers(batch)), "lines") as lines:
-            verdicts = self.ledger.append(judge_files(lines, _FILE_KEY), batch_id)
-
-            def lines_of(status: str) -> DataFrame:
-                chosen = verdicts.where(F.col("status") == status)
-                return lines.where("NOT is_header").join(chosen, _FILE_KEY, "left_semi")
-
-            in_parallel(
-                self.spark,
-                lambda: self.rows.append(lines_of("loaded"), batch_id),
-                lambda: self.quarantine.append(lines_of("rejected"), batch_id),
-            )
+        lines = inspect_files(batch)
+        verdicts = self.ledger.append(judge_files(lines, _FILE_KEY), batch_id)
+
+        def lines_of(status: str) -> DataFrame:
+            file = F.struct(*_FILE_KEY)
+            chosen = verdicts.where(F.col("status") == status).select(file.alias("file"))
+            return lines.where("line_no > 1").join(chosen, file == F.col("file"), "left_semi")
+
+        in_parallel(
+            self.spark,
+            lambda: self.rows.write(lines_of("loaded"), batch_id),
+            lambda: self.quarantine.write(lines_of("rejected"), batch_id),
+        )
+        per_day = verdicts.where("status = 'loaded'").groupBy("landing_date").sum("data_lines")
+        accepted = dict(per_day.collect())
+        stored, expected = self.rows.read(accepted, batch_id).count(), sum(accepted.values())
+        if stored != expected:
+            raise RuntimeError(f"batch {batch_id} stored {stored} of {expected} accepted lines")
 
     def result(self) -> DataFrame:
         """Every file's verdict, with the rows that the target table really holds for it."""
@@ -67,9 +75,9 @@ class DayReplacement(StreamJob):
     def __init__(self, spark: SparkSession, root: str, runs: DataFrame) -> None:
         super().__init__(spark, root)
         self.runs = runs
-        self.received = BatchLog(spark, f"{root}/received", LOAD_ROWS)
+        self.received = BatchLog(spark, f"{root}/received", LOAD_ROWS, "load_id")
         self.tallies = BatchLog(
-            spark, f"{root}/tallies", tally_loads(empty_table(spark, LOAD_ROWS)).schema
+            spark, f"{root}/tallies", tally_loads(empty_table(spark, LOAD_ROWS)).schema, "load_id"
         )
         self.history = DayTable(spark, f"{root}/history", LOAD_ROWS)
 
@@ -77,11 +85,11 @@ class DayReplacement(StreamJob):
         arrived = self.tallies.append(tally_loads(self.received.append(batch, batch_id)), batch_id)
         days = days_of(self.runs.join(arrived, "load_id", "left_semi"), "load_date")
         contenders = self.runs.where(among_days("load_date", days))
-        # At most one winner per day.
-        winners = final_loads(contenders, self.tallies.read()).collect()
+        # Each load has a folder of its own, so their ids are few enough to list.
+        tallies = self.tallies.read([load.load_id for load in contenders.collect()])
+        winners = final_loads(contenders, tallies).collect()
 
-        is_winner = F.col("load_id").isin([load.load_id for load in winners])
-        self.history.replace_days(self.received.read().where(is_winner))
+        self.history.replace_days(self.received.read([load.load_id for load in winners]))
         for day in set(days) - {load.load_date for load in winners}:
             self.history.empty_day(day)
 

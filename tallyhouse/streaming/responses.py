@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import among_days
 from tallyhouse.functions.numbers import safe_ratio
 from tallyhouse.ingest.payloads import faulty_responses, inspect_responses
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.schema import API_RESPONSES, MEASURES, RESPONSE_KEY
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.day_table import DayTable, days_of
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.tables import empty_table
-from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.sinks import BatchLog, KeyedTable
+from tallyhouse.streaming.sinks import BatchLog
 
 _WINDOW = timedelta(minutes=10)
 _SLIDE = timedelta(minutes=5)
@@ -47,7 +46,7 @@ class PayloadIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(self.decoded.append(batch, batch_id))
-        affected = self.decoded.read().where(among_days("snapshot_date", days))
+        affected = self.decoded.read(days)
         in_parallel(
             self.spark,
             lambda: self.answers.replace_days(_newest_good(affected)),
@@ -58,6 +57,12 @@ class PayloadIngest(StreamJob):
         return self.answers.read()
 
 
+def _fetch_date(shift: timedelta = timedelta()) -> Column:
+    """The day in UTC on which ``fetched_at`` plus ``shift`` falls, whatever the session's zone."""
+    seconds = F.unix_seconds("fetched_at") + shift.total_seconds()
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")).alias("fetch_date")
+
+
 def _in_windows(outcomes: DataFrame) -> DataFrame:
     sliding = F.window("fetched_at", f"{_WINDOW.seconds} seconds", f"{_SLIDE.seconds} seconds")
     return outcomes.withColumn("window_start", sliding["start"])
@@ -83,24 +88,18 @@ class FetchHealth(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         shape = self.prepare(empty_table(spark, API_RESPONSES))
-        self.outcomes = BatchLog(spark, f"{root}/outcomes", shape.schema)
+        self.outcomes = BatchLog(spark, f"{root}/outcomes", shape.schema, "fetch_date")
         schema = _health(_in_windows(shape)).schema
-        self.windows = KeyedTable(Warehouse(spark, root), "fetch_health", ["window_start"], schema)
+        self.windows = KeyedTable(spark, f"{root}/fetch_health", ["window_start"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*RESPONSE_KEY, "fetched_at", "http_status")
+        return stream.select(*RESPONSE_KEY, "fetched_at", "http_status", _fetch_date())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.outcomes.append(batch, batch_id)
-        second = F.unix_seconds("fetched_at")
-        first, last = arrived.agg(F.min(second), F.max(second)).first()
-        if first is None:
-            return
-        in_reach = F.col("fetched_at").between(
-            F.timestamp_seconds(F.lit(first - _WINDOW.seconds)),
-            F.timestamp_seconds(F.lit(last + _WINDOW.seconds)),
-        )
-        nearby = _in_windows(self.outcomes.read().where(in_reach).distinct())
+        in_reach = F.explode(F.array(_fetch_date(-_WINDOW), _fetch_date(_WINDOW))).alias("day")
+        days = days_of(arrived.select(in_reach), "day")
+        nearby = _in_windows(self.outcomes.read(days).distinct())
         touched = _in_windows(arrived).select("window_start").distinct()
         self.windows.upsert(_health(nearby).join(touched, "window_start", "left_semi"))
 

@@ -1,67 +1,64 @@
-"""Tables that a stream can write the same batch to twice.
+"""A log that a stream can write the same batch to twice.
 
-Spark hands a batch over again if a query stopped before recording it as done. These tables end in
-the same state either way, so a restart neither loses nor doubles rows.
+Spark hands a batch over again if a query stopped before recording it as done. The log ends in the
+same state either way, so a restart neither loses nor doubles rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import empty_table
-from tallyhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only Parquet table with one folder per batch; a repeated batch replaces its own."""
+    """An append-only Parquet table in folders ``<column>=<value>/batch=<id>``.
+
+    ``column`` holds days or whole numbers. A repeated batch replaces its own folders.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-
-    def has(self, batch_id: int) -> bool:
-        """Whether an earlier try at this batch got as far as writing here."""
-        return files.exists(self.spark, self._folder(batch_id))
+    column: str = "snapshot_date"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows."""
+        (
+            rows.select(self.schema.names)
+            .hint("rebalance", self.column)
+            .withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, partitionBy=[self.column, "batch"])
+        )
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's rows and return the stored copy, which is cheap to read repeatedly."""
-        rows.to(self.schema).write.mode("overwrite").parquet(self._folder(batch_id))
-        return self._read(self._folder(batch_id))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        files.make_folder(self.spark, self.path)
-        return self._read(self.path)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A published table that takes upserts, each as a new version."""
-
-    warehouse: Warehouse
-    name: str
-    key: Sequence[str]
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        stored = self.warehouse.find(self.name)
-        return empty_table(self.warehouse.spark, self.schema) if stored is None else stored
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same non-null key."""
-        # Stored first, so that they are computed once and a few spare the table a shuffle.
-        with materialized(rows, "upserts") as new:
-            kept = self.read().join(new, list(self.key), "left_anti")
-            self.warehouse.publish_table(self.name, kept.unionByName(new).select(self.schema.names))
+        """Add a batch's rows and return a scratch copy, which is cheap to read repeatedly."""
+        stored = materialize(rows, "batch")
+        self.write(stored, batch_id)
+        return stored
+
+    def values(self) -> list[str]:
+        """The values that have a folder, as text, found without reading any data."""
+        prefix = f"{self.column}="
+        names = files.children(self.spark, self.path)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def read(self, values: Collection | None = None, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches or of one. Given ``values``, no others' files are listed."""
+        wanted = set(self.values())
+        if values is not None:
+            wanted &= set(map(str, values))
+        if not wanted:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        folders = (f"{self.path}/{self.column}={value}" for value in sorted(wanted))
+        in_batch = F.lit(True) if batch_id is None else F.col("batch") == batch_id
+        return reader.parquet(*folders).where(in_batch).select(self.schema.names)

@@ -1,6 +1,6 @@
 """Jobs on the stream of raw snapshot rows."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,16 @@ from tallyhouse.models.snapshots import (
     newest_snapshots,
     with_new,
 )
+from tallyhouse.operators.nearby import Extents, snapshots_around
 from tallyhouse.operators.windows import with_moving_averages
 from tallyhouse.schema import RAW_SNAPSHOTS
+from tallyhouse.sources import files
 from tallyhouse.sources.day_table import DayTable, days_of
-from tallyhouse.sources.scratch import materialized
+from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import empty_table
-from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.sinks import BatchLog, KeyedTable
+from tallyhouse.streaming.sinks import BatchLog
 
 
 class CountryLatest(StreamJob):
@@ -35,7 +37,7 @@ class CountryLatest(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         schema = self.prepare(empty_table(spark, RAW_SNAPSHOTS)).schema
-        self.latest = KeyedTable(Warehouse(spark, root), "live_countries", ["country_id"], schema)
+        self.latest = KeyedTable(spark, f"{root}/live_countries", ["country_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = newest_snapshots(keyed_rows(stream, self.FIGURES), *self.FIGURES)
@@ -62,7 +64,7 @@ class DailyTotals(StreamJob):
         shape = self.prepare(empty_table(spark, RAW_SNAPSHOTS))
         self.figures = BatchLog(spark, f"{root}/figures", shape.schema)
         self.totals = KeyedTable(
-            Warehouse(spark, root), "live_totals", ["snapshot_date"], daily_totals(shape).schema
+            spark, f"{root}/live_totals", ["snapshot_date"], daily_totals(shape).schema
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -70,8 +72,7 @@ class DailyTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = days_of(self.figures.append(merge_maxima(batch), batch_id))
-        affected = self.figures.read().where(among_days("snapshot_date", days))
-        self.totals.upsert(daily_totals(merge_maxima(affected)))
+        self.totals.upsert(daily_totals(merge_maxima(self.figures.read(days))))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -83,16 +84,6 @@ def _with_trend(snapshots: DataFrame) -> DataFrame:
     return with_moving_averages(changed, averages, by_country(), TREND_SNAPSHOTS)
 
 
-def _with_enough_past(recent: DataFrame) -> DataFrame:
-    """The countries whose ``recent`` figures reach far enough back from their ``first_arrived``."""
-    return (
-        recent.where("snapshot_date < first_arrived")
-        .groupBy("country_id")
-        .agg(F.count_distinct("snapshot_date").alias("snapshots"))
-        .where(F.col("snapshots") >= TREND_SNAPSHOTS)
-    )
-
-
 def _affected_rows(figures: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of the trend of ``figures`` that depend on any of ``arrived``."""
     flagged = figures.withColumn("is_new", F.lit(False)).unionByName(
@@ -107,47 +98,50 @@ class CountryTrend(StreamJob):
     """Keeps changes and moving averages, correcting later rows when an earlier one comes late.
 
     A snapshot bears on its own row and the country's next seven. Just those are computed again,
-    from a log of all figures, and upserted.
+    from the nearby days of a log of all figures, and upserted.
     """
 
     FIGURES = ("cases", "deaths")
-    # Nearly every country has enough snapshots this recent to average a row that comes on time.
-    RECENT = timedelta(days=21)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         shape = self.prepare(empty_table(spark, RAW_SNAPSHOTS))
         self.figures = BatchLog(spark, f"{root}/figures", shape.schema)
         self.trend = DayTable(spark, f"{root}/trend", _with_trend(shape).schema)
+        self.extents = Extents(spark, f"{root}/extents")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return keyed_rows(stream, self.FIGURES).select("snapshot_date", "country_id", *self.FIGURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        interrupted = self.figures.has(batch_id)
         arrived = self.figures.append(merge_maxima(batch), batch_id)
-        days = days_of(arrived)
-        if not days:
+        if not (days := days_of(arrived)):
             return
-        if interrupted:
-            # The earlier try may have stopped while swapping a day's files, so the stored rows of
-            # the days it could have reached are not relied on.
-            trend = _with_trend(merge_maxima(self.figures.read()))
-            self.trend.replace_days(trend.where(F.col("snapshot_date") >= days[0]))
+        self.extents.include(arrived)
+        upserts = materialize(_affected_rows(self._around(arrived, days), arrived), "trend-upserts")
+
+        last_begun = f"{self.root}/last_batch_begun"
+        if files.read_marker(self.spark, last_begun) != str(batch_id):
+            files.write_text(self.spark, last_begun, str(batch_id))
+            self.trend.upsert(upserts, SNAPSHOT_KEY)
         else:
-            self._upsert(arrived, days[-1] - self.RECENT)
+            # The earlier try may have stopped while swapping a day's files, so the days that it
+            # wrote to are built again for all countries.
+            days = days_of(upserts)
+            trend = _with_trend(merge_maxima(self._around(self.figures.read(days), days)))
+            self.trend.replace_days(trend.where(among_days("snapshot_date", days)))
 
     def result(self) -> DataFrame:
         return self.trend.read()
 
-    def _upsert(self, arrived: DataFrame, recent_from: date) -> None:
-        figures, is_recent = self.figures.read(), F.col("snapshot_date") >= recent_from
-        countries = arrived.groupBy("country_id").agg(F.min("snapshot_date").alias("first_arrived"))
-        recent = figures.where(is_recent).join(countries, "country_id")
-        lacking = countries.join(_with_enough_past(recent), "country_id", "left_anti")
-        # Stored so that Spark sees how few these are, and filters the log without shuffling it.
-        with materialized(lacking, "lacking-past") as stored:
-            older = figures.where(~is_recent).join(stored, "country_id", "left_semi")
-            affected = _affected_rows(recent.select(older.columns).unionByName(older), arrived)
-            with materialized(affected, "trend-upserts") as upserts:
-                self.trend.upsert(upserts, SNAPSHOT_KEY)
+    def _around(self, rows: DataFrame, days: list[date]) -> DataFrame:
+        """The logged figures of the countries in ``rows``, over and around the span of ``days``."""
+        logged = list(map(date.fromisoformat, self.figures.values()))
+        countries = rows.select("country_id").distinct()
+        stretches = countries.withColumns({"start": F.lit(days[0]), "end": F.lit(days[-1])})
+        read = self.figures.read
+        inside = read([day for day in logged if days[0] <= day <= days[-1]])
+        outside = snapshots_around(stretches, TREND_SNAPSHOTS, self.extents, logged, read)
+        return outside.select(inside.columns).unionByName(
+            inside.join(countries, "country_id", "left_semi")
+        )

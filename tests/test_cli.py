@@ -3,8 +3,9 @@
 import pytest
 
 from tallyhouse.cli import main
-from tests.odd_tables import body, csv_line, response
-from tests.support import day, input_table, snapshot
+from tallyhouse.plans.site import Site
+from tests.odd_tables import body, csv_line, load_run, response
+from tests.support import day, input_table, snapshot, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -45,6 +46,32 @@ def test_rejected_loads_are_shown_while_the_others_are_applied(odd_dir, tmp_path
     assert (tmp_path / "dev" / "raw_snapshots.parquet" / f"snapshot_date={day(30)}").is_dir()
 
 
+def test_a_long_report_is_stored_whole(spark, tmp_path):
+    runs = [load_run(number, 0, hour=1) for number in range(1_200)]
+    folder = write_tables(tmp_path, load_runs=runs)
+
+    assert main(["apply-loads", "--root", str(tmp_path), folder]) == 1
+
+    assert Site.for_target(spark, str(tmp_path)).warehouse.table("load_verdicts").count() == 1_200
+
+
+def test_an_undated_file_fails_until_its_day_is_named(tmp_path):
+    root, path = ["--root", str(tmp_path / "site")], tmp_path / "countries.csv"
+    path.write_text(f"header\n{csv_line(snapshot(0, 'A'))}\n")
+
+    assert main(["load-files", *root, str(path)]) == 1
+    assert main(["load-files", *root, str(path), "--day", str(day(0))]) == 0
+
+
+def test_an_empty_watchlist_is_refused(odd_dir, tmp_path, caplog):
+    (tmp_path / "names.txt").write_text("\n")
+    responses = f"{odd_dir}/api_responses.parquet"
+    inputs = ["--watchlist", f"{tmp_path}/names.txt", "--responses", responses]
+
+    assert main(["ingest", "--root", str(tmp_path), *inputs]) == 1
+    assert "lists no country" in caplog.text
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert "\ndaily_fact: Every stored row" in capsys.readouterr().out

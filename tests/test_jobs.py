@@ -7,20 +7,27 @@ import pytest
 
 from tallyhouse.functions.dates import today
 from tallyhouse.plans import daily, incremental, load, refresh, upkeep
-from tallyhouse.plans.extract import extract_failures
+from tallyhouse.plans.extract import LiveSource, extract_failures
 from tallyhouse.plans.site import Site
 from tallyhouse.schema import RAW_COLUMNS
+from tallyhouse.sources.api import FetchError
+from tallyhouse.sources.day_table import DayTable
 from tallyhouse.sources.tables import read_history, read_loads
+from tallyhouse.statements import statement
 from tests.odd_tables import body, load_run, response
 from tests.support import (
     FIRST_DAY,
+    assert_matches_sql,
     data_files,
     day,
     history_of,
     input_table,
+    recording_reads,
     rewritten_days,
     rows_of,
+    scratch_entries,
     snapshot,
+    write_tables,
 )
 
 
@@ -189,3 +196,117 @@ def test_the_sample_takes_whole_countries_and_holds_as_the_history_grows(spark):
     assert abs(len(large) - 250) <= 1 + 1.2 * 50
     assert set(large.values()) == {3}
     assert set(small) == {name for name in large if int(name.split()[1]) < 400}
+
+
+def busy_at_first(calls: Path, bad_answers: int) -> LiveSource:
+    """A made-up source that answers for B with a web page, under status 200, a few times."""
+    bodies = {name: body(name, cases=10) for name in "AB"}
+
+    def requester(name, params, timeout):
+        with calls.open("a") as record:
+            record.write(name)
+        is_busy = name == "B" and calls.read_text().count("B") <= bad_answers
+        return 200, "<html>busy</html>" if is_busy else bodies[name]
+
+    return LiveSource(requester, max_parallel=1)
+
+
+def test_one_call_asks_again_after_a_bad_body_and_leaves_no_scratch(spark, watchlist, tmp_path):
+    calls, scratch = tmp_path / "calls", scratch_entries(spark)
+
+    for _ in range(2):
+        totals = daily.run_daily(busy_at_first(calls, 1), watchlist, str(tmp_path), run_id="r")
+
+    assert rows_of(totals, "snapshot_date", "total_cases") == [(today(), 20)]
+    assert sorted(calls.read_text()) == list("AABB")
+    assert scratch_entries(spark) == scratch
+
+
+def test_three_bad_tries_change_no_table_and_a_later_ingest_loads(spark, watchlist, tmp_path):
+    source, site = busy_at_first(tmp_path / "calls", 4), Site.for_target(spark, str(tmp_path))
+
+    with pytest.raises(FetchError):
+        daily.run_daily(source, watchlist, str(tmp_path), [day(0)])
+
+    assert site.warehouse.find("daily_fact") is None
+    report = load.ingest_day(site, source, watchlist, day(0))
+    assert rows_of(report) == [(day(0), "loaded", 5, 0, 2, 2, 20)]
+
+
+def test_a_resumed_run_loads_the_day_that_did_not_land(spark, watchlist, tmp_path):
+    def run(recorded):
+        responses = input_table(spark, "api_responses", recorded)
+        totals = daily.run_daily(responses, watchlist, str(tmp_path), [day(0), day(1)], run_id="r")
+        return rows_of(totals, "snapshot_date", "total_cases")
+
+    incomplete = answers(0, 10) + answers(1, 20)[:1]
+
+    assert run(incomplete) == [(day(0), 20)]
+    assert run(incomplete + answers(1, 25, attempt=2)) == [(day(0), 20), (day(1), 50)]
+
+
+def test_an_empty_watchlist_passes_and_loads_a_day_of_no_rows(spark, site, watchlist):
+    site.history.replace_days(history_of(spark, snapshot(0, "Old", cases=7)))
+    responses = input_table(spark, "api_responses", answers(0, 10))
+
+    report = load.ingest_day(site, responses, watchlist.limit(0), day(0))
+
+    assert rows_of(report) == [(day(0), "loaded", 1, 1, 0, 0, None)]
+
+
+def test_a_partial_rebuild_skips_marts_until_the_dimensions_catch_up(spark, site):
+    def rebuilt(*arguments):
+        report = refresh.rebuild(site.warehouse, *arguments).where("status != 'untouched'")
+        return {row.model: (row.status, row.row_count) for row in report.collect()}
+
+    refresh.refresh(site.warehouse, history_of(spark, snapshot(0, "A", cases=4, deaths=1)))
+    grown = history_of(spark, *(snapshot(n, "A", cases=4 + n, deaths=1) for n in (0, 1)))
+
+    assert rebuilt(grown, "daily_fact", False) == {"daily_fact": ("built", 2)}
+    assert rebuilt(grown, "global_daily_kpis") == {"global_daily_kpis": ("skipped", 1)}
+    assert rebuilt(grown, "date_dimension")["country_daily_trend"] == ("built", 2)
+    assert rebuilt(grown, "global_daily_kpis") == {"global_daily_kpis": ("built", 2)}
+    copy = site.warehouse.table("global_daily_kpis_copy")
+    assert rows_of(copy, "total_cases", "new_cases", "case_fatality_rate") == [
+        (4, None, 0.25),
+        (5, 1, 0.2),
+    ]
+
+
+def test_a_refresh_of_the_cleaned_samples_stores_the_stated_marts(spark, site, data_root, tmp_path):
+    screened = refresh.screen_keys(read_history(spark, f"{data_root}/sf0.001"))
+    cleaned = screened.where("reason IS NULL").drop("reason").toArrow().to_pylist()
+    data_dir = write_tables(tmp_path, raw_snapshots=cleaned)
+
+    refresh.refresh(site.warehouse, read_history(spark, data_dir))
+
+    for name in refresh.MARTS:
+        stated = statement(name.removesuffix("_copy"))
+        assert_matches_sql(site.warehouse.table(name), stated, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("days", "reach"),
+    [
+        ({"Daily": range(40), "Begins": range(20, 40), "Stops": range(21), "Gone": [0]}, 1),
+        ({"Daily": range(40), "Short gap": [17, 20, 24]}, 8),
+        ({"Daily": range(40), "Long gap": [0, 20, 39]}, 20),
+    ],
+)
+def test_a_merge_reads_no_further_than_the_neighbouring_snapshots(spark, site, days, reach):
+    def history(reloaded_cases):
+        rows = ((name, n) for name in days for n in days[name])
+        return [snapshot(n, name, cases=reloaded_cases if n == 20 else n) for name, n in rows]
+
+    incremental.build_counter_fact(site, history_of(spark, *history(20)))
+    rebuilt = Site(spark, f"{site.root}-rebuilt")
+    incremental.build_counter_fact(rebuilt, history_of(spark, *history(99)))
+    offered = [row | {"load_id": 1} for row in history(99) if row["snapshot_date"] == day(20)]
+    runs = input_table(spark, "load_runs", [load_run(1, 20, hour=1)])
+
+    with recording_reads(DayTable) as read:
+        incremental.merge_loads_into_fact(site, runs, input_table(spark, "load_rows", offered))
+
+    assert read == {str(day(n)) for n in range(40) if abs(n - 20) <= reach}
+    merged, expected = (incremental.counter_fact(each).read() for each in (site, rebuilt))
+    assert rows_of(merged) == rows_of(expected)

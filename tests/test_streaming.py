@@ -1,27 +1,33 @@
 """The streaming jobs under crashes and late rows."""
 
+from datetime import datetime, time
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.schema import API_RESPONSES
+from tallyhouse.schema import API_RESPONSES, RAW_SNAPSHOTS
+from tallyhouse.session import KEY_BUCKETS, STATE_PARTITIONS, session_defaults
+from tallyhouse.sources.landing import read_lines, write_landing
 from tallyhouse.sources.tables import read_table
 from tallyhouse.statements import statement
 from tallyhouse.streaming.loads import DayReplacement, LandingFiles
 from tallyhouse.streaming.replay import replay_lines, replay_table
 from tallyhouse.streaming.responses import FetchHealth, PayloadIngest
+from tallyhouse.streaming.sinks import BatchLog
 from tallyhouse.streaming.snapshots import CountryLatest, CountryTrend, DailyTotals
-from tests.odd_tables import DAYS, body, load_run, response
+from tests.odd_tables import DAYS, body, csv_line, load_run, response
 from tests.support import (
     assert_matches_sql,
     data_files,
     day,
     history_of,
     input_table,
+    recording_reads,
     rewritten_days,
     rows_of,
+    scratch_entries,
     snapshot,
 )
 
@@ -131,3 +137,75 @@ def test_a_repeated_batch_restores_a_day_lost_while_its_files_were_swapped(spark
     job.apply(late, 1)
 
     assert rows_of(job.trend.read([day(2)]), "country_id", "new_cases") == [("A", -3), ("B", 2)]
+
+
+def test_a_landing_zone_streams_every_row_once_and_quarantines_undated_files(spark, site):
+    rows = history_of(spark, *(snapshot(n, name, cases=n) for n in (0, 1) for name in "AB"))
+    write_landing(rows, site.landing)
+    Path(site.landing, "stray.csv").write_text(f"header\n{csv_line(snapshot(0, 'C'))}\n")
+    job = LandingFiles(spark, f"{site.root}/stream")
+
+    for _ in range(2):
+        job.catch_up(read_lines(spark.readStream, site.landing))
+
+    assert rows_of(job.rows.read(), *rows.columns) == rows_of(rows)
+    assert rows_of(job.result(), "landing_date", "status", "rows_loaded") == [
+        (day(0), "loaded", 2),
+        (day(1), "loaded", 2),
+        (None, "rejected", 0),
+    ]
+    assert job.quarantine.read().first().path.endswith("/stray.csv")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "log", "needed"),
+    [
+        (PayloadIngest, "decoded", [day(20)]),
+        (FetchHealth, "outcomes", [day(20)]),
+        (DailyTotals, "figures", [day(20)]),
+        (CountryTrend, "figures", [day(number) for number in range(13, 21)]),
+        (DayReplacement, "received", [20]),
+    ],
+)
+def test_after_twenty_days_a_batch_reads_only_the_folders_it_needs(
+    spark, tmp_path, job_type, log, needed
+):
+    runs = input_table(spark, "load_runs", [load_run(n, n, hour=1) for n in range(21)])
+    job = job_type(spark, str(tmp_path), *[runs] * (job_type is DayReplacement))
+
+    def batch(numbers, names):
+        keys = [(number, name) for number in numbers for name in names]
+        if job_type in (PayloadIngest, FetchHealth):
+            at_noon = {n: {"fetched_at": datetime.combine(day(n), time(12))} for n in numbers}
+            answers = (response(name, n, 1, body(name)) | at_noon[n] for n, name in keys)
+            return job.prepare(input_table(spark, "api_responses", answers))
+        rows = (snapshot(n, name, cases=n, load_id=n) for n, name in keys)
+        return job.prepare(input_table(spark, "load_rows", rows))
+
+    job.apply(batch(range(20), ["Regular"]), 0)
+    with recording_reads(BatchLog) as read:
+        job.apply(batch([20], ["Regular", "Newcomer"]), 1)
+
+    assert len(getattr(job, log).values()) == 21
+    assert read == set(map(str, needed))
+
+
+def test_state_follows_its_setting_and_one_country_rewrites_one_bucket(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), CountryLatest(spark, str(tmp_path / "job"))
+    scratch = scratch_entries(spark)
+
+    def deliver(*rows):
+        history_of(spark, *rows).write.mode("append").parquet(inbox)
+        with session_defaults(spark, {STATE_PARTITIONS: "3", KEY_BUCKETS: "5"}):
+            job.catch_up(spark.readStream.schema(RAW_SNAPSHOTS).parquet(inbox))
+        return data_files(job.latest.path)
+
+    before = deliver(*(snapshot(0, f"Country {number}", cases=1) for number in range(50)))
+    for number in (1, 2, 3):
+        after = deliver(snapshot(number, "Country 0", cases=number))
+        assert len(after - before) == 1 and len(after) == 5 + 1
+        before = after
+
+    assert rows_of(job.result(), "cases") == [(1,)] * 49 + [(3,)]
+    assert len(list(Path(job.root, "checkpoint/state/0").glob("[0-9]*"))) == 3
+    assert scratch_entries(spark) == scratch
