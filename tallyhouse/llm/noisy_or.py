@@ -10,6 +10,8 @@ import numpy as np
 
 _STEPS = 400
 _LEARNING_RATE = 0.3
+# Gradients below this take shorter steps, so that a slight penalty does not overshoot.
+_DAMPING = 0.1
 # The chance that a bag is positive for no visible reason, so that such a bag is not memorised.
 _LEAK = 0.003
 # Beyond this a negative bag's loss grows only logarithmically, since its label may be wrong.
@@ -42,21 +44,21 @@ def probability(hazards: np.ndarray) -> np.ndarray:
 
 
 def fit_noisy_or(
-    bags: Bags, weights: np.ndarray, penalty: float, max_bias: float
+    bags: Bags, weights: np.ndarray, penalties: np.ndarray, max_bias: float
 ) -> tuple[np.ndarray, float]:
     """Improve ``weights`` by Adam on the bags' likelihood; gives the new ones and the bias.
 
     Weights stay non-negative, so nothing added to an instance can hide what makes it positive.
-    Each unit of weight costs ``penalty``, which clears features that others already explain.
+    ``penalties`` give each weight a cost per unit, which clears features that others explain.
     """
     parameters = np.append(weights, max_bias)
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         gradient = _gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += penalty
+        gradient[:-1] += penalties
         momentum += (gradient - momentum) * max(0.1, 1 / step)
         scale += (gradient**2 - scale) * max(0.05, 1 / step)
-        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-8)
+        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + _DAMPING)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
         parameters[-1] = min(parameters[-1], max_bias)
     return parameters[:-1], float(parameters[-1])

@@ -51,7 +51,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 128 << 20,
-    penalty: float = 0.4,
+    penalty: float = 0.8,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` gives a ``label`` by ``doc_id``.
 
@@ -73,13 +73,17 @@ def fit_toxicity(
         within_bound = F.pmod(F.xxhash64("text"), F.lit(total)) < max_bytes
         sample = sample.where(within_bound).select("label", "text")
 
-        candidates = _candidate_features(sample, sizes[True] / total).toArrow()
+        least_evidence = _MIN_EVIDENCE * math.log(2 + sample.count())
+        candidates = _candidate_features(sample, sizes[True] / total, least_evidence).toArrow()
         features = candidates["feature"].combine_chunks()
         bag_schema = "label boolean, n_sentences bigint, sentences array<int>, features array<int>"
         bags = sample.mapInArrow(partial(_reduce_to_bags, features), bag_schema).toArrow()
 
-    start = np.minimum(candidates["evidence"].to_numpy() / 2, -_MAX_BIAS / 3)
-    weights, bias = fit_noisy_or(_as_bags(bags), start, penalty, _MAX_BIAS)
+    evidence = candidates["evidence"].to_numpy()
+    start = np.minimum(evidence / 2, -_MAX_BIAS / 3)
+    # As in the adaptive lasso, the better attested a feature is, the less its weight costs.
+    penalties = penalty * least_evidence / evidence
+    weights, bias = fit_noisy_or(_as_bags(bags), start, penalties, _MAX_BIAS)
     learnt = zip(features.to_pylist(), weights.tolist(), strict=True)
     return ToxicityModel({feature: weight for feature, weight in learnt if weight > 0}, bias)
 
@@ -153,7 +157,7 @@ def _score(texts: pa.Array, features: pa.Array, weights: np.ndarray, bias: float
     return pa.StructArray.from_arrays([scores, offending], ["score", "offending"])
 
 
-def _candidate_features(sample: DataFrame, toxic_share: float) -> DataFrame:
+def _candidate_features(sample: DataFrame, toxic_share: float, least_evidence: float) -> DataFrame:
     """The features found in toxic documents most clearly beyond those documents' share of text."""
     counts = sample.mapInArrow(_count_features, "feature string, toxic bigint, clean bigint")
     totals = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
@@ -165,7 +169,7 @@ def _candidate_features(sample: DataFrame, toxic_share: float) -> DataFrame:
     return (
         totals.where(rate >= max(_MIN_TOXIC_SHARE, toxic_share))
         .select("feature", evidence.alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE * math.log1p(sample.count()))
+        .where(F.col("evidence") >= least_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(_MAX_FEATURES)
     )
