@@ -1,5 +1,6 @@
 """Spark session defaults and the settings the library reads from a session."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +36,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, which cannot gain or lose executors."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def min_hot_key_rows(spark: SparkSession) -> int:
     """How many rows a key needs before splitting it across tasks is worth the extra passes."""
     return int(spark.conf.get(MIN_HOT_KEY_ROWS, str(_DEFAULT_MIN_HOT_KEY_ROWS)))
@@ -47,8 +53,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """Over how many tasks a new stream spreads its state. It keeps that number for good."""
-    return int(spark.conf.get(STATE_PARTITIONS, None) or shuffle_partitions(spark))
+    """Over how many tasks a new stream spreads its state. It keeps that number for good.
+
+    The default is the number of shuffle partitions, never that of a cluster's current cores.
+    """
+    if chosen := spark.conf.get(STATE_PARTITIONS, None):
+        return int(chosen)
+    if is_local(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
 
 
 def key_buckets(spark: SparkSession) -> int:

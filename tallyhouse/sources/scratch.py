@@ -4,7 +4,6 @@ Whatever is stored here survives the loss of any executor. It lasts until the en
 ``scratch_scope``, or else as long as the application.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -25,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
