@@ -116,6 +116,11 @@ def lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _decoded(raw: str) -> str:
+    # Python refuses to read a number of thousands of digits, and no such character exists anyway.
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
+
+
 class _Reader:
     def __init__(self) -> None:
         self._outline = Outline()
@@ -126,7 +131,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._open[-1].unread:
-            self._pieces.append(piece := unescape(raw))
+            self._pieces.append(piece := _decoded(raw) if "&" in raw else raw)
             self._linked += len(piece.strip()) if self._open[-1].in_link else 0
             self._after_break &= piece.isspace()
 
