@@ -5,6 +5,8 @@ with the labelled corpus and the benchmark. All but the last return a subset of
 columns unchanged. No stage fails on nulls, repeated rows, extra columns or an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import recipes
@@ -14,7 +16,7 @@ from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.toxicity import drop_toxic
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.scratch import materialize, materialized, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,10 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents under ``sf_dir``, storing each result as Parquet."""
+    """Apply the stages to the documents under ``sf_dir``.
+
+    Each result is written as Parquet and read back, and is released once the next one is stored.
+    """
+    *filters, (last_name, last_stage) = STAGES
     docs = read_corpus(spark, sf_dir, "documents")
-    with scratch_scope() as keep:
-        for name, stage in STAGES:
-            store = keep if (name, stage) == STAGES[-1] else materialize
-            docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    with ExitStack() as stored:
+        for name, stage in filters:
+            with stored.pop_all(), scratch_scope():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
