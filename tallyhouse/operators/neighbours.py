@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, within a guaranteed tolerance and without comparing all pairs.
 
-Vectors are divided into two levels of cells, and large cells into blocks. Each vector is
-first compared with its own block. That settles it if nothing could beat its matches by more than
-the tolerance. Otherwise it visits every cell whose border is near enough to hide such a match.
+Vectors are divided into two levels of cells, and large cells into blocks. Each vector is first
+compared with its own block. That settles it if nothing could beat its matches by more than the
+tolerance. Otherwise it visits every cell whose border is near enough to hide such a match.
 No task ever holds more than one block of candidates and one of visitors.
 """
 
