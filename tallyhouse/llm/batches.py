@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into consecutive slices of about ``max_bytes``. No text is ever divided."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     yield from equal_runs(np.cumsum(sizes, dtype=np.int64) // max_bytes)
+    # Workers outlive their tasks, and Arrow would otherwise keep each one at its peak size.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_texts(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -29,7 +29,7 @@ from tallyhouse.llm.merge_tree import MergeTable
 from tallyhouse.llm.words import Words, spaced_words
 
 # Larger than usual, since each distinct word of a slice is merged only once.
-_ENCODE_BYTES = 16 << 20
+_ENCODE_BYTES = 8 << 20
 
 
 def _byte_characters() -> list[str]:

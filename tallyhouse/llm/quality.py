@@ -5,7 +5,6 @@ equations have a fixed size and every partition can sum its own. All labelled ro
 """
 
 import math
-import operator
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -146,7 +145,7 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures, prior: float) -> np.ndarray:
-    """``Z'Z`` with ``Z'(label - prior)`` as one more column, summed by partition, then by tree."""
+    """``Z'Z`` with ``Z'(label - prior)`` as one more column, summed by partition, then by cell."""
     size = 2 * features.frequencies.shape[1]
 
     def partition_sum(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +153,13 @@ def _normal_equations(examples: DataFrame, features: FourierFeatures, prior: flo
         for batch in batches:
             mapped = features(_matrix(batch["statistics"]))
             total += mapped.T @ np.column_stack([mapped, batch["label"].to_numpy() - prior])
-        yield pa.record_batch({"total": [total.tobytes()]})
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
-    totals = examples.mapInArrow(partition_sum, "total binary").rdd
-    matrices = totals.map(lambda row: np.frombuffer(row.total).reshape(size, size + 1))
-    return np.zeros((size, size + 1)) + matrices.treeAggregate(0.0, operator.add, operator.add, 3)
+    parts = examples.mapInArrow(partition_sum, "cell bigint, part double")
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+    sums = np.zeros(size * (size + 1))
+    sums[cells["cell"].to_numpy()] = cells["total"].to_numpy()
+    return sums.reshape(size, size + 1)
 
 
 def _left_out_bins(
