@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallyhouse.llm.words import scramble
+
 _STEPS = 400
 _LEARNING_RATE = 0.3
 # Gradients below this take shorter steps, so that a slight penalty does not overshoot.
@@ -43,33 +45,37 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return 0.0 - np.expm1(-hazards)
 
 
-def fit_noisy_or(
-    bags: Bags, weights: np.ndarray, penalties: np.ndarray, max_bias: float
-) -> tuple[np.ndarray, float]:
-    """Improve ``weights`` by Adam on the bags' likelihood; gives the new ones and the bias.
+def fit_noisy_or(bags: Bags, start: np.ndarray, penalties: np.ndarray, bias: float) -> np.ndarray:
+    """The features' weights, by Adam on the bags' likelihood.
 
-    Weights stay non-negative, so nothing added to an instance can hide what makes it positive.
-    ``penalties`` give each weight a cost per unit, which clears features that others explain.
+    Features that occur in just the same instances are one piece of evidence, and share their
+    ``start``. Weights stay non-negative, so nothing added to an instance can hide what makes it
+    positive. ``penalties`` give each a cost per unit, which clears features that others explain.
     """
-    parameters = np.append(weights, max_bias)
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    weights = start / _twins(bags, len(start))
+    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        gradient = _gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += penalties
+        gradient = _gradient(bags, weights, bias) + penalties
         momentum += (gradient - momentum) * max(0.1, 1 / step)
         scale += (gradient**2 - scale) * max(0.05, 1 / step)
-        parameters -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + _DAMPING)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-        parameters[-1] = min(parameters[-1], max_bias)
-    return parameters[:-1], float(parameters[-1])
+        rate = _LEARNING_RATE * (1 - step / _STEPS)
+        weights = np.maximum(weights - rate * momentum / (np.sqrt(scale) + _DAMPING), 0)
+    return weights
+
+
+def _twins(bags: Bags, count: int) -> np.ndarray:
+    """For each of ``count`` features, how many have its set of instances, itself included."""
+    digests = np.zeros(count, np.uint64)
+    np.add.at(digests, bags.features, scramble((bags.instances + 1).astype(np.uint64)))
+    _, kinds, sizes = np.unique(digests, return_inverse=True, return_counts=True)
+    return sizes[kinds]
 
 
 def _gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The gradient of the loss by the weights and, last, by the bias."""
+    """The gradient of the loss by the weights."""
     hazards = hazard(bias + np.bincount(bags.instances, weights[bags.features], len(bags.owners)))
     totals = np.bincount(bags.owners, hazards, len(bags.labels)) + bags.plain * hazard(bias)
     if_positive = -np.exp(-totals) / (probability(totals) + _LEAK)
     by_total = np.where(bags.labels, if_positive, 1 / (1 + totals / _DOUBTED_HAZARD))
     by_logit = by_total[bags.owners] * probability(hazards)
-    by_bias = by_logit.sum() + by_total @ bags.plain * probability(hazard(bias))
-    return np.append(np.bincount(bags.features, by_logit[bags.instances], len(weights)), by_bias)
+    return np.bincount(bags.features, by_logit[bags.instances], len(weights))

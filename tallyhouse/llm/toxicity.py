@@ -29,8 +29,14 @@ _MAX_FEATURES = 20_000
 # reaches this multiple of the sample's log size. More documents offer more chance coincidences.
 _MIN_TOXIC_SHARE = 0.3
 _MIN_EVIDENCE = 0.75
+# A candidate is proven if this share of its documents is toxic, and its evidence is both this
+# multiple of the least admitted and this share of the best candidate's.
+_PROVEN_TOXIC_SHARE = 0.95
+_PROVEN_OVER_LEAST, _PROVEN_OF_BEST = 2.5, 0.1
 # Keeps a text of a million sentences without any feature below a score of 0.5.
-_MAX_BIAS = -15.0
+_BIAS = -15.0
+# The logit that a sentence starts with for one proven feature, and at most for one other.
+_PROVEN_LOGIT, _DOUBTED_LOGIT = 3.0, -2.0
 
 _SCORES = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 
@@ -51,13 +57,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 128 << 20,
-    penalty: float = 0.8,
+    penalty: float = 0.4,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` gives a ``label`` by ``doc_id``.
 
     The fit takes a sample by hash of at most ``max_documents`` labels and about ``max_bytes`` of
     text. Spark counts the sample's features and reduces each document to the few that lean toxic;
-    only those sparse bags are collected. A higher ``penalty`` gives fewer features.
+    only those sparse bags are collected. A higher ``penalty`` gives fewer features, but spares
+    those that many toxic documents and hardly any clean ones have.
 
     Null ids, labels and texts are left out, and equal texts count once, as toxic if any label says
     so. Without labels of both kinds the model finds nothing toxic.
@@ -68,7 +75,7 @@ def fit_toxicity(
         sample = materialize(labelled.groupBy("text").agg(F.max("label").alias("label")), "sample")
         sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
         if not (sizes.get(True) and sizes.get(False)):
-            return ToxicityModel({}, _MAX_BIAS)
+            return ToxicityModel({}, _BIAS)
         total = sum(sizes.values())
         within_bound = F.pmod(F.xxhash64("text"), F.lit(total)) < max_bytes
         sample = sample.where(within_bound).select("label", "text")
@@ -79,13 +86,10 @@ def fit_toxicity(
         bag_schema = "label boolean, n_sentences bigint, sentences array<int>, features array<int>"
         bags = sample.mapInArrow(partial(_reduce_to_bags, features), bag_schema).toArrow()
 
-    evidence = candidates["evidence"].to_numpy()
-    start = np.minimum(evidence / 2, -_MAX_BIAS / 3)
-    # As in the adaptive lasso, the better attested a feature is, the less its weight costs.
-    penalties = penalty * least_evidence / evidence
-    weights, bias = fit_noisy_or(_as_bags(bags), start, penalties, _MAX_BIAS)
+    start, costs = _prior(candidates, least_evidence)
+    weights = fit_noisy_or(_as_bags(bags), start, penalty * costs, _BIAS)
     learnt = zip(features.to_pylist(), weights.tolist(), strict=True)
-    return ToxicityModel({feature: weight for feature, weight in learnt if weight > 0}, bias)
+    return ToxicityModel({feature: weight for feature, weight in learnt if weight > 0}, _BIAS)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,13 +172,26 @@ def _candidate_features(sample: DataFrame, toxic_share: float, least_evidence: f
     ).otherwise(0)
     return (
         totals.where(rate >= max(_MIN_TOXIC_SHARE, toxic_share))
-        .select("feature", evidence.alias("evidence"))
+        .select("feature", rate.alias("rate"), evidence.alias("evidence"))
         .where(F.col("evidence") >= least_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(_MAX_FEATURES)
     )
 
 
+def _prior(candidates: pa.Table, least_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's starting weight, and the relative cost of a unit of weight.
+
+    As in the adaptive lasso, better evidence costs less. Proven features cost nothing: insults come
+    together, so a few would explain all labels, and the others' sentences would go unlocated.
+    """
+    evidence, rate = candidates["evidence"].to_numpy(), candidates["rate"].to_numpy()
+    bar = max(_PROVEN_OVER_LEAST * least_evidence, _PROVEN_OF_BEST * evidence.max(initial=0))
+    proven = (evidence >= bar) & (rate >= _PROVEN_TOXIC_SHARE)
+    logits = np.where(proven, _PROVEN_LOGIT, np.minimum(_BIAS + 2 * evidence, _DOUBTED_LOGIT))
+    return logits - _BIAS, np.where(proven, 0, least_evidence / evidence)
+
+
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slice, in how many toxic and clean documents each feature occurs."""
     for labels, texts in identified_texts(batches):

@@ -76,3 +76,16 @@ def test_too_few_labels_give_a_model_that_finds_nothing(spark, labels):
 
     assert model.weights == {}
     assert drop_toxic(documents, model, 0.5).count() == 2
+
+
+def test_an_insult_that_always_came_with_a_commoner_one_is_found_alone(spark):
+    source = random.Random(4)
+    endings = ["So zwxork. Such a vrzx."] * 12 + ["So zwxork. Such a one."] * 18
+    endings += ["So there. Such a one."] * 170
+    rows = [(number, f"{prose(source, 5)} {ending}") for number, ending in enumerate(endings)]
+    labels = [(number, int("zwxork" in text)) for number, text in rows]
+    model = fit_toxicity(documents_of(spark, rows), labels_of(spark, labels))
+
+    row = score_toxicity(documents_of(spark, [(1, "So there. Such a vrzx.")]), model).first()
+
+    assert [row.text[span.start : span.end] for span in row.offending] == ["Such a vrzx."]
