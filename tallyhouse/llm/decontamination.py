@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.alignment import MATCH, align
 from tallyhouse.llm.batches import as_lists, bounds_of, each_list, identified_texts, ranges
-from tallyhouse.llm.words import ngram_hashes, plain_words
+from tallyhouse.llm.words import ngram_hashes, plain_words, scramble
 from tallyhouse.operators.joins import broadcast_if_few, join_summary
 from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # The sieve has 2 ** _SIEVE_BITS bits, however large the benchmark.
 _SIEVE_BITS = 26
+# An n-gram's contexts are counted by hash in this many buckets, however often it is used.
+_CONTEXT_BUCKETS = 64
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,10 @@ class MatchRule:
     times more than twice the item's median n-gram. So an item keeps half of its n-grams or more
     however often it has leaked, while stock phrases seed nothing.
 
+    An edited copy or excerpt that is itself much copied makes all its n-grams frequent. So an
+    n-gram is also rare if it has, in effect, at most ``rare_contexts`` contexts: pairs of the words
+    that stand ``context_words`` before and after it.
+
     An alignment must score as much as an exact copy of ``min_share`` of the item would, but need
     never beat ``enough_words`` exact words and must reach ``min_words`` or the whole item.
     """
@@ -42,6 +48,8 @@ class MatchRule:
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    rare_contexts: int = 8
+    context_words: int = 13
 
     def least_score(self, item_words: int) -> int:
         """The score from which an alignment with an item of this length counts."""
@@ -111,15 +119,19 @@ def _identified(table: DataFrame, key: str) -> DataFrame:
 def _rare_seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
     """Each item's rare n-grams that the corpus has at all."""
     grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
-    count = partial(_count_grams, _sieve_of(grams), rule.seed_words)
-    counts = texts.mapInArrow(count, "gram bigint, uses bigint")
-    totals = counts.groupBy("gram").agg(F.sum("uses").alias("uses"))
+    count = partial(_count_grams, _sieve_of(grams), rule)
+    counts = texts.mapInArrow(count, "gram bigint, context bigint, uses bigint")
+    uses = F.sum("uses").alias("uses")
+    # The inverse Simpson index, which a few altered copies among thousands hardly raise.
+    contexts = (F.sum("uses") ** 2 / F.sum(F.col("uses") ** 2)).alias("contexts")
+    totals = counts.groupBy("gram", "context").agg(uses).groupBy("gram").agg(uses, contexts)
+    seldom = F.col("uses").between(1, rule.rare_count + 2 * F.col("usual"))
     usual = F.median("uses").over(Window.partitionBy("item_id"))
     return (
         join_summary(grams, totals, "gram", "left")
         .fillna(0, ["uses"])
         .withColumn("usual", usual)
-        .where(F.col("uses").between(1, rule.rare_count + 2 * F.col("usual")))
+        .where(seldom | (F.col("contexts") <= rule.rare_contexts))
         .select("gram", "item_id")
     )
 
@@ -154,13 +166,25 @@ def _read_items(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _count_grams(
-    sieve: np.ndarray, n: int, batches: Iterable[pa.RecordBatch]
+    sieve: np.ndarray, rule: MatchRule, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """For each slice, the uses of the n-grams that pass the sieve, by bucket of their context."""
     for _, texts in identified_texts(batches):
         words = plain_words(texts)
-        grams, _ = ngram_hashes(words.hashes(), words.bounds, n)
-        found, uses = np.unique(grams[_passing(sieve, grams)], return_counts=True)
-        yield pa.record_batch({"gram": found.view(np.int64), "uses": uses})
+        hashes = words.hashes()
+        grams, gram_bounds = ngram_hashes(hashes, words.bounds, rule.seed_words)
+        hits = _passing(sieve, grams)
+        owners = np.searchsorted(gram_bounds, hits, side="right") - 1
+        firsts, lasts = words.bounds[owners], words.bounds[owners + 1] - 1
+        starts = firsts + hits - gram_bounds[owners]
+        before = hashes[np.maximum(starts - rule.context_words, firsts)]
+        after = hashes[np.minimum(starts + rule.seed_words - 1 + rule.context_words, lasts)]
+        buckets = (scramble(before) + after).view(np.int64) % _CONTEXT_BUCKETS
+
+        found = pa.table({"gram": grams[hits].view(np.int64), "context": buckets})
+        grouped = found.group_by(found.column_names, use_threads=False)
+        counts = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "uses"})
+        yield from counts.to_batches()
 
 
 def _cut_passages(

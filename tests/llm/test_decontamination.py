@@ -71,6 +71,20 @@ def test_a_stock_phrase_seeds_nothing_but_a_much_copied_item_is_found(spark):
     assert rows_of(found, "doc_id", "item_id") == [(60, 0), *((n, 1) for n in range(61, 151))]
 
 
+def test_much_copied_excerpts_and_edits_are_found(spark):
+    source = random.Random(4)
+    quoted, reworded = ([f"{letter}{number}" for number in range(60)] for letter in "qr")
+    edited = ["other" if place % 5 == 4 else word for place, word in enumerate(reworded)]
+    reposts = [words(source, 30) + edited + words(source, 30) for _ in range(100)]
+    before, after = words(source, 50), words(source, 50)
+    quotes = [before + quoted[20:35] + after[:n] + ["new"] + after[n + 1 :] for n in range(50)] * 2
+    benchmark = table_of(spark, [reworded, quoted], "item_id")
+
+    found = find_contamination(table_of(spark, reposts + quotes), benchmark)
+
+    assert rows_of(found, "doc_id", "item_id") == [(n, n // 100) for n in range(200)]
+
+
 def test_odd_documents_and_items(spark):
     item = "which of these four made up answers is the right one"
     long_text = " ".join(words(random.Random(3), 200_000))
