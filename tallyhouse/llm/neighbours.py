@@ -3,7 +3,8 @@
 Each curve orders the vectors by the Hilbert key of its own random projection and shift (Liao, Lopez
 and Leutenegger, 2001). A range partition of that order is cut into cells of equal size. A query is
 scored against the cells in a window around its own place on every curve, and the windows' best are
-merged and reranked.
+merged and reranked. Consecutive cells travel together as a slab, so a query is sent once to each
+slab that its window touches, not once to each cell.
 
 How wide the windows must be depends on the data, so it is measured: a sample of the queries is
 answered by brute force, and the windows are widened until they hold enough of those answers.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import flat_lists, keyed_runs
+from tallyhouse.llm.batches import equal_runs, flat_lists, keyed_runs
 from tallyhouse.llm.hilbert import hilbert_keys
 from tallyhouse.operators.ordering import nulls_last, number_rows
 from tallyhouse.sources.scratch import materialize, scratch_scope
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 _AXES, _BITS = 15, 4
 # The grid spans this many standard deviations of each projection either way.
 _EXTENT = 3.0
-_QUERIES_AT_ONCE = 256
+_PRODUCTS_AT_ONCE = 2 << 20
 _FOUND = "probe bigint, vec_id bigint, score double"
 _RESULT = (
     "query_id bigint, rank int, vec_id bigint, score double, "
@@ -44,6 +45,7 @@ class CurveSettings:
     """The index has ``curves`` orderings, fitted on at most ``fit_rows`` vectors.
 
     Its windows are the narrowest with which ``tuning_queries`` queries reach ``recall``.
+    ``slab_bytes`` bounds the vectors that a task holds, down to one cell, and changes no result.
     """
 
     curves: int = 8
@@ -51,6 +53,7 @@ class CurveSettings:
     fit_rows: int = 4096
     tuning_queries: int = 256
     seed: int = 0
+    slab_bytes: int = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -99,11 +102,12 @@ def nearest_neighbours(
         scanned = settings.curves * min(2 * radius + 1, last_cell + 1) / (last_cell + 1)
         log.info("windows of %d cells give a recall of %.3f", 2 * radius + 1, recall)
 
+        slab_cells = max(min(2 * radius + 1, settings.slab_bytes // (8 * width * cell_rows)), 1)
         found = (
-            _visits(entries.join(places, ["is_probe", "id"]), radius, last_cell)
-            .repartition("cell")
-            .sortWithinPartitions("cell", "is_probe")
-            .mapInArrow(partial(_search_cells, width, k + 1), _FOUND)
+            _visits(entries.join(places, ["is_probe", "id"]), radius, last_cell, slab_cells)
+            .repartition("slab")
+            .sortWithinPartitions("slab", "is_probe", "cell")
+            .mapInArrow(partial(_search_slabs, width, radius, k + 1), _FOUND)
         )
         askers = queries.select("digest", F.col("id").alias("query_id")).join(
             probes.select("digest", F.col("id").alias("probe")), "digest"
@@ -209,7 +213,8 @@ def _tune_radius(
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _top_products(sample, batch, width, k + 1)
+            candidates = _matrix(batch["vector"], width)
+            yield from _top_products(sample, batch["id"].to_numpy(), candidates, k + 1)
 
     def cells_of(is_probe: bool, key: str) -> DataFrame:
         chosen = places.where(F.col("is_probe") == is_probe)
@@ -227,44 +232,58 @@ def _tune_radius(
     return radius, float((gaps <= radius).mean())
 
 
-def _visits(placed: DataFrame, radius: int, last_cell: int) -> DataFrame:
-    """Each point in its own cell of every curve, and each probe in all cells of its windows."""
-    reach = F.col("is_probe").cast("int") * radius
-    own = F.col("own")
-    window = F.sequence(F.greatest(own - reach, F.lit(0)), F.least(own + reach, F.lit(last_cell)))
+def _visits(placed: DataFrame, radius: int, last_cell: int, slab_cells: int) -> DataFrame:
+    """Each point in its own slab of every curve, and each probe in all slabs of its windows."""
+    reach = f"int(is_probe) * {radius}"
+    first = F.expr(f"greatest(cell - {reach}, 0) DIV {slab_cells}")
+    last = F.expr(f"least(cell + {reach}, {last_cell}) DIV {slab_cells}")
+    slab = f"curve * {last_cell // slab_cells + 1}L + visited AS slab"
     return (
-        placed.select("is_probe", "id", "vector", F.posexplode("cells").alias("curve", "own"))
-        .withColumn("visited", F.explode(window))
-        .selectExpr(f"curve * {last_cell + 1}L + visited AS cell", "is_probe", "id", "vector")
+        placed.select("is_probe", "id", "vector", F.posexplode("cells").alias("curve", "cell"))
+        .withColumn("visited", F.explode(F.sequence(first, last)))
+        .selectExpr(slab, "is_probe", "cell", "id", "vector")
     )
 
 
-def _search_cells(
-    width: int, k: int, batches: Iterable[pa.RecordBatch]
+def _search_slabs(
+    width: int, radius: int, k: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Hold each cell's points, which come first, and stream its probes past them."""
-    for cell in keyed_runs(batches, "cell"):
-        points = None
-        for batch in cell:
-            arrived = batch.filter(pc.invert(batch["is_probe"]))
-            points = arrived if points is None else pa.concat_batches([points, arrived])
-            yield from _top_products(batch.filter(batch["is_probe"]), points, width, k)
+    """Hold each slab's points, which come first, and score its probes within their windows."""
+    for slab in keyed_runs(batches, "slab"):
+        arrived = []
+        for batch in slab:
+            if len(points := batch.filter(pc.invert(batch["is_probe"]))):
+                arrived.append(points)
+            if arrived and len(probes := batch.filter(batch["is_probe"])):
+                yield from _search_windows(probes, pa.Table.from_batches(arrived), width, radius, k)
+
+
+def _search_windows(
+    probes: pa.RecordBatch, points: pa.Table, width: int, radius: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each probe's best ``k`` points within ``radius`` cells. Both are sorted by cell."""
+    ids, cells = points["id"].to_numpy(), points["cell"].to_numpy()
+    candidates, centres = _matrix(points["vector"], width), probes["cell"].to_numpy()
+    for rows in equal_runs(centres):
+        centre = centres[rows.start]
+        window = slice(*np.searchsorted(cells, [centre - radius, centre + radius + 1]))
+        yield from _top_products(probes[rows], ids[window], candidates[window], k)
 
 
 def _top_products(
-    probes: pa.Table | pa.RecordBatch, points: pa.RecordBatch, width: int, k: int
+    probes: pa.Table | pa.RecordBatch, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each probe's best ``k`` points.
+    """Each probe's best ``k`` among the rows of ``candidates``, which ``ids`` names.
 
     A matrix product shortlists them. Its rounding depends on where a row stands, so the shortlist
     is scored again from left to right, which gives a pair the same score in every cell.
     """
-    if not len(points):
+    if not len(ids):
         return
-    ids, candidates = points["id"].to_numpy(), _matrix(points["vector"], width)
+    width, at_once = candidates.shape[1], max(_PRODUCTS_AT_ONCE // len(ids), 1)
     rounding = 4 * width * np.finfo(float).eps * np.abs(candidates).max(axis=0)
-    for start in range(0, len(probes), _QUERIES_AT_ONCE):
-        lot = probes.slice(start, _QUERIES_AT_ONCE)
+    for start in range(0, len(probes), at_once):
+        lot = probes.slice(start, at_once)
         queries = _matrix(lot["vector"], width)
         products = queries @ candidates.T
         kth = max(len(ids) - k, 0)

@@ -52,6 +52,17 @@ def test_recall_against_brute_force(spark, shape):
     assert shape != "clustered" or ranked[0, 0, 5] < 1
 
 
+def test_the_size_of_slabs_changes_no_result(spark):
+    matrix = np.random.default_rng(2).normal(size=(3_000, 24))
+    vectors, is_query = vectors_of(spark, enumerate(matrix.tolist())), F.col("vec_id") % 10 == 0
+
+    by_slab = nearest_neighbours(vectors, is_query, 5)
+    by_cell = nearest_neighbours(vectors, is_query, 5, CurveSettings(slab_bytes=1))
+
+    assert rows_of(by_slab) == rows_of(by_cell)
+    assert by_slab.count() == 300 * 5
+
+
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(number, [1.0, 0.0]) for number in range(300)] + list(enumerate(unusable, start=400))
