@@ -3,6 +3,9 @@
 Rare word n-grams of the items are the seeds. They join passages of the corpus to items, and a
 Smith-Waterman alignment scores each such pair. The corpus is scanned twice, to count the n-grams
 and to cut out the passages; only those passages are ever shuffled.
+
+A frequent n-gram is a seed too, wherever enough of its item's words stand around it for an
+alignment to count. So a copy that shares an n-gram with its item is found however common it is.
 """
 
 import math
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.alignment import MATCH, align
+from tallyhouse.llm.alignment import GAP, MATCH, MISMATCH, align
 from tallyhouse.llm.batches import as_lists, bounds_of, each_list, identified_texts, ranges
 from tallyhouse.llm.words import ngram_hashes, plain_words, scramble
 from tallyhouse.operators.joins import broadcast_if_few, join_summary
@@ -33,7 +36,7 @@ class MatchRule:
 
     Seeds have ``seed_words`` words. An n-gram is rare if the corpus has it at most ``rare_count``
     times more than twice the item's median n-gram. So an item keeps half of its n-grams or more
-    however often it has leaked, while stock phrases seed nothing.
+    however often it has leaked, while a stock phrase seeds only where it could be part of a copy.
 
     An edited copy or excerpt that is itself much copied makes all its n-grams frequent. So an
     n-gram is also rare if it has, in effect, at most ``rare_contexts`` contexts: pairs of the words
@@ -57,6 +60,15 @@ class MatchRule:
         return MATCH * max(wanted, min(item_words, self.min_words))
 
 
+@dataclass(frozen=True)
+class _Sieves:
+    """Of the ``rare`` n-grams, the ``frequent`` ones, and the ``company`` that the latter keep."""
+
+    rare: np.ndarray
+    frequent: np.ndarray
+    company: np.ndarray
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
@@ -78,26 +90,38 @@ def find_contamination(
             partial(_read_items, n), "item_id bigint, item array<bigint>, grams array<bigint>"
         )
         items = materialize(items, "items")
-        seeds = materialize(_rare_seeds(texts, items, rule), "seeds")
+        seeds = materialize(_seeds(texts, items, rule), "seeds")
 
+        longest = items.agg(F.max(F.size("item"))).first()[0] or 0
+        top_score = rule.least_score(longest)
+        frequent = seeds.where("NOT rare")
+        company = frequent.join(items.drop("grams"), "item_id").mapInArrow(
+            partial(_list_company, rule, top_score), "gram bigint"
+        )
+        sieves = _Sieves(_sieve_of(seeds.where("rare")), _sieve_of(frequent), _sieve_of(company))
         # Gaps cost half of what matches earn, so no alignment is thrice as long as its item.
-        margin = 3 * (items.agg(F.max(F.size("item"))).first()[0] or 0)
         passages = texts.mapInArrow(
-            partial(_cut_passages, _sieve_of(seeds), n, margin),
+            partial(_cut_passages, sieves, n, 3 * longest, top_score),
             "doc_id bigint, offset bigint, passage array<bigint>, grams array<bigint>",
-        ).withColumn("passage_id", F.xxhash64("doc_id", "offset", "passage"))
+        ).withColumn("passage_id", F.xxhash64("passage", "grams"))
         passages = materialize(passages, "passages")
 
         hits = passages.select("passage_id", F.explode(F.array_distinct("grams")).alias("gram"))
         pairs = hits.join(seeds, "gram").select("passage_id", "item_id").distinct()
-        aligned = (
-            pairs.join(items.drop("grams"), "item_id")
-            .join(passages.drop("grams"), "passage_id")
-            .mapInArrow(
-                partial(_align_pairs, rule),
-                "doc_id bigint, item_id bigint, score bigint, similarity double, "
-                "start_word bigint, end_word bigint",
-            )
+        distinct = passages.select("passage_id", "passage").distinct()
+        scored = join_summary(pairs.join(items.drop("grams"), "item_id"), distinct, "passage_id")
+        scored = scored.mapInArrow(
+            partial(_align_pairs, rule),
+            "passage_id bigint, item_id bigint, score bigint, similarity double, "
+            "start bigint, end bigint",
+        )
+        aligned = passages.join(materialize(scored, "alignments"), "passage_id").select(
+            "doc_id",
+            "item_id",
+            "score",
+            "similarity",
+            (F.col("offset") + F.col("start")).alias("start_word"),
+            (F.col("offset") + F.col("end")).alias("end_word"),
         )
         best_first = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "start_word")
         ranked = aligned.withColumn("place", F.row_number().over(best_first))
@@ -116,8 +140,8 @@ def _identified(table: DataFrame, key: str) -> DataFrame:
     return table.select(F.col(key).cast("bigint"), F.col("text").cast("string")).dropna()
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
-    """Each item's rare n-grams that the corpus has at all."""
+def _seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each item's n-grams that the corpus has at all, and whether they are ``rare``."""
     grams = items.select("item_id", F.explode(F.array_distinct("grams")).alias("gram"))
     count = partial(_count_grams, _sieve_of(grams), rule)
     counts = texts.mapInArrow(count, "gram bigint, context bigint, uses bigint")
@@ -131,8 +155,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFram
         join_summary(grams, totals, "gram", "left")
         .fillna(0, ["uses"])
         .withColumn("usual", usual)
-        .where(seldom | (F.col("contexts") <= rule.rare_contexts))
-        .select("gram", "item_id")
+        .where("uses > 0")
+        .withColumn("rare", seldom | (F.col("contexts") <= rule.rare_contexts))
+        .select("gram", "item_id", "rare")
     )
 
 
@@ -187,8 +212,49 @@ def _count_grams(
         yield from counts.to_batches()
 
 
+def _list_company(
+    rule: MatchRule, top_score: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each ``gram`` hashed with every word of its ``item``, and every score that is enough."""
+    for batch in batches:
+        grams = batch["gram"].to_numpy().view(np.uint64)
+        for gram, item in zip(grams, each_list(batch["item"]), strict=True):
+            scores = np.arange(rule.least_score(len(item)), top_score + 1)
+            keys = scramble(gram + np.concatenate([item, scores]).view(np.uint64))
+            yield pa.record_batch({"gram": keys.view(np.int64)})
+
+
+def _may_align(
+    company: np.ndarray,
+    top_score: int,
+    n: int,
+    hashes: np.ndarray,
+    grams: np.ndarray,
+    starts: np.ndarray,
+    room: tuple[np.ndarray, np.ndarray],
+) -> np.ndarray:
+    """Which of the ``grams``, at ``starts`` in ``hashes``, can lie in an alignment that counts.
+
+    Each is extended over the ``room`` before and after it. A word earns a match if the item has it
+    anywhere and else costs the least penalty, so no alignment through the n-gram scores more.
+    """
+    ceiling = np.full(len(grams), MATCH * n)
+    for edge, step, reach in zip((starts, starts + n - 1), (-1, 1), room, strict=True):
+        gain, best = np.zeros_like(ceiling), np.zeros_like(ceiling)
+        live = np.arange(len(grams))
+        for distance in range(1, reach.max(initial=0) + 1):
+            live = live[(reach[live] >= distance) & (ceiling[live] + best[live] < top_score)]
+            known = _passing(company, scramble(grams[live] + hashes[edge[live] + step * distance]))
+            earned = np.full(len(live), max(MISMATCH, GAP))
+            earned[known] = MATCH
+            gain[live] += earned
+            best[live] = np.maximum(best[live], gain[live])
+        ceiling += best
+    return _passing(company, scramble(grams + np.minimum(ceiling, top_score).view(np.uint64)))
+
+
 def _cut_passages(
-    sieve: np.ndarray, n: int, margin: int, batches: Iterable[pa.RecordBatch]
+    sieves: _Sieves, n: int, margin: int, top_score: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The words within ``margin`` of each seed.
 
@@ -198,8 +264,15 @@ def _cut_passages(
         words = plain_words(texts)
         hashes = words.hashes()
         grams, gram_bounds = ngram_hashes(hashes, words.bounds, n)
-        if not len(hits := _passing(sieve, grams)):
+        frequent = _passing(sieves.frequent, grams)
+        owners = np.searchsorted(gram_bounds, frequent, side="right") - 1
+        before, after = frequent - gram_bounds[owners], gram_bounds[owners + 1] - 1 - frequent
+        room = np.minimum(before, margin), np.minimum(after, margin)
+        starts = words.bounds[owners] + before
+        kept = _may_align(sieves.company, top_score, n, hashes, grams[frequent], starts, room)
+        if not len(hits := np.union1d(_passing(sieves.rare, grams), frequent[kept])):
             continue
+
         owners = np.searchsorted(gram_bounds, hits, side="right") - 1
         places = hits - gram_bounds[owners]
         _, counts = np.unique(owners << 32 | places // margin, return_counts=True)
@@ -222,18 +295,18 @@ def _cut_passages(
 def _align_pairs(rule: MatchRule, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         matches = []
-        pairs = batch.select(["doc_id", "item_id", "offset"]).to_pylist()
+        pairs = batch.select(["passage_id", "item_id"]).to_pylist()
         words = zip(each_list(batch["item"]), each_list(batch["passage"]), strict=True)
         for pair, (item, passage) in zip(pairs, words, strict=True):
             if found := align(item, passage, rule.least_score(len(item))):
                 matches.append(
                     {
-                        "doc_id": pair["doc_id"],
+                        "passage_id": pair["passage_id"],
                         "item_id": pair["item_id"],
                         "score": found.score,
                         "similarity": found.score / (MATCH * len(item)),
-                        "start_word": pair["offset"] + found.start,
-                        "end_word": pair["offset"] + found.end,
+                        "start": found.start,
+                        "end": found.end,
                     }
                 )
         if matches:

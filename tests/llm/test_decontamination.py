@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.alignment import GAP, MATCH, MISMATCH, align
-from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
+from tallyhouse.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from tests.llm.support import documents_of, with_clashes, words
 from tests.support import rows_of
 
@@ -60,15 +60,39 @@ def test_exact_and_edited_copies_are_found_and_look_alikes_are_not(spark):
     ]
 
 
-def test_a_stock_phrase_seeds_nothing_but_a_much_copied_item_is_found(spark):
+def test_a_stock_phrase_counts_by_its_score_and_a_much_copied_item_is_found(spark):
     source = random.Random(2)
     phrase, question, popular = words(source, 14), words(source, 30), words(source, 20)
     texts = [phrase + words(source, 30) for _ in range(60)] + [phrase + question, *[popular] * 90]
+    texts += [phrase[:12] + ["other"] * 30 for _ in range(60)]
     benchmark = table_of(spark, [phrase + question, popular], "item_id")
 
     found = find_contamination(table_of(spark, texts), benchmark)
 
-    assert rows_of(found, "doc_id", "item_id") == [(60, 0), *((n, 1) for n in range(61, 151))]
+    assert rows_of(found, "doc_id", "item_id") == [(n, int(n > 60)) for n in range(151)]
+
+
+def test_copies_in_many_unrelated_documents_equal_aligning_every_pair(spark):
+    # The items and their corrupted copies are made up for the test.
+    source = random.Random(5)
+    items = [[f"{c}{n}" for n in range(size)] for c, size in zip("qrs", (25, 60, 30), strict=True)]
+    edited = ["other" if place % 5 == 4 else word for place, word in enumerate(items[0])]
+    one_seed = ["other" if place and place % 3 == 0 else w for place, w in enumerate(items[2])]
+    copies = [edited, items[1][20:33], one_seed, items[1][40:52]]
+    texts = [words(source, 30) + copy + words(source, 30) for copy in copies for _ in range(21)]
+    repost = words(source, 200) + texts[21]
+    texts += [repost, repost, ["new"] * 7 + repost]
+
+    found = find_contamination(table_of(spark, texts), table_of(spark, items, "item_id"))
+
+    expected = [
+        (doc_id, item_id, *best)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (best := align(np.array(item), np.array(text), MatchRule().least_score(len(item))))
+    ]
+    assert len(expected) == 66
+    assert rows_of(found.drop("similarity")) == expected
 
 
 def test_much_copied_excerpts_and_edits_are_found(spark):
