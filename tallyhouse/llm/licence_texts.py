@@ -1,9 +1,11 @@
 """The licences known out of the box, under their SPDX identifiers.
 
 The wording is that of the public licences and of the notices that they ask authors to attach.
+Entire texts not given here lie in the folder ``texts``, one file per identifier.
 """
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -107,6 +109,14 @@ _SUBJECTS = ("", *(f"This {noun} is" for noun in ("code", "file", "project", "so
 _VERBS = ("available under", "distributed under", "licensed under", "released under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
+# Copies often leave out an appendix or a closing line, and then end with one of these.
+_EARLY_ENDS = (
+    "END OF TERMS AND CONDITIONS",
+    "accepting any such warranty or additional liability.",
+    "OTHER DEALINGS IN THE SOFTWARE.",
+)
+_OPTIONAL_TITLE = "zlib License"
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a text that, taken whole, stands for that licence."""
@@ -121,6 +131,16 @@ def known_texts() -> Iterator[tuple[str, str]]:
         openings = (f"{s} {verb} {a}" for s in _SUBJECTS for verb in _VERBS for a in _ARTICLES)
         for opening in ("License:", *openings):
             yield from ((licence, f"{opening} {name}") for name in (licence, *names))
+    yield from _packaged_texts()
+
+
+def _packaged_texts() -> Iterator[tuple[str, str]]:
+    """Each text in the folder ``texts``, with and without the parts that are no terms."""
+    for file in sorted((files(__package__) / "texts").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        forms = ["".join(text.partition(end)[:2]) for end in _EARLY_ENDS]
+        for form in dict.fromkeys([text, text.removeprefix(_OPTIONAL_TITLE), *forms]):
+            yield file.name.removesuffix(".txt"), form
 
 
 def _first_paragraph(text: str) -> str:

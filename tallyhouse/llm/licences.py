@@ -62,7 +62,7 @@ def canonical_text(text: Column) -> Column:
 
 
 def builtin_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of common short licences, file headers and notices."""
+    """The ``licence`` and ``text`` of common licences, file headers and notices."""
     return small_table(spark, known_texts(), "licence string, text string")
 
 

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from importlib.resources import files
 
 from tallyhouse.llm.licence_texts import RESERVED, known_texts
 from tallyhouse.llm.licences import builtin_licences, read_licence_folder, scan_licences
@@ -48,6 +49,30 @@ def test_form_does_not_matter_but_every_word_does(spark):
     assert rows_of(scanned.drop("digest")) == expected
 
 
+def test_entire_long_licences_are_known(spark):
+    kinds = dict.fromkeys(("Apache-2.0", "Unlicense", "Zlib"), "permissive") | dict.fromkeys(
+        ("EPL-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"), "copyleft"
+    )
+    folder = files("tallyhouse.llm") / "texts"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in kinds}
+    apache = texts["Apache-2.0"]
+    copies = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 A. Person")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0].upper()),
+        ("Unlicense", texts["Unlicense"].partition("For more information")[0]),
+        ("Zlib", texts["Zlib"].replace("zlib License", "Copyright (c) 2021 A. Person")),
+    ]
+    # This corrupted text is made up for the test.
+    altered = texts["EPL-2.0"].replace("royalty-free", "royalty-bearing")
+    documents = documents_of(spark, enumerate([altered, *(text for _, text in copies)]))
+
+    scanned = scan_licences(documents, builtin_licences(spark))
+
+    expected = [(n, True, [name], kinds[name]) for n, (name, _) in enumerate(copies, start=1)]
+    assert rows_of(scanned.drop("digest")) == [(0, False, [], None), *expected]
+
+
 def test_odd_documents_against_a_folder_of_licences(spark, tmp_path):
     for name, text in (("House-1.0", "Use it freely."), ("Twin", "USE IT FREELY"), ("Blank", "--")):
         (tmp_path / f"{name}.txt").write_text(text)
