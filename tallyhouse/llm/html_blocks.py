@@ -1,10 +1,14 @@
 """The visible text of an HTML page as blocks, each with its place in the page's outline."""
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple, Self
+
+import pyarrow as pa
 
 # Elements that start a new block of text.
 _BLOCK_TAGS = frozenset(
@@ -92,6 +96,57 @@ class Outline:
     elements: list[Element] = field(default_factory=list)
 
 
+class FlatOutline(NamedTuple):
+    """An outline as plain lists, in which it is shuffled and read again without parsing."""
+
+    texts: list[str]
+    slots: list[int]
+    linked: list[int]
+    holders: list[int]
+    listed: list[int]
+    elements: list[tuple]
+
+    @classmethod
+    def of(cls, page: Outline) -> Self:
+        """Flatten ``page``, numbering its elements so that parents come first."""
+        numbers: dict[Element | None, int] = {None: 0}
+        elements = []
+
+        def number(element: Element | None) -> int:
+            if element not in numbers:
+                tag, parent, *rest = vars(element).values()
+                elements.append((tag, number(parent), *rest))
+                numbers[element] = len(elements)
+            return numbers[element]
+
+        return cls(
+            [block.text for block in page.blocks],
+            [block.element.slot for block in page.blocks],
+            [block.linked for block in page.blocks],
+            [number(block.element) for block in page.blocks],
+            [number(element) for element in page.elements],
+            elements,
+        )
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Self:
+        """The reverse of ``pack``."""
+        return cls(*pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")))
+
+    def pack(self) -> bytes:
+        """A compressed form for passing between the tasks of one job."""
+        plain = pickle.dumps(tuple(self))
+        return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
+
+    def outline(self) -> Outline:
+        """The reverse of ``of``."""
+        built: list = [None]
+        for tag, parent, *rest in self.elements:
+            built.append(Element(tag, built[parent], *rest))
+        blocks = map(Block, self.texts, self.linked, (built[number] for number in self.holders))
+        return Outline(list(blocks), [built[number] for number in self.listed])
+
+
 def outline_of(html: str) -> Outline:
     """Read any text as HTML. Open elements end with their parent; stray end tags are ignored."""
     reader = _Reader()

@@ -1,35 +1,42 @@
 """The main text of web pages, with each site's boilerplate found by a suffix array.
 
-The pages of a host are brought together and their token streams are concatenated. A suffix array
-shows which long substrings stand on several distinct pages. Blocks covered by such repeats are the
-site's template and go; the article is taken from the unique runs that remain.
+The token streams of a host's pages are concatenated, and a suffix array shows which long substrings
+stand on several distinct pages. Blocks covered by such repeats are the site's template and go; the
+article is taken from the unique runs that remain.
 
-A host too large for one suffix array is read in shards. Its blocks are first counted by digest over
-all its pages, and each shard is given the totals that concern it.
+The pages are parsed and shuffled once, into shards of bounded size, and these are read in several
+passes. A shard only reports counts. Spark sums them over the host between the passes, and all is
+decided on those sums, so no result depends on how a host is divided.
 """
 
+import pickle
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.article import Candidates, outside_furniture
-from tallyhouse.llm.batches import bounds_of, keyed_runs, text_slices
-from tallyhouse.llm.html_blocks import Outline, outline_of
-from tallyhouse.llm.suffix_array import repeat_spread
-from tallyhouse.llm.words import spaced_words
-from tallyhouse.operators.joins import broadcast_if_few, join_summary
-from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.llm.batches import text_slices
+from tallyhouse.llm.html_blocks import FlatOutline, Outline, outline_of
+from tallyhouse.llm.page_tokens import PageTokens
+from tallyhouse.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
+# What a shard reports: its amount for a key, and the least sum over the host that matters.
+_REPORTS = (
+    "shard bigint, host bigint, kind bigint, key bigint, detail bigint, amount double, "
+    "least double, memo binary"
+)
+_MEMO, _PAGE, _TEMPLATE_TEXT, _STOCK_TEXT, _SLOT = range(5)
+
 
 @dataclass(frozen=True)
 class TemplateRule:
@@ -54,15 +61,6 @@ class TemplateRule:
         return self.min_pages, many, max(self.article_pages, self.article_share * distinct)
 
 
-@dataclass(frozen=True)
-class _HostTotals:
-    """A host's distinct pages: in all, per block digest, and per slot that only repeats fill."""
-
-    pages: int
-    blocks: Counter[int]
-    slots: Counter[int]
-
-
 def extract_main_text(
     pages: DataFrame,
     rule: TemplateRule = TemplateRule(),
@@ -73,276 +71,287 @@ def extract_main_text(
 
     Blocks have their character references decoded and their white space collapsed, and are joined
     by blank lines. ``n_blocks`` counts all visible blocks and ``n_template_blocks`` the repeated
-    ones removed. A large host is dealt by hash into shards of about ``shard_pages`` pages and
-    ``shard_bytes``. Blocks that recur whole are judged by their count over the entire host, and
-    those that recur only in part by the suffix array of their shard.
+    ones removed. A host is dealt by hash into shards of about ``shard_pages`` pages and
+    ``shard_bytes``. These bound what a task holds at once and change no result.
 
     Null or empty HTML gives an empty text, and broken or very long HTML is read whole. Pages with a
     null URL count as one host. Repeated rows each get a row; like all copies of an article they
     count as one page, so they keep their text. Other columns are ignored; no pages give no rows.
     """
-    located = pages.select(
-        "page_id",
-        "url",
-        F.coalesce("html", F.lit("")).alias("html"),
-        F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
-    )
+    shards = _parsed_shards(pages, shard_pages, shard_bytes)
+
+    def read(step: Callable, told: DataFrame, schema=_REPORTS) -> DataFrame:
+        both = shards.groupBy("shard").cogroup(told.groupBy("shard"))
+        return both.applyInArrow(lambda rows, sums: step(_Shard(rule, rows, sums)), schema)
+
+    articles = _one_page_per_article(shards.groupBy("shard").applyInArrow(_list_pages, _REPORTS))
+    suspects = _suspects(read(_Shard.find_repeats, articles), rule)
+    repeats = _host_sums(read(_Shard.count_suspects, suspects))
+    stocked = _host_sums(read(_Shard.count_filled_slots, repeats))
+    bodies = _host_sums(read(_Shard.weigh_bodies, stocked))
+    schema = shards.selectExpr(
+        "page_id", "url", "'' AS text", "0L AS n_blocks", "0L AS n_template_blocks", "copies"
+    ).schema
+    texts = read(_Shard.extract, bodies, schema.toNullable())
+    return texts.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _parsed_shards(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+    """The distinct rows, divided by ``shard``, with their ``outline`` and number of ``copies``."""
+    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    html = F.coalesce("html", F.lit(""))
+    located = pages.select("page_id", "url", html.alias("html"), F.xxhash64(host).alias("host"))
     load = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     large_hosts = located.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64("page_id", "url", "version"), F.coalesce("shards", F.lit(1)))
     # Stored so that Spark knows its size and, if that allows, spares the pages a second shuffle.
-    sharded = located.join(materialize(large_hosts, "large-hosts"), "host", "left").select(
-        "page_id", "url", "html", "host", "shards", F.xxhash64("host", shard).alias("shard")
+    dealt = (
+        located.join(materialize(large_hosts, "large-hosts"), "host", "left")
+        .withColumn("version", F.xxhash64("html"))
+        .withColumn("shard", F.xxhash64("host", shard))
+        .drop("shards")
     )
-    totals = _host_totals(sharded.where("shards > 1"), rule)
-    schema = located.selectExpr(
-        "page_id", "url", "html AS text", "0L AS n_blocks", "0L AS n_template_blocks"
-    ).schema
+    schema = dealt.drop("html").selectExpr("*", "0L AS identity", "X'' AS outline").schema
+    # Every pass reads all columns of this shuffle, which lets Spark run it only once.
+    parsed = dealt.mapInArrow(_parse, schema.toNullable()).repartition("shard")
+    return parsed.groupBy(parsed.columns).agg(F.count("*").alias("copies"))
+
+
+def _one_page_per_article(reports: DataFrame) -> DataFrame:
+    """Per shard, the versions ``counted`` for their articles, and the host's distinct ``pages``.
+
+    ``shared`` lists the articles that have copies in other shards.
+    """
+    copies = Window.partitionBy("host", "key")
+    is_first = F.row_number().over(copies.orderBy("detail", "shard")) == 1
+    lists = {
+        "counted": F.when(is_first, F.col("detail")),
+        "shared": F.when(F.count("*").over(copies) > 1, F.col("key")),
+    }
     return (
-        sharded.drop("host", "shards")
-        .unionByName(totals, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.isnull("totals"), "page_id")
-        .mapInArrow(partial(_extract, rule, 2 * shard_bytes), schema.toNullable())
+        reports.withColumns(lists)
+        .groupBy("host", "shard")
+        .agg(*(F.collect_list(name).alias(name) for name in lists))
+        .withColumn("pages", F.sum(F.size("counted")).over(Window.partitionBy("host")))
     )
 
 
-def _host_totals(pages: DataFrame, rule: TemplateRule) -> DataFrame:
-    """One row per ``shard``, with its host's ``totals`` for the repeated blocks that it holds."""
-    with scratch_scope() as keep:
-        outlines = pages.select(F.xxhash64("host").alias("host"), "shard", "html").mapInArrow(
-            partial(_digest_pages, rule),
-            "host bigint, shard bigint, identity bigint, version bigint, "
-            "digest array<bigint>, slot array<bigint>",
-        )
-        outlines = materialize(outlines.sortWithinPartitions("host", "shard"), "outlines")
-        blocks = outlines.select(
-            "host", "shard", "identity", "version", F.inline(F.arrays_zip("digest", "slot"))
-        )
-        distinct = F.count_distinct("identity")
-        spreads = blocks.groupBy("host", "digest").agg(distinct.alias("spread"))
-        repeats = materialize(spreads.where(F.col("spread") >= rule.min_pages), "repeats")
-        blocks = blocks.join(broadcast_if_few(repeats), ["host", "digest"], "left")
-        slots = (
-            blocks.groupBy("host", "slot", "identity", "version")
-            .agg(F.every(F.isnotnull("spread")).alias("filled"))
-            .where("filled")
-            .groupBy("host", "slot")
-            .agg(distinct.alias("filled"))
-        )
-        slots = broadcast_if_few(materialize(slots, "filled-slots"))
-        shards = (
-            blocks.join(slots, ["host", "slot"], "left")
-            .groupBy("host", "shard")
-            .agg(
-                _counts("digest", "spread").alias("blocks"),
-                _counts("slot", "filled").alias("slots"),
-            )
-        )
-        shards = join_summary(shards, outlines.groupBy("host").agg(distinct.alias("pages")), "host")
-        totals = F.struct("pages", "blocks", "slots").alias("totals")
-        return keep(shards.select("shard", totals), "host-totals")
+def _suspects(reports: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Per shard, its host's ``texts`` that may be common and ``slots`` that may be stocked.
+
+    Each needs a share of all pages, so their number goes with the size of a page, not of the host.
+    """
+    keys, amount = ["host", "kind", "key", "least", "memo"], F.sum("amount").alias("amount")
+    lists = {
+        name: F.collect_list(F.when(F.col("kind") == kind, F.col("key")))
+        for name, kind in (("texts", _TEMPLATE_TEXT), ("slots", _SLOT))
+    }
+    return (
+        reports.groupBy(*keys, "detail")
+        .agg(amount)
+        .where((F.col("kind") != _SLOT) | (F.col("amount") >= rule.min_pages))
+        .groupBy(keys)
+        .agg(amount)
+        .where("amount >= least")
+        .withColumns({name: of.over(Window.partitionBy("host")) for name, of in lists.items()})
+        .where(F.col("kind") == _MEMO)
+        .select(F.col("key").alias("shard"), "memo", *lists)
+    )
+
 
+def _host_sums(reports: DataFrame) -> DataFrame:
+    """For every shard that reported a key, the ``amount`` of its whole host, if that matters.
 
-def _counts(key: str, count: str) -> Column:
-    return F.map_from_entries(F.collect_set(F.when(F.isnotnull(count), F.struct(key, count))))
+    Reports that name the same article as their ``detail`` count once.
+    """
+    alike = Window.partitionBy("host", "kind", "key")
+    again = F.lag("detail").over(alike.orderBy("detail")) == F.nullif("detail", F.lit(0))
+    return (
+        reports.withColumn("amount", F.when(again, 0).otherwise(F.col("amount")))
+        .withColumn("amount", F.sum("amount").over(alike))
+        .where("amount >= least")
+        .select("shard", "kind", "key", "amount", "memo")
+    )
 
 
-def _digest_pages(
-    rule: TemplateRule, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    numbers = pa.list_(pa.int64())
+def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        binary = pa.large_binary() if batch["html"].type == pa.large_string() else pa.binary()
         for rows in text_slices(batch["html"]):
-            identities, digests, slots = [], [], []
+            identities, outlines = [], []
             for page in map(outline_of, batch["html"][rows].to_pylist()):
-                identities.append(_digest(_content(page, outside_furniture(page))))
-                digests.append(_block_digests(page, rule))
-                slots.append([block.element.slot for block in page.blocks])
-            yield pa.record_batch(
-                {
-                    "host": batch["host"][rows],
-                    "shard": batch["shard"][rows],
-                    "identity": identities,
-                    "version": [_digest(map(str, of_page)) for of_page in digests],
-                    "digest": pa.array(digests, numbers),
-                    "slot": pa.array(slots, numbers),
-                }
-            )
-
-
-def _digest(lines: Iterable[str]) -> int:
-    return int.from_bytes(xxhash.xxh3_64_digest("\n".join(lines).encode()), signed=True)
-
-
-def _block_digests(page: Outline, rule: TemplateRule) -> list[int]:
-    """A digest of each block in its slot, with its neighbours if it is too short for a repeat."""
-    lines = [f"{block.element.slot} {block.text}" for block in page.blocks]
-    sizes = [block.text.count(" ") + 3 for block in page.blocks]
-    if sum(sizes) < rule.min_tokens:
-        return [_digest([line, *lines, *_content(page, outside_furniture(page))]) for line in lines]
-    digests = []
-    for number in range(len(lines)):
-        first, stop = number, number + 1
-        while sum(sizes[first:stop]) < rule.min_tokens:
-            first, stop = (first, stop + 1) if stop < len(lines) else (first - 1, stop)
-        digests.append(_digest([str(number - first), *lines[first:stop]]))
-    return digests
-
-
-def _extract(
-    rule: TemplateRule, max_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for shard in keyed_runs(batches, "shard"):
-        first, host = next(shard), None
-        if totals := first["totals"][0].as_py():
-            counts = (Counter(dict(totals[name])) for name in ("blocks", "slots"))
-            first, host = first[1:], _HostTotals(totals["pages"], *counts)
-        for rows in _gathered(chain([first], shard), max_bytes):
-            pages = [outline_of(html) for html in rows["html"].to_pylist()]
-            candidates, removed = zip(*_without_template(pages, rule, host), strict=True)
-            site_bodies = Counter()
-            for page in candidates:
-                site_bodies.update(page.bodies)
-            texts = ["\n\n".join(page.article(site_bodies)) for page in candidates]
-            yield pa.record_batch(
-                {
-                    "page_id": rows["page_id"],
-                    "url": rows["url"],
-                    "text": pa.array(texts, rows["html"].type),
-                    "n_blocks": [len(page.blocks) for page in pages],
-                    "n_template_blocks": removed,
-                }
-            )
-
-
-def _gathered(shard: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A shard's rows together, or in several lots if repeated rows have swollen it."""
-    held, size = [], 0
-    for batch in shard:
-        for rows in text_slices(batch["html"], max_bytes):
-            if held and size + batch[rows].nbytes > max_bytes:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-            held.append(batch[rows])
-            size += held[-1].nbytes
-    yield pa.concat_batches(held)
-
-
-def _without_template(
-    pages: Sequence[Outline], rule: TemplateRule, host: _HostTotals | None
-) -> Iterator[tuple[Candidates, int]]:
-    """What remains of each page, and how many of its blocks belong to the template."""
-    unmarked = [outside_furniture(page) for page in pages]
-    identities = _distinct_pages(pages, unmarked)
-    (repeated, common, ubiquitous), stocked = (
-        _repeats_in_host(pages, identities, rule, host)
-        if host
-        else _repeats_among(pages, identities, rule)
-    )
+                identities.append(_identity(page))
+                outlines.append(FlatOutline.of(page).pack())
+            parsed = batch[rows].drop_columns("html").append_column("identity", identities)
+            yield parsed.append_column("outline", pa.array(outlines, binary))
+
 
-    for index, page in enumerate(pages):
-        template, frame = set(ubiquitous[index]), _filled_slots(page, common[index])
-        for number in repeated[index]:
-            element = page.blocks[number].element
-            in_frame = element.slot in frame and not element.in_article
-            if element.tag != "h1" and (in_frame or element.slot in stocked):
-                template.add(number)
-        # A page of nothing but repeats is a near copy of another, and keeps what that one has.
-        if all(n in template or page.blocks[n].element.tag == "h1" for n in unmarked[index]):
-            template = ubiquitous[index]
-        remaining = [number for number in unmarked[index] if number not in template]
-        yield Candidates(page, remaining, common[index]), len(template)
-
-
-def _repeats_among(
-    pages: Sequence[Outline], identities: list[int], rule: TemplateRule
-) -> tuple[list[list[set[int]]], set[int]]:
-    """For a whole host, the pages' covered blocks at each spread, and the stocked slots."""
-    spreads = rule.spreads(max(identities) + 1)
-    covered = list(_covered_blocks(pages, identities, rule, spreads))
-    filled = _filled_pages(pages, identities, covered[0])
-    return covered, {slot for slot, count in filled.items() if count >= spreads[-1]}
-
-
-def _repeats_in_host(
-    pages: Sequence[Outline], identities: list[int], rule: TemplateRule, host: _HostTotals
-) -> tuple[list[list[set[int]]], set[int]]:
-    """The same for a shard. Its suffix array counts only where it finds more than whole copies."""
-    digests = [_block_digests(page, rule) for page in pages]
-    held = {(i, d) for i, of_page in zip(identities, digests, strict=True) for d in of_page}
-    copies = Counter(digest for _, digest in held)
-    explained = [copies[digest] for digest in chain.from_iterable(digests)]
-    spreads, host_spreads = rule.spreads(max(identities) + 1), rule.spreads(host.pages)
-    in_part = _covered_blocks(pages, identities, rule, spreads, explained)
-    whole = [
-        [{n for n, d in enumerate(of_page) if host.blocks[d] >= least} for of_page in digests]
-        for least in host_spreads
-    ]
-    covered = [list(map(set.union, *both)) for both in zip(whole, in_part, strict=True)]
-
-    stocked = {slot for slot, count in host.slots.items() if count >= host_spreads[-1]}
-    by_copies = _filled_pages(pages, identities, whole[0])
-    for slot, count in _filled_pages(pages, identities, covered[0]).items():
-        if count >= spreads[-1] and count > by_copies[slot]:
-            stocked.add(slot)
-    return covered, stocked
-
-
-def _filled_pages(
-    pages: Sequence[Outline], identities: list[int], repeated: list[set[int]]
-) -> Counter[int]:
-    # Slots filled from a stock of texts, as adverts are: no text is common, but all of them recur.
-    stocked = {i: _filled_slots(p, r) for i, p, r in zip(identities, pages, repeated, strict=True)}
-    return Counter(chain.from_iterable(stocked.values()))
-
-
-def _distinct_pages(pages: Sequence[Outline], unmarked: Sequence[list[int]]) -> list[int]:
-    """A number for each page that copies of one article share."""
-    numbers: dict[tuple[str, ...], int] = {}
-    return [numbers.setdefault(content, len(numbers)) for content in map(_content, pages, unmarked)]
-
-
-def _content(page: Outline, unmarked: list[int]) -> tuple[str, ...]:
-    blocks = [page.blocks[number] for number in unmarked]
+def _identity(page: Outline) -> int:
+    """A digest that the copies of one article share."""
+    blocks = [page.blocks[number] for number in outside_furniture(page)]
     declared = [block for block in blocks if block.element.in_article]
-    return tuple(block.text for block in declared or blocks)
+    content = "\n".join(block.text for block in declared or blocks)
+    return int.from_bytes(xxhash.xxh3_64_digest(content.encode()), signed=True)
+
+
+def _list_pages(rows: pa.Table) -> pa.Table:
+    by_version = rows.select(["identity", "version"]).sort_by("version")
+    identities, firsts = np.unique(by_version["identity"].to_numpy(), return_index=True)
+    return _report(rows, _PAGE, identities, detail=by_version["version"].to_numpy()[firsts])
+
+
+def _report(
+    rows: pa.Table,
+    kind: int,
+    keys: Sequence[int],
+    amount: Sequence[float] | float = 0,
+    least: float = 0,
+    detail: Sequence[int] | int = 0,
+    memo: bytes | None = None,
+) -> pa.Table:
+    ids = {name: rows[name][0].as_py() for name in ("shard", "host")}
+    ids |= {"kind": kind, "key": keys, "detail": detail}
+    column = partial(np.full, len(keys))
+    return pa.table(
+        {name: column(values, np.int64) for name, values in ids.items()}
+        | {"amount": column(amount, float), "least": column(least, float)}
+        | {"memo": pa.repeat(pa.scalar(memo, rows["outline"].type), len(keys))}
+    )
 
 
-def _covered_blocks(
-    pages: Sequence[Outline],
-    identities: list[int],
-    rule: TemplateRule,
-    spreads: Iterable[float],
-    explained: Sequence[int] = (),
-) -> Iterator[list[set[int]]]:
-    """For each of ``spreads``, every page's blocks covered by repeats on that many pages.
+@dataclass
+class _Memo:
+    """What a shard has learnt in earlier passes. Its pages are in the order of their versions."""
 
-    ``explained`` gives for each block a number of pages that its repeats must also exceed.
-    """
-    blocks = [block for page in pages for block in page.blocks]
-    page_bounds = bounds_of([len(page.blocks) for page in pages])
-    words = spaced_words(pa.array([block.text for block in blocks], pa.string()))
-
-    # A token for its slot opens and closes each block, and a token of its own ends each page.
-    slots = len(words.vocabulary) + np.array([block.element.slot for block in blocks], np.int64)
-    edges = np.repeat(words.bounds, 2)[1:-1]
-    tokens = np.insert(words.codes.astype(np.int64), edges, np.repeat(slots, 2))
-    block_bounds = bounds_of(words.lengths + 2)
-    page_ends = block_bounds[page_bounds[1:]]
-    stream = np.insert(tokens, page_ends, -1 - np.arange(len(pages)))
-    sources = np.repeat(identities, np.diff(page_ends, prepend=0) + 1)
-    spread = repeat_spread(stream, sources, rule.min_tokens)[stream >= 0]
-    if explained:
-        spread[spread <= np.repeat(explained, np.diff(block_bounds))] = 0
-
-    for least in spreads:
-        cover = np.diff(bounds_of(spread >= least)[block_bounds]) / np.diff(block_bounds)
-        per_page = np.split(cover >= rule.min_cover, page_bounds[1:-1])
-        yield [set(np.flatnonzero(covered).tolist()) for covered in per_page]
-
-
-def _filled_slots(page: Outline, covered: set[int]) -> set[int]:
+    pages: int
+    counted: list[bool]
+    shared: list[int]
+    suspect_slots: list[int] = field(default_factory=list)
+    covered: list[list[set[int]]] = field(default_factory=list)
+    stocked: set[int] = field(default_factory=set)
+
+
+class _Shard:
+    """The passes over a shard's ``rows``, in order. Each is ``told`` the sums of the one before."""
+
+    def __init__(self, rule: TemplateRule, rows: pa.Table, told: pa.Table):
+        self._rule, self._rows, self._told = rule, rows, told
+        versions, firsts, self._page_of_row = np.unique(
+            rows["version"].to_numpy(), return_index=True, return_inverse=True
+        )
+        self._pages = list(map(FlatOutline.unpack, rows["outline"].take(firsts).to_pylist()))
+        self._articles = rows["identity"].to_numpy()[firsts]
+        if "memo" in told.column_names:
+            self._memo = _Memo(**pickle.loads(told["memo"].drop_null()[0].as_py()))
+        else:
+            (articles,) = told.to_pylist()
+            counted = np.isin(versions, np.array(articles["counted"], np.int64))
+            self._memo = _Memo(articles["pages"], counted.tolist(), articles["shared"])
+        self._few, self._many, self._most = rule.spreads(self._memo.pages)
+
+    def find_repeats(self) -> pa.Table:
+        """Report the suffix array's frequent repeats, and the anchors that show recurring slots.
+
+        No common text is missed: the shards where it has under half the needed share hold under
+        half the pages that it needs, so the others report more than half.
+        """
+        tokens, half = self._tokens(), min(self._rule.min_share, self._rule.article_share) / 2
+        here, in_all = sum(self._memo.counted), self._memo.pages
+        repeats = tokens.repeats(max(half * here, min(self._many, self._most) - (in_all - here)))
+        slots, anchors = tokens.anchors()
+        return self._reports(
+            _report(self._rows, _TEMPLATE_TEXT, *repeats, half * in_all),
+            _report(self._rows, _SLOT, slots, 1, self._most, anchors),
+        )
+
+    def count_suspects(self) -> pa.Table:
+        """Count the pages with each suspect text, and the articles with a suspect slot's texts."""
+        tokens, memo = self._tokens(), self._memo
+        memo.suspect_slots = self._told["slots"][0].as_py()
+        texts = tokens.page_counts(tokens.among(self._told["texts"][0].values.to_numpy()))
+        stock = tokens.touching(memo.suspect_slots)
+        recurring, rare, articles = tokens.holders(stock, self._articles, self._few)
+        shared = np.where(np.isin(articles, np.array(memo.shared, np.int64)), articles, 0)
+        return self._reports(
+            _report(self._rows, _TEMPLATE_TEXT, *texts, min(self._many, self._most)),
+            _report(self._rows, _STOCK_TEXT, recurring, self._few, self._few),
+            _report(self._rows, _STOCK_TEXT, rare, 1, self._few, shared),
+        )
+
+    def count_filled_slots(self) -> pa.Table:
+        """Note the repeated, common and ubiquitous blocks, and count the slots that repeats fill.
+
+        Such slots are filled from a stock of texts, as adverts are: none is common, but all recur.
+        """
+        tokens, memo = self._tokens(), self._memo
+        common = tokens.among(self._keys(_TEMPLATE_TEXT, self._many))
+        ubiquitous = tokens.among(self._keys(_TEMPLATE_TEXT, self._most))
+        stock = tokens.among(self._keys(_STOCK_TEXT)) & tokens.touching(memo.suspect_slots)
+        memo.covered = [
+            tokens.covered_blocks(chosen, self._rule.min_cover)
+            for chosen in (stock | common, common, ubiquitous)
+        ]
+        filled = compress(map(_filled_slots, self._pages, memo.covered[0]), memo.counted)
+        return self._slot_reports(Counter(chain.from_iterable(filled)), self._most)
+
+    def weigh_bodies(self) -> pa.Table:
+        """Sum the weights of the bodies of text that the template leaves."""
+        self._memo.stocked = set(self._keys(_SLOT).tolist())
+        copies, bodies = np.bincount(self._page_of_row, self._rows["copies"].to_numpy()), Counter()
+        for (page, _), count in zip(self._without_template(), copies.tolist(), strict=True):
+            bodies.update({slot: count * weight for slot, weight in page.bodies.items()})
+        return self._slot_reports(bodies, 0)
+
+    def extract(self) -> pa.Table:
+        """Each row with its article."""
+        site_bodies = {row["key"]: row["amount"] for row in self._told.to_pylist()}
+        candidates, removed = zip(*self._without_template(), strict=True)
+        texts = ["\n\n".join(page.article(site_bodies)) for page in candidates]
+        is_large = self._rows["outline"].type == pa.large_binary()
+        found = {
+            "text": pa.array(texts, pa.large_string() if is_large else pa.string()),
+            "n_blocks": pa.array([len(page.texts) for page in self._pages]),
+            "n_template_blocks": pa.array(removed),
+        }
+        return pa.table(
+            {name: self._rows[name] for name in ("page_id", "url")}
+            | {name: values.take(self._page_of_row) for name, values in found.items()}
+            | {"copies": self._rows["copies"]}
+        )
+
+    def _without_template(self) -> Iterator[tuple[Candidates, int]]:
+        """What remains of each page, and how many of its blocks belong to the template."""
+        judged = zip(self._pages, *self._memo.covered, strict=True)
+        for flat, repeated, common, ubiquitous in judged:
+            page = flat.outline()
+            unmarked = outside_furniture(page)
+            template, frame = set(ubiquitous), _filled_slots(flat, common)
+            for number in repeated:
+                element = page.blocks[number].element
+                in_frame = element.slot in frame and not element.in_article
+                if element.tag != "h1" and (in_frame or element.slot in self._memo.stocked):
+                    template.add(number)
+            # A page of nothing but repeats is a near copy of another, and keeps what that one has.
+            if all(n in template or page.blocks[n].element.tag == "h1" for n in unmarked):
+                template = ubiquitous
+            remaining = [number for number in unmarked if number not in template]
+            yield Candidates(page, remaining, common), len(template)
+
+    def _tokens(self) -> PageTokens:
+        return PageTokens(self._pages, np.array(self._memo.counted), self._rule.min_tokens)
+
+    def _keys(self, kind: int, least: float = 0) -> np.ndarray:
+        kinds, keys, amounts = (self._told[name].to_numpy() for name in ("kind", "key", "amount"))
+        return keys[(kinds == kind) & (amounts >= least)]
+
+    def _slot_reports(self, amounts: Counter[int], least: float) -> pa.Table:
+        return self._reports(_report(self._rows, _SLOT, [*amounts], [*amounts.values()], least))
+
+    def _reports(self, *reports: pa.Table) -> pa.Table:
+        shard, memo = self._rows["shard"][0].as_py(), pickle.dumps(vars(self._memo))
+        return pa.concat_tables([*reports, _report(self._rows, _MEMO, [shard], memo=memo)])
+
+
+def _filled_slots(page: FlatOutline, covered: set[int]) -> set[int]:
     """The page's slots that hold only ``covered`` blocks."""
-    slots = [block.element.slot for block in page.blocks]
-    return set(slots) - {slot for number, slot in enumerate(slots) if number not in covered}
+    return set(page.slots) - {slot for n, slot in enumerate(page.slots) if n not in covered}

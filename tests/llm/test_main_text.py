@@ -14,7 +14,7 @@ from tallyhouse.llm.main_text import extract_main_text
 from tallyhouse.llm.suffix_array import repeat_spread, suffix_array
 from tallyhouse.sources.tables import small_table
 from tests.llm.support import prose, sentence, with_clashes
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 NOTICE = "We keep small files on your device to remember what you chose."
 APPEAL = "If you liked this piece then please tell a friend about it."
@@ -152,6 +152,53 @@ def test_small_shards_judge_repeats_by_the_whole_host(spark):
     assert found == [*expected, (300, "", 0), (301, "x", 0)]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_pages": 3}, {"shard_bytes": 300}], ids=str)
+def test_the_size_of_the_shards_changes_no_result(spark, sizes):
+    source = random.Random(4)
+    adverts, rows, expected = [prose(source, 3) for _ in range(20)], [], []
+
+    def add(host, html, blocks, removed):
+        expected.append((len(rows), "\n\n".join(blocks), removed))
+        rows.append((len(rows), f"https://{host}.example/{len(rows)}", html))
+
+    for number in range(40):
+        title, body = sentence(source), prose(source, 6)
+        article = f"<article><h1>{title}</h1><p>{body}"
+        notice = f"{NOTICE} {APPEAL} {number}"
+        # A notice that recurs only in part, on just enough pages and on one too few.
+        add("enough", article + f"<p>{notice}" * (number < 32), [title, body], int(number < 32))
+        quoted = [notice] * (number < 31)
+        add("too-few", "<p>".join([article, *quoted]), [title, body, *quoted], 0)
+        add("stock", f"{article}<div class=b>{adverts[number % 20]} {number}", [title, body], 1)
+        # Only the other pages show that the one long comment is not the article.
+        comment = f"<div class=e><p>{prose(source, 1 if number else 300)}</div>"
+        add("bodies", f"<h1>{title}</h1><div class=d><p>{body}</div>{comment}", [title, body], 0)
+
+    extracted = extract_main_text(pages_of(spark, rows), **sizes)
+
+    assert rows_of(extracted, "page_id", "text", "n_template_blocks") == expected
+
+
+def test_copies_in_several_shards_do_not_make_their_own_text_a_repeat(spark):
+    source = random.Random(5)
+    adverts, remark = [prose(source, 2) for _ in range(10)], prose(source, 2)
+    articles = [(sentence(source), prose(source, 4), extra) for extra in [*adverts * 2, remark]]
+    layout = "<nav>{}</nav><article><h1>{}</h1><p>{}<div class=b>{}</div></article>"
+    given = list(enumerate(articles + articles[-1:] * 9))
+    rows = [(n, f"https://a.example/{n}", layout.format(n, *blocks)) for n, blocks in given]
+
+    extracted = extract_main_text(pages_of(spark, rows), shard_pages=3)
+
+    expected = [(n, "\n\n".join(blocks[: 2 if n < 20 else 3])) for n, blocks in given]
+    assert rows_of(extracted, "page_id", "text") == expected
+
+
+def test_all_passes_share_one_parse_and_shuffle_of_the_pages(spark):
+    extracted = extract_main_text(pages_of(spark, [(1, "https://a.example/", f"<p>{NOTICE}")]))
+    extracted.collect()
+    assert plan_of(extracted).partition("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_odd_pages(spark):
     long_text = prose(random.Random(2), 20_000)
     copy = (4, "http://copies.example/", f"<nav>Menu</nav><p>{NOTICE}</p>")
