@@ -12,7 +12,8 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schema import INPUT_TABLES, MEASURES
@@ -91,6 +92,31 @@ def recording_reads(table_type: type) -> Iterator[set[str]]:
         yield values
 
 
+@contextmanager
+def recording_plans() -> Iterator[list[str]]:
+    """Note the formatted plan of every frame that is collected or written as Parquet in a block."""
+    plans, collect, write = [], ClassicDataFrame.collect, DataFrameWriter.parquet
+
+    def note(frame):
+        # Jobs run in several threads, which cannot each capture the standard output.
+        explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+
+    def collect_spy(frame):
+        note(frame)
+        return collect(frame)
+
+    def write_spy(writer, *arguments, **options):
+        note(writer._df)
+        return write(writer, *arguments, **options)
+
+    with (
+        patch.object(ClassicDataFrame, "collect", collect_spy),
+        patch.object(DataFrameWriter, "parquet", write_spy),
+    ):
+        yield plans
+
+
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; after an action, as adaptive execution left it."""
     with redirect_stdout(io.StringIO()) as text:
