refresh_warehouse_quarantined: scan the history and kept rows less

Symptom: With one hot country a quarantined refresh scanned the whole history five times, and went on searching the cleaned rows for hot countries and repeats that they cannot have.
Evidence: On a history of 2.0 million rows it read 33,071,573 rows in 56 stages, with 28 exchanges, 428 MB shuffled and 98 and 103 CPU seconds in two runs.
Fix: Hot and keyless rows are picked out of the history in one scan, and the fact and the marts are told that the kept rows have unique keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1469 -> 1378 s, shuffle 4.16 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 4.46 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6766 -> 6010 s, shuffle 25.11 -> 23.64 GB, spill 0.00 -> 0.00 GB, read 37.42 -> 26.09 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1456 -> 1544 s, shuffle 4.36 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 5.90 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -55,11 +55,14 @@ def series_order(levels: DataFrame) -> list[Column]:
     return nulls_last("date_id", *(name for name in FACT_COUNTS + RATES if name in levels.columns))
 
 
-def with_changes(levels: DataFrame, packed: Sequence[str] = ()) -> DataFrame:
+def with_changes(
+    levels: DataFrame, packed: Sequence[str] = (), *, unique_keys: bool = False
+) -> DataFrame:
     """Add each counter's change since the country's preceding row, whatever the gap.
 
     A change is null on the first row and next to a null count. A downward revision stays negative.
-    The ``packed`` figures are shuffled as one compact value.
+    The ``packed`` figures are shuffled as one compact value. Rows known to have ``unique_keys``
+    are not searched for hot countries, as they can have none.
     """
     return over_series(
         levels,
@@ -68,11 +71,11 @@ def with_changes(levels: DataFrame, packed: Sequence[str] = ()) -> DataFrame:
         lookback=1,
         compute=lambda rows, series: rows.withColumns(changes(COUNTERS, series)),
         packed=packed,
+        bounded=unique_keys,
     )
 
 
-def daily_fact(staged: DataFrame) -> DataFrame:
+def daily_fact(staged: DataFrame, *, unique_keys: bool = False) -> DataFrame:
     """One row per staged row: its counts, their changes and the source's own rates."""
-    return with_changes(fact_levels(staged), packed=FACT_COUNTS + RATES).select(
-        "date_id", "country_id", *FACT_COUNTS, *FACT_CHANGES, *RATES
-    )
+    fact = with_changes(fact_levels(staged), packed=FACT_COUNTS + RATES, unique_keys=unique_keys)
+    return fact.select("date_id", "country_id", *FACT_COUNTS, *FACT_CHANGES, *RATES)

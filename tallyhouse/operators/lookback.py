@@ -59,16 +59,27 @@ def over_series(
 
     is_named = F.col(key).isin([value for value in hot if value is not None])
     is_hot = is_named | F.isnull(key) if None in hot else is_named & F.isnotnull(key)
+    return over_whole_series(rows.where(~is_hot)).unionByName(
+        over_hot_series(rows.where(is_hot), key, order, lookback, compute)
+    )
+
+
+def over_hot_series(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    lookback: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+) -> DataFrame:
+    """The part of ``over_series`` that cuts series into blocks. ``rows`` is read twice."""
     block_rows = max(min_hot_key_rows(rows.sparkSession) // _MIN_BLOCKS_PER_KEY, lookback, 1)
     own_block = F.expr(f"_position DIV {block_rows}")
     last_borrower = F.expr(f"(_position + {lookback}) DIV {block_rows}")
 
-    numbered = number_rows(rows.where(is_hot), [F.col(key), *order], "_position")
+    numbered = number_rows(rows, [F.col(key), *order], "_position")
     blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, last_borrower)))
     # A fixed number of tasks, because copies compress so well that adaptive execution would
     # take their blocks for small ones and merge them again.
     blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), "_block")
     computed = compute(blocks, Window.partitionBy(key, "_block").orderBy("_position"))
-    return over_whole_series(rows.where(~is_hot)).unionByName(
-        computed.where(F.col("_block") == own_block).drop("_position", "_block")
-    )
+    return computed.where(F.col("_block") == own_block).drop("_position", "_block")
